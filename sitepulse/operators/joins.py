@@ -1,0 +1,25 @@
+"""Join helpers.
+
+Dimension tables (hubs, sites, items, categories, plans, geography) grow with
+the number of hubs, not with the facts, but they are not bounded by a fixed
+constant. A dimension is broadcast only after a bounded probe proves it small;
+otherwise the join is left to the planner (sort-merge, or AQE's runtime switch
+to a broadcast when the measured shuffle output is small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return df marked for broadcast when it holds at most max_rows rows.
+
+    The probe reads at most max_rows + 1 rows, so it stays cheap on a table of
+    any size.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
