@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Probe results per (plan, bound) for the life of the process: the same
+# dimension read the same way is probed once.
+_probed: dict[tuple[int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return df marked for broadcast when it holds at most max_rows rows.
@@ -21,5 +25,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     The probe reads at most max_rows + 1 rows, so it stays cheap on a table of
     any size.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _probed:
+        _probed[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _probed[key] else df

@@ -32,6 +32,12 @@ def index_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
     )
 
 
+def feature_table(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The index features computed once and cut from their lineage with a reliable checkpoint,
+    so fitting (several passes) and scoring do not recompute the KPI chain."""
+    return index_features(spark, root, period).checkpoint(eager=True)
+
+
 def read_feature_csv(
     spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
 ) -> DataFrame:
@@ -47,7 +53,13 @@ def volume_model(
     spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
 ) -> PipelineModel:
     """Fit the volume model on months up to the training end and save it for reuse."""
-    model = ops.fit_volume_model(index_features(spark, root, period), period.train_end)
+    return fit_and_save(spark, root, feature_table(spark, root, period), period, out)
+
+
+def fit_and_save(
+    spark: SparkSession, root: str, features: DataFrame, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> PipelineModel:
+    model = ops.fit_volume_model(features, period.train_end)
     model.write().overwrite().save(f"{work_dir(spark, root, out)}/models/volume")
     return model
 
@@ -58,8 +70,9 @@ def load_volume_model(spark: SparkSession, root: str, out: str | None = None) ->
 
 def predict_volume(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Expected washes per site-month of the prediction months, from a model fitted on earlier months."""
-    model = volume_model(spark, root, period)
-    return ops.predict_volume(model, index_features(spark, root, period), period.predict_start, period.predict_end)
+    features = feature_table(spark, root, period)
+    model = fit_and_save(spark, root, features, period)
+    return ops.predict_volume(model, features, period.predict_start, period.predict_end)
 
 
 def index_score(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -68,8 +81,9 @@ def index_score(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_P
 
 
 def feature_contributions(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    model = volume_model(spark, root, period)
-    return ops.feature_contributions(model, index_features(spark, root, period), period.predict_start, period.predict_end)
+    features = feature_table(spark, root, period)
+    model = fit_and_save(spark, root, features, period)
+    return ops.feature_contributions(model, features, period.predict_start, period.predict_end)
 
 
 def factor_attribution(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
