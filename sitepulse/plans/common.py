@@ -34,9 +34,19 @@ def work_dir(spark: SparkSession, root: str, out: str | None = None) -> str:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], fmt: str = "parquet"
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | tuple[str, ...],
+    fmt: str = "parquet",
+    sort_by: list[str] | tuple[str, ...] = (),
 ) -> None:
-    """Write df partitioned by the given columns, replacing only the partitions it holds."""
+    """Write df partitioned by the given columns, replacing only the partitions it holds.
+
+    `sort_by` orders rows inside each written file (chronological output for
+    reports) without a global sort.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -18,6 +18,7 @@ from sitepulse.operators import kpis as kpi_ops
 from sitepulse.operators import membership as mem_ops
 from sitepulse.operators import sales as sales_ops
 from sitepulse.plans.common import read_back, work_dir, write_partitioned
+from sitepulse.sources.sql import query_views
 from sitepulse.sources.tables import Tables
 
 
@@ -83,10 +84,58 @@ def site_monthly_kpis(
     """
     kpis = site_kpi_frame(spark, root, period)
     path = f"{work_dir(spark, root, out)}/site_monthly_kpis"
-    write_partitioned(kpis, path, ["hub_id"])
+    write_partitioned(kpis, path, ["hub_id"], sort_by=["hub_site", "year", "month"])
     return read_back(spark, path, kpis)
 
 
+# The KPI statement in Spark SQL over two registered views; the month range is bound.
+SITE_KPIS_SPARK_SQL = """
+SELECT p.hub_id, p.site AS hub_site, r.site_id, p.year, p.month,
+       r.arms_redeemed, r.redeem_customer_count, r.arms_redeemed_revenue, r.arms_joined, r.arms_sold_transfer,
+       r.arms_sold_revenue, r.arms_recharged, r.arms_recharge_amt, r.arms_terminated, r.arms_discontinued,
+       r.arms_discontinuing_nxt_month, r.arms_transfer_out, r.arms_transfer_in, r.distinct_arms_terminated,
+       make_date(p.year, p.month, 1) AS date, CAST(floor((p.month - 1) / 3) + 1 AS INT) AS quarter,
+       CAST(express_basics_amount + express_pkgs_amount + arm_plan_extra_rdmd_amount
+            + arm_plans_sold_amount + arm_plans_recharged_amount AS DOUBLE) AS total_wash_revenue,
+       express_basics_count AS total_wash_counts,
+       CAST(arm_plan_extra_rdmd_amount AS DOUBLE) AS arm_plans_redeemed_amount,
+       arm_plan_extra_rdmd_count AS arm_plans_redeemed_count,
+       r.arms_redeemed AS arms_count_by_code,
+       express_basics_count - arm_plan_extra_rdmd_count AS retail_counts,
+       CAST(express_basics_amount + express_pkgs_amount + arm_plan_extra_rdmd_amount AS DOUBLE) AS retail_revenue,
+       try_divide(CAST(express_basics_amount + express_pkgs_amount + arm_plan_extra_rdmd_amount AS DOUBLE),
+                  CAST(express_basics_count - arm_plan_extra_rdmd_count AS DOUBLE)) AS retail_ticket_average,
+       try_divide(100.0D * arm_plans_sold_count, CAST(express_basics_count - arm_plan_extra_rdmd_count AS DOUBLE)) AS capture_rate,
+       CAST(arm_plans_sold_amount + arm_plans_recharged_amount AS DOUBLE) AS arms_total_revenue,
+       try_divide(100.0D * arm_plans_terminated_count,
+                  CAST(arm_plans_recharged_count + arm_plans_terminated_count AS DOUBLE)) AS churn_rate,
+       try_divide(CAST(arm_plans_sold_amount + arm_plans_recharged_amount AS DOUBLE),
+                  CAST(arm_plan_extra_rdmd_count AS DOUBLE)) AS arm_average_ticket,
+       r.redeem_customer_count AS active_arm_count,
+       try_divide(CAST(r.arms_redeemed AS DOUBLE), CAST(r.redeem_customer_count AS DOUBLE)) AS arm_usage_rate,
+       try_divide(CAST(express_basics_amount + express_pkgs_amount + arm_plan_extra_rdmd_amount
+                       + arm_plans_sold_amount + arm_plans_recharged_amount AS DOUBLE),
+                  CAST(express_basics_count AS DOUBLE)) AS revenue_per_car
+FROM category_pivot p
+JOIN membership_rollup r
+  ON r.hub_id = p.hub_id AND r.hub_site = p.site AND r.year = p.year AND r.month = p.month
+WHERE p.year * 12 + p.month - 1 BETWEEN :first_month AND :last_month
+"""
+
+
+def site_monthly_kpis_sql(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The monthly site KPIs written as Spark SQL over the registered pivot and roll-up views."""
+    return query_views(
+        spark,
+        SITE_KPIS_SPARK_SQL,
+        {"category_pivot": category_pivot(spark, root, period), "membership_rollup": membership_rollup(spark, root, period)},
+        {
+            "first_month": period.history_start.year * 12 + period.history_start.month - 1,
+            "last_month": period.window_end.year * 12 + period.window_end.month - 1,
+        },
+    )
+
+
 def hub_monthly_kpis(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The monthly KPIs pooled over all sites of each hub."""
     return kpi_ops.hub_monthly_kpis(kpi_base(spark, root, period))

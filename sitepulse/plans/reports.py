@@ -51,7 +51,7 @@ def quarterly_report(
         period.quarter,
     ).withColumn("period", F.format_string("%d_Q%d", F.col("year"), F.col("quarter")))
     path = f"{work_dir(spark, root, out)}/quarterly_reports"
-    write_partitioned(report, path, ["hub_id", "period"])
+    write_partitioned(report, path, ["hub_id", "period"], sort_by=["hub_site"])
     return read_back(spark, path, report).drop("period")
 
 
@@ -110,7 +110,7 @@ def monthly_report(
         period.window_start, period.window_end,
     )
     path = f"{work_dir(spark, root, out)}/monthly_reports"
-    write_partitioned(docs, path, ["hub_id", "period"], fmt="json")
+    write_partitioned(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"])
     return read_back(spark, path, docs, fmt="json")
 
 

@@ -24,3 +24,11 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     n = assert_same(job(spark, sf001), sf001, sql)
     assert n > 0
+
+
+def test_spark_sql_over_views_equals_dataframe_plan(spark, sf001):
+    a = kpis.site_monthly_kpis_sql(spark, sf001)
+    b = kpis.site_kpi_frame(spark, sf001)
+    assert a.columns == b.columns
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
