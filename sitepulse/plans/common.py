@@ -43,10 +43,11 @@ def write_partitioned(
     """Write df partitioned by the given columns, replacing only the partitions it holds.
 
     `sort_by` orders rows inside each written file (chronological output for
-    reports) without a global sort.
+    reports) without a global sort; the partition columns lead the sort so the
+    writer's own ordering requirement is already met.
     """
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
