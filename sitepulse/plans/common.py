@@ -39,13 +39,21 @@ def write_partitioned(
     partition_by: list[str] | tuple[str, ...],
     fmt: str = "parquet",
     sort_by: list[str] | tuple[str, ...] = (),
+    cluster: bool = False,
 ) -> None:
     """Write df partitioned by the given columns, replacing only the partitions it holds.
 
+    `cluster` first shuffles rows by the partition columns so each output
+    partition is written by one task (one file instead of one per task). Use it
+    only for aggregated outputs (site-month rows); fact tables are written
+    as they are, so a hub holding a third of the rows never lands in one task.
+
     `sort_by` orders rows inside each written file (chronological output for
     reports) without a global sort; the partition columns lead the sort so the
     writer's own ordering requirement is already met.
     """
+    if cluster:
+        df = df.repartition(*partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     (

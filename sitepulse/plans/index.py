@@ -17,10 +17,12 @@ from sitepulse.plans.kpis import site_kpi_frame
 from sitepulse.sources.tables import Tables
 
 
-def index_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def index_features(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None
+) -> DataFrame:
     """One row per site-month of weather, economic, historic and seasonal features."""
     t = Tables(spark, root)
-    kpis = site_kpi_frame(spark, root, period)
+    kpis = kpis if kpis is not None else site_kpi_frame(spark, root, period)
     latest = ind_ops.latest_indicator(ind_ops.usable_indicators(t.indicators), period.indicator_start, period.indicator_end)
     return ops.index_features(
         kpis,
@@ -32,10 +34,12 @@ def index_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
     )
 
 
-def feature_table(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def feature_table(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None
+) -> DataFrame:
     """The index features computed once and cut from their lineage with a reliable checkpoint,
     so fitting (several passes) and scoring do not recompute the KPI chain."""
-    return index_features(spark, root, period).checkpoint(eager=True)
+    return index_features(spark, root, period, kpis).checkpoint(eager=True)
 
 
 def read_feature_csv(
@@ -75,9 +79,15 @@ def predict_volume(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
     return ops.predict_volume(model, features, period.predict_start, period.predict_end)
 
 
-def index_score(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def index_score(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None
+) -> DataFrame:
     """Actual washes as a percentage of predicted washes per site-month."""
-    return ops.index_score(predict_volume(spark, root, period), site_kpi_frame(spark, root, period))
+    kpis = kpis if kpis is not None else site_kpi_frame(spark, root, period)
+    features = feature_table(spark, root, period, kpis)
+    model = fit_and_save(spark, root, features, period)
+    predicted = ops.predict_volume(model, features, period.predict_start, period.predict_end)
+    return ops.index_score(predicted, kpis)
 
 
 def feature_contributions(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

@@ -74,6 +74,16 @@ def site_kpi_frame(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
     return kpi_ops.site_monthly_kpis(kpi_base(spark, root, period))
 
 
+def materialized_kpis(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The monthly site KPIs computed once for a job that reads them many times.
+
+    A reliable checkpoint (in the shared checkpoint folder) cuts the lineage, so
+    later stages neither recompute the fact joins nor depend on cached blocks
+    of lost executors.
+    """
+    return site_kpi_frame(spark, root, period).checkpoint(eager=True)
+
+
 def site_monthly_kpis(
     spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
 ) -> DataFrame:
@@ -84,7 +94,7 @@ def site_monthly_kpis(
     """
     kpis = site_kpi_frame(spark, root, period)
     path = f"{work_dir(spark, root, out)}/site_monthly_kpis"
-    write_partitioned(kpis, path, ["hub_id"], sort_by=["hub_site", "year", "month"])
+    write_partitioned(kpis, path, ["hub_id"], sort_by=["hub_site", "year", "month"], cluster=True)
     return read_back(spark, path, kpis)
 
 

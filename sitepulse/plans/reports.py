@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_PERIOD, ReportPeriod
 from sitepulse.functions.columns import first_of_month, tier_priority
 from sitepulse.operators import geo as geo_ops
+from sitepulse.operators import index as index_ops
 from sitepulse.operators import packages as pkg_ops
 from sitepulse.operators import reports as ops
 from sitepulse.operators import traffic as traffic_ops
@@ -16,7 +17,7 @@ from sitepulse.operators import trends as trend_ops
 from sitepulse.operators import weather as weather_ops
 from sitepulse.plans import context, index, packages
 from sitepulse.plans.common import read_back, work_dir, write_partitioned
-from sitepulse.plans.kpis import site_monthly_kpis
+from sitepulse.plans.kpis import materialized_kpis
 from sitepulse.sources.tables import Tables
 
 
@@ -29,7 +30,7 @@ def quarterly_report(
     mix, KPI means and quarterly changes.
     """
     t = Tables(spark, root)
-    kpis = site_monthly_kpis(spark, root, period, out)
+    kpis = materialized_kpis(spark, root, period)
     lines = traffic_ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
     weekday = traffic_ops.weekday_counts(lines)
     hours = traffic_ops.hour_counts(lines)
@@ -51,7 +52,7 @@ def quarterly_report(
         period.quarter,
     ).withColumn("period", F.format_string("%d_Q%d", F.col("year"), F.col("quarter")))
     path = f"{work_dir(spark, root, out)}/quarterly_reports"
-    write_partitioned(report, path, ["hub_id", "period"], sort_by=["hub_site"])
+    write_partitioned(report, path, ["hub_id", "period"], sort_by=["hub_site"], cluster=True)
     return read_back(spark, path, report).drop("period")
 
 
@@ -62,8 +63,8 @@ def monthly_report(
     partitioned by hub and period; returns (site, month, key, body) rows."""
     t = Tables(spark, root)
     keys = ["hub_id", "hub_site", "date"]
-    kpis = site_monthly_kpis(spark, root, period, out)
-    features = index.index_features(spark, root, period)
+    kpis = materialized_kpis(spark, root, period)
+    features = index.feature_table(spark, root, period, kpis)
     lines = traffic_ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
     weekday = traffic_ops.weekday_counts(lines).withColumn("date", first_of_month())
     hours = traffic_ops.hour_counts(lines).withColumn("date", first_of_month())
@@ -101,7 +102,9 @@ def monthly_report(
             part, keys, F.struct("_prio", "name"), F.col("name"), F.col("share"), f"{channel}_package_distribution"
         )
 
-    score = index.index_score(spark, root, period).select(
+    model = index.fit_and_save(spark, root, features, period, out)
+    predicted = index_ops.predict_volume(model, features, period.predict_start, period.predict_end)
+    score = index_ops.index_score(predicted, kpis).select(
         *keys, F.struct("actual_counts", "predicted_counts", "score").alias("wash_index_score")
     )
     identity = ops.identity_frame(geo_ops.site_directory(t.sites, t.hubs), t.hubs)
@@ -110,7 +113,7 @@ def monthly_report(
         period.window_start, period.window_end,
     )
     path = f"{work_dir(spark, root, out)}/monthly_reports"
-    write_partitioned(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"])
+    write_partitioned(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"], cluster=True)
     return read_back(spark, path, docs, fmt="json")
 
 
@@ -118,7 +121,7 @@ def report_insights(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
     """The report's sentences per site and month: volume, peers, membership, weather and economy."""
     t = Tables(spark, root)
     keys = ["hub_id", "hub_site", "date"]
-    kpis = site_monthly_kpis(spark, root, period)
+    kpis = materialized_kpis(spark, root, period)
     lines = traffic_ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
     per_day = weather_ops.washes_per_optimal_day(
         weather_ops.weather_wash_mart(traffic_ops.weekday_counts(lines), weather_ops.weather_monthly(t.weather_daily))
