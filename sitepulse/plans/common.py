@@ -33,6 +33,18 @@ def work_dir(spark: SparkSession, root: str, out: str | None = None) -> str:
     return f"{shared_dir(spark)}/sitepulse/{tag}"
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Number of tasks for a clustered write: the session's shuffle parallelism.
+
+    The count is explicit so adaptive execution does not coalesce a small
+    output into one task that then writes every partition alone.
+    """
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if value is not None and str(value).isdigit():
+        return int(value)
+    return spark.sparkContext.defaultParallelism
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -53,7 +65,7 @@ def write_partitioned(
     writer's own ordering requirement is already met.
     """
     if cluster:
-        df = df.repartition(*partition_by)
+        df = df.repartition(write_tasks(df.sparkSession), *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     (
