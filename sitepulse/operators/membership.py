@@ -55,62 +55,32 @@ def pass_events(
     )
 
 
-DISTINCT_COLUMNS = (
-    "redeem_customer_count",
-    "distinct_terminated_discontinue_transfer_out",
-    "distinct_terminated_discontinue",
-)
-
-
 def membership_ledger(events: DataFrame) -> DataFrame:
-    """Counts, amounts and distinct counts per site, month and plan.
+    """Counts, amounts and distinct counts per site, month and plan, in one pass over the events.
 
-    The three distinct counts are computed without Spark's distinct-aggregate
-    expansion (which would shuffle every event four times): distinct
-    (group, customer) and (group, sale) pairs are found in their own, much
-    smaller aggregations, each contributing 1 per pair, and everything is
-    summed in one final aggregation. NULL plan keys group together as usual.
+    The three distinct counts share one aggregation: Spark expands each event
+    once per distinct column and partially aggregates on (group, value) before
+    the shuffle, so the events are read once and a site holding a third of
+    them is spread over many tasks by customer code and sale id.
     """
     status = F.col("status")
-    keys = list(LEDGER_KEYS)
-    zero = F.lit(0).cast("bigint")
-    no_amount = F.lit(None).cast("decimal(18,2)")
-    count_names = [name for _, name in PASS_STATUSES]
-    amount_names = [f"{STATUS_NAMES[code]}_amt" for code in AMOUNT_STATUSES]
-
-    def row(counts, amounts, distinct):
-        return [
-            *[c.alias(n) for c, n in zip(counts, count_names)],
-            *[a.alias(n) for a, n in zip(amounts, amount_names)],
-            *[d.alias(n) for d, n in zip(distinct, DISTINCT_COLUMNS)],
-        ]
-
-    per_event = events.select(
-        *keys,
-        *row(
-            [(status == code).cast("bigint") for code, _ in PASS_STATUSES],
-            [F.when(status == code, F.col("amount")) for code in AMOUNT_STATUSES],
-            [zero, zero, zero],
+    aggs = [F.count_if(status == code).alias(name) for code, name in PASS_STATUSES]
+    aggs += [
+        F.coalesce(
+            F.sum(F.when(status == code, F.col("amount"))), F.lit(0).cast("decimal(28,2)")
+        ).alias(f"{STATUS_NAMES[code]}_amt")
+        for code in AMOUNT_STATUSES
+    ]
+    aggs += [
+        F.count_distinct(F.when(status == 0, F.col("customercode"))).alias("redeem_customer_count"),
+        F.count_distinct(F.when(status.isin(7, 29, 30), F.col("saleid"))).alias(
+            "distinct_terminated_discontinue_transfer_out"
         ),
-    )
-    customers = (
-        events.where((status == 0) & F.col("customercode").isNotNull())
-        .select(*keys, "customercode")
-        .distinct()
-        .select(*keys, *row([zero] * len(count_names), [no_amount] * len(amount_names), [F.lit(1).cast("bigint"), zero, zero]))
-    )
-    closing = (
-        events.where(status.isin(7, 29, 30))
-        .groupBy(*keys, "saleid")
-        .agg(F.max(status.isin(7, 29).cast("bigint")).alias("_td"))
-        .select(*keys, *row([zero] * len(count_names), [no_amount] * len(amount_names), [zero, F.lit(1).cast("bigint"), F.col("_td")]))
-    )
-    parts = per_event.unionByName(customers).unionByName(closing)
-    return parts.groupBy(*keys).agg(
-        *[F.sum(n).alias(n) for n in count_names],
-        *[F.coalesce(F.sum(n), F.lit(0).cast("decimal(28,2)")).alias(n) for n in amount_names],
-        *[F.sum(n).alias(n) for n in DISTINCT_COLUMNS],
-    )
+        F.count_distinct(F.when(status.isin(7, 29), F.col("saleid"))).alias(
+            "distinct_terminated_discontinue"
+        ),
+    ]
+    return events.groupBy(*LEDGER_KEYS).agg(*aggs)
 
 
 ROLLUP_COLUMNS = (

@@ -35,7 +35,7 @@ def category_totals(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
 
 def category_pivot(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """One row per site-month with amount and count columns for the nineteen report categories."""
-    return sales_ops.category_pivot(category_totals(spark, root, period))
+    return sales_ops.category_pivot(sale_lines(spark, root, period))
 
 
 def pass_events(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

@@ -95,7 +95,7 @@ def test_lines_join_on_hub_site_and_id(spark, pos):
 
 def test_pivot_sums_shared_names_and_keeps_missing_null(spark, pos):
     lines = sales_ops.sale_lines(pos["sale"], pos["lines"], pos["items"], pos["cats"])
-    piv = sales_ops.category_pivot(sales_ops.category_totals(lines))
+    piv = sales_ops.category_pivot(lines)
     row = piv.where((F.col("hub_id") == 1) & (F.col("site") == 1)).first()
     assert row.wash_misc__count == 2 and row.wash_misc__amount == D("2.00")
     assert row.arm_plans_sold_amount is None and row.arm_plans_sold_count is None
