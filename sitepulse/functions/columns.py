@@ -129,3 +129,15 @@ def report_key(hub_id: Column, year: Column, month: Column, hub_name: Column, hu
         year,
         month,
     )
+
+
+def chart_month_label(d: Column | str, with_year: Column | None = None) -> Column:
+    """Axis label of a month: 'Mar', or 'Jan 2023' where `with_year` holds (by default in January)."""
+    c = col_or_name(d)
+    flag = (F.month(c) == 1) if with_year is None else with_year
+    return F.when(flag, F.date_format(c, "MMM yyyy")).otherwise(F.date_format(c, "MMM"))
+
+
+def title_month(d: Column | str) -> Column:
+    """Title form of a month: 'October 2023'."""
+    return F.date_format(col_or_name(d), "MMMM yyyy")

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.columns import comparison_word, date_month_index, month_key, report_key
+from sitepulse.functions.columns import comparison_word, date_month_index, month_key, report_key, title_month
 
 SITE = ("hub_id", "hub_site")
 
@@ -234,7 +234,7 @@ def report_insights(panel: DataFrame, context: DataFrame, identity: DataFrame) -
     """The report's sentences per site and month as (section, ordinal, text) rows; a sentence
     whose numbers are missing is left out."""
     p = panel.join(context, ["site_id", "date"], "left").join(identity.select(*SITE, "state"), list(SITE), "left")
-    label = F.date_format("date", "MMMM yyyy")
+    label = title_month("date")
     rpc_gap = F.col("revenue_per_car") - F.col("hub_avg_revenue_per_car")
     churn_gap = F.col("churn_rate") - F.col("hub_avg_churn_rate")
     sentences = [
@@ -292,7 +292,3 @@ def identity_frame(directory: DataFrame, hubs: DataFrame) -> DataFrame:
         "state",
     )
 
-
-def month_label(d: Column) -> Column:
-    return F.date_format(d, "MMMM yyyy")
-

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.functions.columns import date_month_index, pct_change, quarter_index
+from sitepulse.functions.columns import chart_month_label, date_month_index, pct_change, quarter_index
 
 SITE = ("hub_id", "hub_site")
 MAIN_KPIS = ("total_wash_counts", "total_wash_revenue", "revenue_per_car", "capture_rate", "churn_rate")
@@ -207,7 +207,8 @@ def metric_matrix(
     cell takes the first non-NULL value.
     """
     wide = kpis.groupBy(*keys).pivot(by, list(column_values)).agg(F.first(metric, ignorenulls=True))
-    return wide.select(*keys, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in column_values])
+    label = [chart_month_label("date").alias("label")] if "date" in keys else []
+    return wide.select(*keys, *label, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in column_values])
 
 
 def site_month_spine(kpis: DataFrame) -> DataFrame:

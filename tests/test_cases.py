@@ -244,3 +244,11 @@ def test_package_share_merges_small_into_other(spark):
     got = {(r.channel, r.name): (r.priority, round(r.share, 9)) for r in pkg_ops.package_share(counts, date(2023, 4, 1), date(2023, 6, 1)).collect()}
     assert got == {("membership", "Gold Plan"): (2, 90.0), ("membership", "Silver Plan"): (1, 6.0),
                    ("membership", "Other"): (4, 4.0), ("retail", "Gold"): (2, 100.0), ("retail", "Other"): (4, 0.0)}
+
+
+def test_month_labels(spark):
+    from sitepulse.functions.columns import chart_month_label, hour_label, title_month
+
+    df = spark.createDataFrame([(date(2023, 1, 1), 0), (date(2023, 3, 1), 12), (date(2023, 10, 1), 13)], "d date, h int")
+    got = [(r.a, r.t, r.h) for r in df.select(chart_month_label("d").alias("a"), title_month("d").alias("t"), hour_label("h").alias("h")).collect()]
+    assert got == [("Jan 2023", "January 2023", "12AM"), ("Mar", "March 2023", "12PM"), ("Oct", "October 2023", "1PM")]
