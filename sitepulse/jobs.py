@@ -45,6 +45,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "quarter_kpi_summary": trends.quarter_kpi_summary,
     "channel_mix": trends.channel_mix,
     "channel_monthly": trends.channel_monthly,
+    "site_rank_in_hub": trends.site_rank_in_hub,
     "wash_lines": packages.wash_lines,
     "retail_package_lines": packages.retail_package_lines,
     "retail_package_counts": packages.retail_package_counts,

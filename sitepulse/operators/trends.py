@@ -270,3 +270,20 @@ def channel_monthly(kpis: DataFrame, start: date, end: date) -> DataFrame:
         F.sum("arms_redeemed").alias("arms_redeemed"),
         F.array_sort(F.collect_set("hub_site")).alias("sites"),
     )
+
+
+RANKED_KPIS = (("wash_rank", "total_wash_counts"), ("rpc_rank", "revenue_per_car"), ("capture_rank", "capture_rate"))
+
+
+def site_rank_in_hub(kpis: DataFrame, ranked: Sequence[tuple[str, str]] = RANKED_KPIS) -> DataFrame:
+    """Rank of each site among its hub's sites in the same month, highest value first.
+
+    Ties share a rank; a NULL value gets no rank. One window per hub and month
+    over site-month rows, so a partition holds one row per site of the hub.
+    """
+    w = Window.partitionBy("hub_id", "date")
+    out = [*SITE, "date", F.count(F.lit(1)).over(w).alias("n_sites")]
+    for name, c in ranked:
+        order = w.orderBy(F.col(c).desc_nulls_last())
+        out.append(F.when(F.col(c).isNotNull(), F.rank().over(order)).cast("int").alias(name))
+    return kpis.select(*out)

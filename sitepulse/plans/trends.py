@@ -86,6 +86,11 @@ def channel_monthly(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
     return ops.channel_monthly(site_kpi_frame(spark, root, period), period.window_start, period.window_end)
 
 
+def site_rank_in_hub(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Each site's rank within its hub per month by washes, revenue per car and capture rate."""
+    return ops.site_rank_in_hub(site_kpi_frame(spark, root, period))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------
@@ -185,3 +190,8 @@ SELECT hub_id, date, CAST(SUM(retail_counts) AS BIGINT) AS retail_counts,
 FROM site_monthly_kpis WHERE date BETWEEN DATE '2022-04-01' AND DATE '2023-06-01'
 GROUP BY hub_id, date"""
 
+
+SITE_RANK_IN_HUB_SQL = f"""WITH {SITE_MONTHLY_KPIS_CTE}
+SELECT hub_id, hub_site, date, COUNT(*) OVER (PARTITION BY hub_id, date) AS n_sites,
+       {", ".join(f"CAST(CASE WHEN {c} IS NOT NULL THEN rank() OVER (PARTITION BY hub_id, date ORDER BY {c} DESC NULLS LAST) END AS INTEGER) AS {n}" for n, c in ops.RANKED_KPIS)}
+FROM site_monthly_kpis"""

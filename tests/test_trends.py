@@ -20,6 +20,7 @@ NAMES = [
     "quarter_kpi_summary",
     "channel_mix",
     "channel_monthly",
+    "site_rank_in_hub",
 ]
 
 
