@@ -179,12 +179,12 @@ def extrema_map(df: DataFrame, keys: Sequence[str], label: str, value: str, name
         F.min(F.struct((-v).alias("k"), F.col("_o").alias("o"), F.col(label).alias("l"), v.alias("v"))).alias("hi"),
         F.min(F.struct(v.alias("k"), F.col("_o").alias("o"), F.col(label).alias("l"), v.alias("v"))).alias("lo"),
     )
-    return agg.select(
-        *keys,
-        F.map_from_arrays(
-            F.array(F.col("hi.l"), F.col("lo.l")), F.array(F.col("hi.v").cast("double"), F.col("lo.v").cast("double"))
-        ).alias(name),
+    both = F.map_from_arrays(
+        F.array(F.col("hi.l"), F.col("lo.l")), F.array(F.col("hi.v").cast("double"), F.col("lo.v").cast("double"))
     )
+    # a single candidate is both the maximum and the minimum: one entry
+    single = F.create_map(F.col("hi.l"), F.col("hi.v").cast("double"))
+    return agg.select(*keys, F.when(F.col("hi.l") == F.col("lo.l"), single).otherwise(both).alias(name))
 
 
 def monthly_report(
