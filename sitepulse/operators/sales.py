@@ -100,22 +100,28 @@ def category_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_pivot(lines: DataFrame, categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
+def category_pivot(totals: DataFrame, categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
     """One row per site-month with <category>_amount and <category>_count columns.
 
-    Built straight from the sale lines with one conditional aggregation (the
-    same numbers as pivoting the per-category totals, one shuffle fewer). Ids
-    that share a category name are added together; a category without lines in
-    a month is NULL, not 0; every column exists even when no hub has the
-    category.
+    Works on the per-category totals, so the lines are grouped once by a cheap
+    two-aggregate hash aggregation and only those few rows are pivoted (faster
+    than one wide conditional aggregation over every line). The category list
+    is passed to the pivot, so no job is needed to discover the values and
+    every column exists even when no hub has that category. Ids that share a
+    name are summed. A category without rows in a month is NULL, not 0.
     """
-    name = F.col("category_name")
-    aggs = []
+    kept = totals.where(F.col("category_name").isin(list(categories)))
+    wide = (
+        kept.groupBy("hub_id", "site", "year", "month")
+        .pivot("category_name", list(categories))
+        .agg(F.sum("total_amount").alias("amount"), F.sum("total_count").alias("count"))
+    )
+    cols = [F.col("hub_id"), F.col("site"), F.col("year"), F.col("month")]
     for c in categories:
         n = normalize_name(c)
-        aggs.append(F.sum(F.when(name == c, F.col("amt"))).cast("decimal(28,2)").alias(f"{n}_amount"))
-        aggs.append(F.sum(F.when(name == c, F.lit(1))).cast("bigint").alias(f"{n}_count"))
-    return lines.where(name.isin(list(categories))).groupBy("hub_id", "site", "year", "month").agg(*aggs)
+        cols.append(F.col(f"`{c}_amount`").cast("decimal(28,2)").alias(f"{n}_amount"))
+        cols.append(F.col(f"`{c}_count`").cast("bigint").alias(f"{n}_count"))
+    return wide.select(*cols)
 
 
 def joined_wash_lines(
