@@ -11,6 +11,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitepulse.operators.joins import broadcast_if_small
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -81,3 +84,32 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
     """Read a written table with the column order and types of the frame that produced it."""
     df = spark.read.format(fmt).schema(like.schema).load(path)
     return df.select(*like.columns)
+
+
+def write_balanced(
+    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], rows_per_file: int = 5_000_000
+) -> None:
+    """Write a large table partitioned by the given columns with bounded file sizes.
+
+    Each partition value is split into ceil(rows / rows_per_file) salt buckets
+    (a partition holding a third of all rows gets proportionally many), rows are
+    hashed to a bucket, and the data is shuffled by (partition, bucket). So no
+    task writes more than about rows_per_file rows of one partition, and no task
+    writes a file for every partition. The per-partition counts are a small
+    aggregate; they are broadcast only after a size check.
+    """
+    keys = list(partition_by)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = broadcast_if_small(
+        counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).cast("bigint").alias("_buckets"))
+    )
+    salted = df.join(buckets, keys, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
+    )
+    out = salted.repartition(write_tasks(df.sparkSession), *keys, "_salt").drop("_buckets", "_salt")
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .parquet(path)
+    )

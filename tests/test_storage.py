@@ -41,3 +41,16 @@ def test_write_reports_replaces_only_written_partitions(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/reports").count() == n
     assert len(_files(f"{scratch}/reports")) == len(before)
     assert first.where(F.col("rows") != 1).count() == 0
+
+
+def test_balanced_write_splits_a_large_partition(spark, sf001, scratch):
+    from sitepulse.plans.common import write_balanced
+
+    items = spark.read.schema(SCHEMAS["saleitems"]).parquet(f"{sf001}/saleitems.parquet")
+    write_balanced(items, f"{scratch}/items", ["hub_id"], rows_per_file=5_000)
+    biggest = max(items.groupBy("hub_id").count().collect(), key=lambda r: r["count"])
+    files = [f for f in os.listdir(f"{scratch}/items/hub_id={biggest.hub_id}") if f.endswith(".parquet")]
+    assert len(files) >= biggest["count"] // 5_000
+    back = spark.read.schema(SCHEMAS["saleitems"]).parquet(f"{scratch}/items").select(*items.columns)
+    assert back.count() == items.count()
+    assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
