@@ -96,17 +96,20 @@ def write_balanced(
     hashed to a bucket, and the data is shuffled by (partition, bucket). So no
     task writes more than about rows_per_file rows of one partition, and no task
     writes a file for every partition. The per-partition counts are a small
-    aggregate; they are broadcast only after a size check.
+    aggregate; they are broadcast only after a size check, and the write uses
+    at least one task per bucket.
     """
     keys = list(partition_by)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     buckets = broadcast_if_small(
         counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).cast("bigint").alias("_buckets"))
     )
+    total = buckets.agg(F.sum("_buckets")).first()[0] or 1
     salted = df.join(buckets, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_buckets"))
     )
-    out = salted.repartition(write_tasks(df.sparkSession), *keys, "_salt").drop("_buckets", "_salt")
+    tasks = max(write_tasks(df.sparkSession), int(total))
+    out = salted.repartition(tasks, *keys, "_salt").drop("_buckets", "_salt")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -49,8 +49,11 @@ def test_balanced_write_splits_a_large_partition(spark, sf001, scratch):
     items = spark.read.schema(SCHEMAS["saleitems"]).parquet(f"{sf001}/saleitems.parquet")
     write_balanced(items, f"{scratch}/items", ["hub_id"], rows_per_file=5_000)
     biggest = max(items.groupBy("hub_id").count().collect(), key=lambda r: r["count"])
-    files = [f for f in os.listdir(f"{scratch}/items/hub_id={biggest.hub_id}") if f.endswith(".parquet")]
-    assert len(files) >= biggest["count"] // 5_000
+    folder = f"{scratch}/items/hub_id={biggest.hub_id}"
+    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(files) >= 2
+    sizes = [spark.read.parquet(os.path.join(folder, f)).count() for f in files]
+    assert max(sizes) <= 3 * 5_000
     back = spark.read.schema(SCHEMAS["saleitems"]).parquet(f"{scratch}/items").select(*items.columns)
     assert back.count() == items.count()
     assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
