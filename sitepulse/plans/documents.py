@@ -119,3 +119,86 @@ SELECT hub_id, site_number, year, month, metric,
        CASE WHEN metric IN ({_ZERO_NULL}) AND CAST(jv AS DOUBLE) = 0 THEN NULL ELSE CAST(jv AS DOUBLE) END AS value
 FROM val
 WHERE regexp_matches(k, '^([1-9]|1[0-2])_[0-9]{{4}}$') AND json_type(jv) IN ('UBIGINT', 'BIGINT', 'DOUBLE')"""
+
+_MONTH_KEY_RE = "'^([1-9]|1[0-2])_[0-9]{4}$'"
+
+
+def _month_date(k: str) -> str:
+    return f"make_date(CAST(split_part({k}, '_', 2) AS INTEGER), CAST(split_part({k}, '_', 1) AS INTEGER), 1)"
+
+
+DOCUMENT_PACKAGE_SERIES_SQL = f"""WITH {DOCUMENTS_CTE},
+ch AS (
+  SELECT hub_id, site_number, year, month, body, c.channel, c.field
+  FROM in_force, (VALUES ('retail', 'monthly_retail_package_distribution'),
+                         ('membership', 'monthly_membership_package_distribution')) c(channel, field)
+  WHERE json_type(body, '$.' || c.field) = 'OBJECT'
+),
+n AS (SELECT *, unnest(json_keys(body, '$.' || field)) AS name FROM ch),
+s AS (SELECT *, json_extract(body, '$.' || field || '."' || replace(name, '"', '\\"') || '"') AS series FROM n),
+e AS (SELECT hub_id, site_number, year, month, channel, name, series, unnest(json_keys(series)) AS k FROM s)
+SELECT hub_id, site_number, year, month, channel, name, {_month_date('k')} AS date,
+       CAST(json_extract(series, '$."' || k || '"') AS DOUBLE) AS share
+FROM e WHERE regexp_matches(k, {_MONTH_KEY_RE})"""
+
+_PEER_METRICS = "('total_wash_count'), ('revenue_per_car'), ('membership_rpc'), ('retail_rpc'), ('churn_rate'), ('capture_rate')"
+
+SITE_VS_PEERS_SQL = f"""WITH {DOCUMENTS_CTE},
+m AS (
+  SELECT hub_id, site_number, year, month, body, p.metric
+  FROM in_force, (VALUES {_PEER_METRICS}) p(metric)
+  WHERE json_type(body, '$.' || p.metric) = 'OBJECT'
+),
+e AS (SELECT *, unnest(json_keys(body, '$.' || metric)) AS k FROM m)
+SELECT hub_id, site_number, year, month, metric, {_month_date('k')} AS date,
+       CAST(json_extract(body, '$.' || metric || '."' || k || '"') AS DOUBLE) AS site_value,
+       CAST(json_extract(body, '$.hub_avg_' || metric || '."' || k || '"') AS DOUBLE) AS peer_value
+FROM e WHERE regexp_matches(k, {_MONTH_KEY_RE})"""
+
+_ORDERED = "('popular_days'), ('popular_hours'), ('retail_package_distribution'), ('membership_package_distribution'), ('feature_importances')"
+_PAIRS = "('popular_days_extrema'), ('popular_hours_extrema'), ('mom_retail_package'), ('mom_membership_package')"
+_GROUPS = "('seasonal'), ('weather'), ('economic'), ('historic')"
+
+DOCUMENT_CATEGORIES_SQL = f"""WITH {DOCUMENTS_CTE},
+sec AS (
+  SELECT hub_id, site_number, year, month, body, s.section, s.paired
+  FROM in_force,
+       (SELECT o.section, false AS paired FROM (VALUES {_ORDERED}) o(section)
+        UNION ALL SELECT p.section, true FROM (VALUES {_PAIRS}) p(section)) s
+  WHERE json_type(body, '$.' || s.section) = 'OBJECT'
+),
+ks AS (SELECT *, json_keys(body, '$.' || section) AS keys FROM sec),
+e AS (SELECT *, generate_subscripts(keys, 1) AS pos FROM ks),
+vals AS (
+  SELECT hub_id, site_number, year, month, section, paired, pos, keys[pos] AS label,
+         CAST(json_extract(body, '$.' || section || '."' || replace(keys[pos], '"', '\\"') || '"') AS DOUBLE) AS value
+  FROM e
+),
+entries AS (
+  SELECT hub_id, site_number, year, month, section,
+         CAST(CASE WHEN paired THEN row_number() OVER (PARTITION BY hub_id, site_number, year, month, section
+                                                       ORDER BY value DESC, pos)
+                   ELSE pos END AS INTEGER) AS ordinal,
+         label, value
+  FROM vals
+),
+g AS (
+  SELECT hub_id, site_number, year, month, body, gr.grp || '_shap' AS section
+  FROM in_force, (VALUES {_GROUPS}) gr(grp)
+  WHERE json_type(body, '$.' || gr.grp || '_shap') = 'OBJECT'
+),
+shap AS (
+  SELECT hub_id, site_number, year, month, section, 0 AS ordinal, 'total_frac' AS label,
+         CAST(json_extract(body, '$.' || section || '.total_frac') AS DOUBLE) AS value FROM g
+  UNION ALL
+  SELECT hub_id, site_number, year, month, section, 1, json_extract_string(body, '$.' || section || '.feat1[0]'),
+         TRY_CAST(json_extract_string(body, '$.' || section || '.feat1[1]') AS DOUBLE)
+  FROM g WHERE json_type(body, '$.' || section || '.feat1') = 'ARRAY'
+  UNION ALL
+  SELECT hub_id, site_number, year, month, section, 2, json_extract_string(body, '$.' || section || '.feat2[0]'),
+         TRY_CAST(json_extract_string(body, '$.' || section || '.feat2[1]') AS DOUBLE)
+  FROM g WHERE json_type(body, '$.' || section || '.feat2') = 'ARRAY'
+)
+SELECT * FROM entries
+UNION ALL
+SELECT hub_id, site_number, year, month, section, CAST(ordinal AS INTEGER), label, value FROM shap"""

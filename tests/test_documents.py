@@ -9,7 +9,14 @@ import pytest
 from sitepulse.plans import documents
 from tests.oracle import assert_same, duck
 
-NAMES = ["read_report_documents", "latest_report_documents", "document_series"]
+NAMES = [
+    "read_report_documents",
+    "latest_report_documents",
+    "document_series",
+    "document_package_series",
+    "document_categories",
+    "site_vs_peers",
+]
 
 
 @pytest.mark.parametrize("name", NAMES)
