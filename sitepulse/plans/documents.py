@@ -202,3 +202,9 @@ shap AS (
 SELECT * FROM entries
 UNION ALL
 SELECT hub_id, site_number, year, month, section, CAST(ordinal AS INTEGER), label, value FROM shap"""
+
+STREAM_REPORTS_SQL = f"""WITH {DOCUMENTS_CTE}
+SELECT hub_id, site_number, year, month, path, arrived,
+       printf('%d/%d_%d/reports/%s_Site_%d_monthly_report_%d_%d', hub_id, year, month,
+              replace(hub_name, ' ', '_'), site_number, year, month) AS report_key
+FROM in_force"""

@@ -13,7 +13,9 @@ from sitepulse.operators import indicators as ind_ops
 from sitepulse.operators import trends as trend_ops
 from sitepulse.operators import weather as weather_ops
 from sitepulse.plans.common import work_dir
-from sitepulse.plans.kpis import site_kpi_frame
+from sitepulse.plans.context import USABLE_CTE
+from sitepulse.plans.kpis import SITE_MONTHLY_KPIS_CTE, site_kpi_frame
+from sitepulse.plans.traffic import WEATHER_MONTHLY_CTE
 from sitepulse.sources.tables import Tables
 
 
@@ -109,3 +111,45 @@ def top_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_
 def describe_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each predicted site-month's feature contributions with a readable description of every feature."""
     return ops.describe_features(feature_contributions(spark, root, period), ops.feature_catalog(spark))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the feature table.
+# ---------------------------------------------------------------------------
+
+
+def _index_features_sql() -> str:
+    weather_cols = ", ".join(f"w.{c}" for c in ops.WEATHER_FEATURES)
+    lags = (("one_month_prev_count", 1), ("two_month_prev_count", 2), ("three_month_prev_count", 3), ("last_year_prev_count", 12))
+    lag_cols = ", ".join(f"l{n}.total_wash_counts AS {name}" for name, n in lags)
+    lag_joins = "\n".join(
+        f"LEFT JOIN k l{n} ON l{n}.hub_id = k.hub_id AND l{n}.hub_site = k.hub_site AND l{n}.m = k.m - {n}" for _, n in lags
+    )
+    return f"""WITH {SITE_MONTHLY_KPIS_CTE}, {WEATHER_MONTHLY_CTE}, {USABLE_CTE},
+latest AS (
+  SELECT m.report_date, s.indicator, s.level, s.area, u.value
+  FROM (SELECT DISTINCT indicator, level, area FROM usable) s CROSS JOIN months m
+  JOIN usable u ON u.indicator = s.indicator AND u.level = s.level AND u.area = s.area AND u.date <= m.report_date
+  QUALIFY row_number() OVER (PARTITION BY s.indicator, s.level, s.area, m.report_date ORDER BY u.date DESC) = 1
+),
+k AS (SELECT *, year * 12 + month AS m FROM site_monthly_kpis),
+first_m AS (SELECT hub_id, hub_site, MIN(m) AS m0 FROM k GROUP BY hub_id, hub_site)
+SELECT k.hub_id, k.hub_site, k.site_id, k.date, k.total_wash_counts, {weather_cols},
+       c.value AS cpi_all_items, un.value AS state_unemployment, gp.value AS gas_per_gallon,
+       {lag_cols},
+       CAST(k.m - f.m0 AS INTEGER) AS months_since_opening,
+       sin(2 * pi() * 1 * k.month / 12) AS sin_1, cos(2 * pi() * 1 * k.month / 12) AS cos_1,
+       sin(2 * pi() * 3 * k.month / 12) AS sin_3, cos(2 * pi() * 3 * k.month / 12) AS cos_3
+FROM k
+JOIN first_m f ON f.hub_id = k.hub_id AND f.hub_site = k.hub_site
+LEFT JOIN sites st ON st.hub_id = k.hub_id AND st.hub_site = k.hub_site
+LEFT JOIN geography g ON g.state = st.state
+LEFT JOIN weather_monthly w ON w.site_id = k.site_id AND w.year = k.year AND w.month = k.month
+LEFT JOIN latest c ON c.indicator = 'cpi_all_items' AND c.level = 'division' AND c.area = g.division AND c.report_date = k.date
+LEFT JOIN latest gp ON gp.indicator = 'gas_per_gallon' AND gp.level = 'division' AND gp.area = g.division AND gp.report_date = k.date
+LEFT JOIN latest un ON un.indicator = 'unemployment' AND un.level = 'state' AND un.area = st.state AND un.report_date = k.date
+{lag_joins}"""
+
+
+INDEX_FEATURES_SQL = _index_features_sql()
+READ_FEATURE_CSV_SQL = INDEX_FEATURES_SQL

@@ -74,3 +74,10 @@ def test_prediction_quality_at_sf01(spark, data_root):
     assert rows and all(r.predicted_counts >= 0 and math.isfinite(r.predicted_counts) for r in rows)
     ape = [abs(r.predicted_counts - r.actual_counts) / r.actual_counts for r in rows if r.actual_counts and r.actual_counts >= 300]
     assert ape and statistics.median(ape) <= 0.15
+
+
+def test_features_match_reference_sql(spark, sf001, scratch):
+    from tests.oracle import assert_same
+
+    assert assert_same(index.index_features(spark, sf001), sf001, index.INDEX_FEATURES_SQL) > 0
+    assert assert_same(index.read_feature_csv(spark, sf001, out=scratch), sf001, index.READ_FEATURE_CSV_SQL) > 0
