@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from sitepulse.operators import documents as doc_ops
-from sitepulse.plans import packages, reports, trends
+from sitepulse.plans import packages, reports, traffic, trends
 from sitepulse.sources import documents as src
 
 
@@ -48,3 +48,33 @@ def test_insights_have_text_for_every_section(spark, sf001):
     sections = {r.section for r in ins.select("section").distinct().collect()}
     assert {"volume", "peers", "membership", "weather", "economy"} <= sections
     assert ins.where(F.col("text").isNull()).count() == 0
+
+
+def test_quarterly_report_columns_equal_their_parts(spark, sf001, scratch):
+    q = {(r.hub_id, r.hub_site): r for r in reports.quarterly_report(spark, sf001, out=scratch).collect()}
+    mix = {(r.hub_id, r.hub_site): r for r in trends.channel_mix(spark, sf001).collect()}
+    summ = {(r.hub_id, r.hub_site): r for r in trends.quarter_kpi_summary(spark, sf001).where("year = 2023 AND quarter = 2").collect()}
+    qoq = {(r.hub_id, r.hub_site): r for r in trends.site_qoq(spark, sf001).collect()}
+    days = {(r.hub_id, r.hub_site, r.direction): r for r in traffic.weekday_extremes(spark, sf001).collect()}
+    hours = {(r.hub_id, r.hub_site, r.direction): r for r in traffic.hour_extremes(spark, sf001).collect()}
+    movers = {
+        (r.hub_id, r.hub_site, r.channel, r.direction): r.name
+        for r in packages.package_movers_quarterly(spark, sf001).where("year = 2023 AND quarter = 2").collect()
+    }
+    weather = {(r.hub_id, r.hub_site): r for r in traffic.quarter_weather_summary(spark, sf001).where("year = 2023 AND quarter = 2").collect()}
+    assert q
+    for key, r in q.items():
+        m = mix.get(key)
+        assert (r.retail_pct, r.member_pct) == ((m.retail_pct, m.member_pct) if m else (None, None))
+        s = summ.get(key)
+        assert r.avg_total_wash_counts == (s.total_wash_counts if s else None)
+        assert r.avg_churn_rate == (s.churn_rate if s else None)
+        assert r.qoq_total_wash_counts == qoq[key].qoq_total_wash_counts
+        d = days.get((*key, "max"))
+        assert r.busiest_day == (d.weekday if d else None)
+        h = hours.get((*key, "min"))
+        assert r.quietest_hour == (h.hour_label if h else None)
+        assert r.retail_up == movers.get((*key, "retail", "up"))
+        assert r.membership_down == movers.get((*key, "membership", "down"))
+        w = weather.get(key)
+        assert r.optimal_days == (w.optimal_days if w else None)
