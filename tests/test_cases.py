@@ -252,3 +252,14 @@ def test_month_labels(spark):
     df = spark.createDataFrame([(date(2023, 1, 1), 0), (date(2023, 3, 1), 12), (date(2023, 10, 1), 13)], "d date, h int")
     got = [(r.a, r.t, r.h) for r in df.select(chart_month_label("d").alias("a"), title_month("d").alias("t"), hour_label("h").alias("h")).collect()]
     assert got == [("Jan 2023", "January 2023", "12AM"), ("Mar", "March 2023", "12PM"), ("Oct", "October 2023", "1PM")]
+
+
+def test_broadcast_only_after_the_size_probe(spark, capsys):
+    from sitepulse.operators.joins import broadcast_if_small
+
+    small = spark.range(3).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k").withColumn("tag", F.lit("big"))
+    broadcast_if_small(small, max_rows=10).explain(mode="extended")
+    assert "broadcast" in capsys.readouterr().out.lower()
+    broadcast_if_small(big, max_rows=10).explain(mode="extended")
+    assert "broadcast" not in capsys.readouterr().out.lower()
