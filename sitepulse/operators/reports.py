@@ -190,21 +190,18 @@ def extrema_map(df: DataFrame, keys: Sequence[str], label: str, value: str, name
 def monthly_report(
     series: DataFrame,
     identity: DataFrame,
-    current: DataFrame,
-    popular_days: DataFrame,
-    popular_hours: DataFrame,
-    days_extrema: DataFrame,
-    hours_extrema: DataFrame,
-    retail_share: DataFrame,
-    membership_share: DataFrame,
-    score: DataFrame,
+    parts: Sequence[DataFrame],
     start,
     end,
 ) -> DataFrame:
-    """The nested monthly document per site and report month, with its object key and JSON body."""
+    """The nested monthly document per site and report month, with its object key and JSON body.
+
+    `parts` are frames keyed by (hub_id, hub_site, date) whose other columns
+    become document sections; a section missing for a month is left out.
+    """
     keys = [*SITE, "date"]
     doc = series.where(F.col("date").between(F.lit(start), F.lit(end)))
-    for part in (current, popular_days, popular_hours, days_extrema, hours_extrema, retail_share, membership_share, score):
+    for part in parts:
         doc = doc.join(part, keys, "left")
     doc = doc.join(identity.drop("state"), list(SITE), "inner")
     body_fields = [c for c in doc.columns if c not in ("hub_id", "hub_site", "date", "hub_name_raw")]
@@ -226,6 +223,41 @@ def monthly_report(
     )
 
 
+def pair_map(movers: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Two-entry map {rising name: change, falling name: change}, one entry when they coincide."""
+    agg = movers.groupBy(*keys).agg(
+        F.max(F.when(F.col("direction") == "up", F.struct(F.col("name").alias("l"), F.col(value).alias("v")))).alias("hi"),
+        F.max(F.when(F.col("direction") == "down", F.struct(F.col("name").alias("l"), F.col(value).alias("v")))).alias("lo"),
+    )
+    both = F.map_from_arrays(F.array(F.col("hi.l"), F.col("lo.l")), F.array(F.col("hi.v"), F.col("lo.v")))
+    single = F.create_map(F.col("hi.l"), F.col("hi.v"))
+    return agg.select(*keys, F.when(F.col("hi.l") == F.col("lo.l"), single).otherwise(both).alias(name))
+
+
+FACTOR_ORDER = ("Seasonal", "Weather", "Economic", "Historic")
+
+
+def attribution_sections(shares: DataFrame, top: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """feature_importances (factor -> percent) and one <factor>_shap section per factor group."""
+    order = F.coalesce(*[F.when(F.col("factor") == f, F.lit(i)) for i, f in enumerate(FACTOR_ORDER)], F.lit(len(FACTOR_ORDER)))
+    importances = ordered_map(shares, keys, order, F.col("factor"), F.bround("share", 1), "feature_importances")
+    feats = top.groupBy(*keys, "factor").agg(
+        *[
+            F.max(
+                F.when(F.col("rank") == r, F.array(F.col("feature"), F.bround("pct", 1).cast("string")))
+            ).alias(f"feat{r}")
+            for r in (1, 2)
+        ]
+    )
+    groups = shares.join(feats, [*keys, "factor"], "left").select(
+        *keys, "factor", F.struct(F.bround("share", 1).alias("total_frac"), "feat1", "feat2").alias("_s")
+    )
+    shap = groups.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("factor") == f, F.col("_s"))).alias(f"{f.lower()}_shap") for f in FACTOR_ORDER]
+    )
+    return importances.join(shap, list(keys), "left")
+
+
 def _money(c: Column) -> Column:
     return F.format_string("$%s", F.format_number(c, 2))
 

@@ -71,14 +71,23 @@ def monthly_report(
     per_day = weather_ops.washes_per_optimal_day(
         weather_ops.weather_wash_mart(traffic_ops.weekday_counts(lines), weather_ops.weather_monthly(t.weather_daily))
     ).select("hub_id", "hub_site", first_of_month().alias("date"), "optimal_days", "washes_per_optimal_day")
+    ctx = context.site_economic_context(spark, root, period).withColumnRenamed("report_date", "date")
     panel = (
-        features.drop("site_id", "total_wash_counts")
+        features.drop("total_wash_counts")
         .join(kpis.select(*keys, "total_wash_counts", "retail_counts", "arm_plans_redeemed_count", "revenue_per_car",
                           "retail_ticket_average", "arm_average_ticket", "capture_rate", "churn_rate"), keys)
         .join(trend_ops.peer_average(kpis), keys, "left")
         .join(per_day, keys, "left")
+        .join(ctx, ["site_id", "date"], "left")
     )
-    series = ops.monthly_series(panel).join(kpis.select(*keys), keys, "left_semi")
+    econ_series = {
+        c: c
+        for c in (
+            "cpi_yoy_region", "cpi_yoy_national", "region_unemployment", "national_unemployment",
+            "traffic_yoy_regional", "traffic_yoy_national", "gas_regional", "gas_national",
+        )
+    }
+    series = ops.monthly_series(panel, {**ops.MONTHLY_SERIES, **econ_series}).join(kpis.select(*keys), keys, "left_semi")
     trailing = trend_ops.trailing_average(kpis).select(
         *keys,
         F.col("avg12_total_wash_counts").alias("ytd_avg_washes"),
@@ -88,13 +97,19 @@ def monthly_report(
         F.col("avg12_arm_average_ticket").alias("ytd_avg_mem_rpc"),
         F.col("avg12_retail_ticket_average").alias("ytd_avg_retail_rpc"),
     )
-    current = trailing.join(trend_ops.mom_change(kpis).drop("mom_revenue"), keys, "left")
+    econ_now = panel.select(
+        *keys,
+        "cpi_mom_region", "unemploy_mom_region", "traffic_mom_regional", "gas_mom_regional",
+        "cpi_pct_ch_reg_nat", "unemploy_pct_ch_reg_nat", "traffic_pct_ch_reg_nat", "gas_pct_ch_reg_nat",
+    )
+    current = trailing.join(trend_ops.mom_change(kpis).drop("mom_revenue"), keys, "left").join(econ_now, keys, "left")
     days = ops.ordered_map(weekday, keys, F.col("weekday_ordinal"), F.col("weekday"), F.col("counts"), "popular_days")
     hrs = ops.ordered_map(hours, keys, F.col("hour"), F.col("hour_label"), F.col("counts"), "popular_hours")
     days_x = ops.extrema_map(weekday.withColumn("_o", F.col("weekday_ordinal")), keys, "weekday", "counts", "popular_days_extrema")
     hrs_x = ops.extrema_map(hours.withColumn("_o", F.col("hour")), keys, "hour_label", "counts", "popular_hours_extrema")
     mom = pkg_ops.package_mom(packages.channel_counts(spark, root, period), period.history_start, period.window_end)
     mom = mom.withColumn("_prio", F.when(F.col("name") == pkg_ops.OTHER, F.lit(4)).otherwise(tier_priority("name")))
+    movers = pkg_ops.movers(mom, [*pkg_ops.SITE_CHANNEL, "date"], "mom")
 
     def share_map(channel: str) -> DataFrame:
         part = mom.where(F.col("channel") == channel)
@@ -102,15 +117,26 @@ def monthly_report(
             part, keys, F.struct("_prio", "name"), F.col("name"), F.col("share"), f"{channel}_package_distribution"
         )
 
+    def mover_map(channel: str) -> DataFrame:
+        return ops.pair_map(movers.where(F.col("channel") == channel), keys, "mom", f"mom_{channel}_package")
+
     model = index.fit_and_save(spark, root, features, period, out)
     predicted = index_ops.predict_volume(model, features, period.predict_start, period.predict_end)
     score = index_ops.index_score(predicted, kpis).select(
         *keys, F.struct("actual_counts", "predicted_counts", "score").alias("wash_index_score")
     )
+    contributions = index_ops.feature_contributions(model, features, period.predict_start, period.predict_end)
+    attribution = ops.attribution_sections(
+        index_ops.factor_attribution(contributions), index_ops.top_features(contributions), keys
+    )
     identity = ops.identity_frame(geo_ops.site_directory(t.sites, t.hubs), t.hubs)
     docs = ops.monthly_report(
-        series, identity, current, days, hrs, days_x, hrs_x, share_map("retail"), share_map("membership"), score,
-        period.window_start, period.window_end,
+        series,
+        identity,
+        [current, days, hrs, days_x, hrs_x, share_map("retail"), share_map("membership"),
+         mover_map("retail"), mover_map("membership"), score, attribution],
+        period.window_start,
+        period.window_end,
     )
     path = f"{work_dir(spark, root, out)}/monthly_reports"
     write_partitioned(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"], cluster=True)

@@ -41,6 +41,12 @@ def test_monthly_document_round_trip(spark, sf001, scratch):
     )
     rows = joined.collect()
     assert rows and all(r.value == float(r.total_wash_counts) for r in rows if r.total_wash_counts is not None)
+    # later sections read back too: factor shares, top features per group and economic series
+    in_force = doc_ops.documents_in_force(src.valid_documents(parsed))
+    sections = {r.section for r in doc_ops.document_categories(in_force).select("section").distinct().collect()}
+    assert {"feature_importances", "weather_shap", "popular_days", "popular_days_extrema"} <= sections
+    metrics = {r.metric for r in series.select("metric").distinct().collect()}
+    assert {"cpi_yoy_region", "region_unemployment", "hub_avg_total_wash_count"} <= metrics
 
 
 def test_insights_have_text_for_every_section(spark, sf001):
