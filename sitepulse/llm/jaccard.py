@@ -18,18 +18,20 @@ pigeonhole principle, many segments must agree:
 4. Sets that meet are compared exactly.
 
 Equal sets are one class from the start. In a crowded segment the members are
-first compared with one of them only; then just members of different components
-are compared with each other. So a group of thousands of near copies costs a
+first compared with one of them only, drawn anew for each segment, so that a group of
+near copies grows together over its many segments; then just members of different
+components are compared with each other. So a group of thousands of near copies costs a
 number of comparisons that follows its size, while no link that joins two
 components is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,14 +53,15 @@ def _bands() -> tuple[np.ndarray, np.ndarray]:
         top.append(size - 1)
     top = np.array(top)
     differ = top // 4  # the most by which a set can differ from a partner of this band
-    return top, np.where(top <= DELETION_SIZE, differ // 2 + 2, np.maximum(differ + 2, top * 5 // 18))
+    return top, np.where(top <= DELETION_SIZE, differ // 2 + 2, np.maximum(differ + 2, top * 9 // 25))
 
 
 TOP, SEGMENTS = _bands()
 
 
-def _keys(values: np.ndarray, size: int) -> np.ndarray:
+def _keys(values: np.ndarray) -> np.ndarray:
     """Segment keys of one set: under its own band, and under the band below if a partner can be there."""
+    size = len(values)
     own = int(np.searchsorted(TOP, size))
     out = []
     for band in (own, own - 1):
@@ -104,44 +107,69 @@ def _batches(rows: Iterator[tuple], most: int = 1 << 21) -> Iterator[list]:
         yield some
 
 
-def digests(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """Per document: id, size of its set, the set's 64-bit hash `node` and its segment keys."""
+def _wanted(bit: np.ndarray, table: np.ndarray) -> pa.Array:
+    return pa.array((table[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
+
+
+def _node(sets: list[np.ndarray]) -> pa.Array:
+    """64-bit hashes of whole sets."""
+    total = np.array([x.sum(dtype=np.uint64) + np.uint64(len(x)) for x in sets], np.uint64)
+    return pa.array(mix(total).view(np.int64))
+
+
+def _digests(docs: DataFrame, length: int) -> DataFrame:
+    """Per document (id, text, bit): id, bit, size of its set and the set's hash `node`."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch):
-            for i, values in _sets(batch.column(1), length):
-                total = values.sum(dtype=np.uint64) if len(values) else np.uint64(0)
-                node = mix(np.array([total + np.uint64(len(values))]))[0]
-                yield i, len(values), node, _keys(values, len(values))
+        for batch in batches:
+            for some in _batches(_sets(batch.column(1), length)):
+                at, sets = pa.array([i for i, _ in some]), [x for _, x in some]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(2).take(at), pa.array([len(x) for x in sets], pa.int64()), _node(sets)],
+                    ["id", "bit", "size", "node"],
+                )
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(digest, f"id {kind}, bit bigint, size bigint, node bigint")
+
 
+def _arrays(docs: DataFrame, length: int, table: np.ndarray, inside: bool, make: Callable | None = None) -> DataFrame:
+    """Columns node, size and `values` (what `make` gives for the set, or the set) of documents in, or not in, the table of bits."""
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in _batches(rows(batch)):
-                at, size, node, keys = zip(*some)
+            hit = _wanted(batch.column(1).to_numpy(zero_copy_only=False), shared.value)
+            for some in _batches(_sets(batch.column(0).filter(hit if inside else pc.invert(hit)), length)):
+                sets = [x for _, x in some]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(at)),
-                        pa.array(size, pa.int64()),
-                        pa.array(np.array(node, np.uint64).view(np.int64)),
-                        _lists(list(keys)),
-                    ],
-                    ["id", "size", "node", "keys"],
+                    [_node(sets), pa.array([len(x) for x in sets], pa.int64()), _lists([make(x) for x in sets] if make else sets)],
+                    ["node", "size", "values"],
                 )
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        digest, f"id {kind}, size bigint, node bigint, keys array<bigint>"
+    return docs.select("text", "bit").mapInArrow(arrays, "node bigint, size bigint, values array<bigint>")
+
+
+def _bits(rows: DataFrame) -> np.ndarray:
+    """A table of fixed size in which the bits of the given documents are set; the driver gets no more than the table."""
+    words = (
+        rows.groupBy(F.shiftright("bit", 5).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 AS int))")).alias("bits"))
+        .toPandas()
     )
+    table = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
+    table[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return table
 
 
 def _band_value(values: np.ndarray, band: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), band.cast("int") + 1)
 
 
-def _shared_segments(classes: DataFrame) -> DataFrame:
+def _shared_segments(rows: DataFrame) -> DataFrame:
     """Keys that at least two classes have, with `kept` where a class must look for partners."""
-    rows = classes.where("size >= 4").select(F.explode("keys").alias("key"), "node", "size")
     crowd = Window.partitionBy("key")
-    rows = rows.withColumns({"crowd": F.count("*").over(crowd), "hub": F.min("node").over(crowd)}).where("crowd > 1")
+    rows = rows.withColumn("crowd", F.count("*").over(crowd)).where("crowd > 1")
     band = F.shiftrightunsigned("key", _SEGMENT_BITS).bitwiseAND((1 << _BAND_BITS) - 1)
     rows = saved(rows.withColumns({"band": band, "segment": F.col("key").bitwiseAND((1 << _SEGMENT_BITS) - 1)}))
     top = _band_value(TOP, F.col("band"))
@@ -154,43 +182,17 @@ def _shared_segments(classes: DataFrame) -> DataFrame:
         rows.repartition("node", "band")
         .withColumn("cost", cost)
         .withColumn("kept", rank >= need)
-        .select("key", "node", "size", "hub", "kept")
+        .select("key", "node", "size", "kept")
     )
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bit for the hash of each id, in a table of fixed size."""
-    bit = F.xxhash64(F.col("id")).bitwiseAND((1 << _FILTER_BITS) - 1)
-    words = (
-        ids.select(bit.alias("bit"))
-        .groupBy(F.shiftright("bit", 5).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 AS int))")).alias("bits"))
-        .toPandas()
+def _too_singular(sets: DataFrame) -> DataFrame:
+    """Sets of which over a fifth of the elements are in no other of the given sets: they can link to none of them."""
+    alone = sets.select("node", F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.first("node").alias("node"), F.count("*").alias("n")
     )
-    table = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return table
-
-
-def _involved_sets(docs: DataFrame, id_col: str, text_col: str, length: int, nodes: DataFrame) -> DataFrame:
-    """The sets of the given classes (node, id), made anew from the text of one member each."""
-    table = docs.sparkSession.sparkContext.broadcast(_id_filter(nodes))
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column(1).to_numpy(zero_copy_only=False)
-            hit = table.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1
-            batch = batch.filter(pa.array(hit.astype(bool)))
-            for some in _batches(_sets(batch.column(0), length)):
-                sets = [x for _, x in some]
-                total = np.array([x.sum(dtype=np.uint64) + np.uint64(len(x)) for x in sets], np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(mix(total).view(np.int64)), _lists(sets)], ["node", "grams"]
-                )
-
-    bit = F.xxhash64(F.col(id_col)).bitwiseAND((1 << _FILTER_BITS) - 1)
-    found = docs.select(F.col(text_col).alias("text"), bit.alias("bit")).mapInArrow(grams, "node bigint, grams array<bigint>")
-    return saved(found.join(nodes.select("node"), "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams")))
+    alone = alone.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    return alone.join(sets, "node").where(5 * F.col("alone") > F.size("grams")).select("node")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -213,16 +215,24 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets link. Other columns of `docs` are ignored, whatever their names. Repeated ids give
     one row each.
     """
-    found = saved(digests(docs, id_col, text_col, length))
-    classes = found.where("size > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("keys").alias("keys")
+    bit = F.xxhash64(F.col(id_col)).bitwiseAND((1 << _FILTER_BITS) - 1)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), bit.alias("bit"))
+    found = saved(_digests(docs, length))
+    same = saved(
+        found.where("size > 0").groupBy("node").agg(F.min("id").alias("own"), F.count("*").alias("copies")).where("copies > 1")
+    )
+    copied = _bits(found.join(same, "node", "left_semi"))
+    classes = _arrays(docs, length, copied, False, _keys).union(
+        _arrays(docs, length, copied, True, _keys).groupBy("node").agg(F.first("size"), F.first("values"))
     )
-    rows = saved(_shared_segments(classes))
+    rows = saved(_shared_segments(classes.select(F.explode("values").alias("key"), "node", "size")))
     kept_keys = rows.where("kept").select("key").distinct()
-    rows = saved(rows.join(kept_keys, "key", "left_semi"))
-    members = rows.select("node").union(rows.select("hub")).distinct()
-    ids = found.select("node", "id").join(members, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
-    sets = _involved_sets(docs, id_col, text_col, length, saved(ids))
+    hub = F.min(F.struct(F.xxhash64("node", "key").alias("draw"), "node")).over(Window.partitionBy("key"))
+    rows = saved(rows.join(kept_keys, "key", "left_semi").withColumn("hub", hub["node"]))
+    members = saved(rows.select("node").distinct())
+    involved = _bits(found.join(members, "node", "left_semi").groupBy("node").agg(F.min_by("bit", "id").alias("bit")))
+    sets = _arrays(docs, length, involved, True).join(members, "node", "left_semi")
+    sets = saved(sets.groupBy("node").agg(F.first("values").alias("grams")))
 
     first = saved(_links(rows.where("kept and node <> hub").select(*_pair("node", "hub")).distinct(), sets))
     part = components(first)
@@ -230,6 +240,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     rows = saved(rows.join(main.where("parts > 1"), "key"))
+    rows = saved(rows.join(_too_singular(sets.join(rows, "node", "left_semi")), "node", "left_anti"))
     other = rows.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"),
                         F.col("component").alias("other_component"))
     stray = "component <> main"
@@ -245,7 +256,6 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     part = components(first.union(_links(pairs, sets)))
     named = part.join(found.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("component_id"))
     part = part.join(named, "component").select("node", "component_id")
-    same = found.where("size > 0").groupBy("node").agg(F.min("id").alias("own"), F.count("*").alias("copies")).where("copies > 1")
     labels = saved(same.join(part, "node", "full").select("node", F.coalesce("component_id", "own").alias("component_id")))
     return found.select("id", "size", "node").join(labels, "node", "left").select(
         F.col("id").alias(id_col),
