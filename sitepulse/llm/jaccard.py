@@ -36,13 +36,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.graph import components
+from sitepulse.llm.idfilter import bit_of, table_of, wanted
 from sitepulse.llm.storage import saved
 from sitepulse.llm.words import NOT_SPACE, find_words, mix, shingles, texts
 
 #: Sets up to this size also use keys with one element left out.
 DELETION_SIZE = 64
 _SEGMENT_BITS, _BAND_BITS = 20, 6
-_FILTER_BITS = 26
 
 
 def _bands() -> tuple[np.ndarray, np.ndarray]:
@@ -107,10 +107,6 @@ def _batches(rows: Iterator[tuple], most: int = 1 << 21) -> Iterator[list]:
         yield some
 
 
-def _wanted(bit: np.ndarray, table: np.ndarray) -> pa.Array:
-    return pa.array((table[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
-
-
 def _node(sets: list[np.ndarray]) -> pa.Array:
     """64-bit hashes of whole sets."""
     total = np.array([x.sum(dtype=np.uint64) + np.uint64(len(x)) for x in sets], np.uint64)
@@ -139,7 +135,7 @@ def _arrays(docs: DataFrame, length: int, table: np.ndarray, inside: bool, make:
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hit = _wanted(batch.column(1).to_numpy(zero_copy_only=False), shared.value)
+            hit = wanted(batch.column(1).to_numpy(zero_copy_only=False), shared.value)
             for some in _batches(_sets(batch.column(0).filter(hit if inside else pc.invert(hit)), length)):
                 sets = [x for _, x in some]
                 yield pa.RecordBatch.from_arrays(
@@ -150,18 +146,6 @@ def _arrays(docs: DataFrame, length: int, table: np.ndarray, inside: bool, make:
     return docs.select("text", "bit").mapInArrow(arrays, "node bigint, size bigint, values array<bigint>")
 
 
-def _bits(rows: DataFrame) -> np.ndarray:
-    """A table of fixed size in which the bits of the given documents are set; the driver gets no more than the table."""
-    words = (
-        rows.groupBy(F.shiftright("bit", 5).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 AS int))")).alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
-    return table
-
-
 def _band_value(values: np.ndarray, band: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), band.cast("int") + 1)
 
@@ -215,13 +199,12 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets link. Other columns of `docs` are ignored, whatever their names. Repeated ids give
     one row each.
     """
-    bit = F.xxhash64(F.col(id_col)).bitwiseAND((1 << _FILTER_BITS) - 1)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), bit.alias("bit"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), bit_of(id_col).alias("bit"))
     found = saved(_digests(docs, length))
     same = saved(
         found.where("size > 0").groupBy("node").agg(F.min("id").alias("own"), F.count("*").alias("copies")).where("copies > 1")
     )
-    copied = _bits(found.join(same, "node", "left_semi"))
+    copied = table_of(found.join(same, "node", "left_semi"))
     classes = _arrays(docs, length, copied, False, _keys).union(
         _arrays(docs, length, copied, True, _keys).groupBy("node").agg(F.first("size"), F.first("values"))
     )
@@ -230,7 +213,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hub = F.min(F.struct(F.xxhash64("node", "key").alias("draw"), "node")).over(Window.partitionBy("key"))
     rows = saved(rows.join(kept_keys, "key", "left_semi").withColumn("hub", hub["node"]))
     members = saved(rows.select("node").distinct())
-    involved = _bits(found.join(members, "node", "left_semi").groupBy("node").agg(F.min_by("bit", "id").alias("bit")))
+    involved = table_of(found.join(members, "node", "left_semi").groupBy("node").agg(F.min_by("bit", "id").alias("bit")))
     sets = _arrays(docs, length, involved, True).join(members, "node", "left_semi")
     sets = saved(sets.groupBy("node").agg(F.first("values").alias("grams")))
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.llm.idfilter import bit_of, table_of, wanted
 from sitepulse.llm.words import ALPHANUMERIC, LOWER, find_words, mix, texts
 
 #: Bytes of a word that each step knows; the last step knows the whole word.
@@ -70,14 +71,15 @@ class Toxicity:
         return 1 / (1 + np.exp(-np.clip(self.summary(column) @ self.curve, -500, 500)))
 
 
-def _ratios(found: np.ndarray) -> np.ndarray:
-    """From rows (step, place, place in the step before, ordinary, toxic): log p(toxic) - log p(ordinary) by step and place."""
+def _ratios(place: np.ndarray, parent: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """log p(toxic) - log p(ordinary) by step and place, from counts. place: step and place; parent: place in the step before."""
     size = 1 << _BITS
     out = np.zeros((len(STEPS), size), np.float32)
     above = np.zeros((2, size))
     for step in range(len(STEPS)):
-        _, at, before, *n = found[found[:, 0] == step].T
-        n = np.array(n, float)
+        own = place >> _BITS == step
+        at, before = place[own] & (size - 1), parent[own]
+        n = np.array([ordinary[own], toxic[own]], float)
         if step == 0:
             before, above = np.zeros_like(at), np.tile(n.sum(1, keepdims=True), (1, size))
         total = np.array([np.bincount(before, x, size) for x in n])
@@ -97,7 +99,14 @@ def fit_toxicity(
     n = known.count()
     share = int(min(0.2, curve_rows / max(n, 1)) * 1000)
     part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1000)) < share
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), part.alias("curve")).join(known, "id")
+    table = docs.sparkSession.sparkContext.broadcast(table_of(known.select(bit_of("id").alias("bit"))))
+
+    @F.arrow_udf("boolean")
+    def labelled(bit: pa.Array) -> pa.Array:
+        return wanted(bit.to_numpy(zero_copy_only=False), table.value)
+
+    rows = docs.where(labelled(bit_of(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), part.alias("curve"))
+    rows = rows.join(known.hint("merge"), "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,9 +127,8 @@ def fit_toxicity(
     counts = counts.groupBy(place.alias("place")).agg(
         F.min(F.col("key").bitwiseAND((1 << _BITS) - 1)).alias("before"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
     )
-    found = counts.toPandas().to_numpy(np.int64)
-    found = np.column_stack([found[:, 0] >> _BITS, found[:, 0] & ((1 << _BITS) - 1), found[:, 1:]])
-    model = Toxicity(_ratios(found), np.zeros(5))
+    found = [counts_of.to_numpy() for counts_of in counts.select(*[F.col(c).cast("int") for c in counts.columns]).toArrow().columns]
+    model = Toxicity(_ratios(*found), np.zeros(5))
 
     @F.arrow_udf("array<double>")
     def summary(column: pa.Array) -> pa.Array:
