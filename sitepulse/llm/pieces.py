@@ -5,8 +5,8 @@ cut it into pieces, Viterbi finds the one with the highest sum of log scores. Pi
 looked up in a double-array trie over bytes, from all positions of many words at once.
 A character that no piece covers is written as its bytes.
 
-No piece holds a marker after another sign, so words are encoded apart, each distinct
-one once per block of text.
+No piece holds a marker after another sign, so words are encoded apart. A worker keeps the pieces
+of words that it has met, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from sitepulse.llm.words import _BASE, _INVERSE, _power, mix, texts
 MARKER = "▁"
 _MARK = np.frombuffer(MARKER.encode(), np.uint8)
 _RAW = mix(np.arange(1, 257, dtype=np.uint64))
-BLOCK_BYTES = 4 << 20
+MOST_WORDS = 300_000
+BLOCK = 1 << 18
 
 
 def log_scores(scores: np.ndarray) -> np.ndarray:
@@ -51,6 +52,7 @@ class Vocabulary:
     data: np.ndarray
     start: np.ndarray
     longest: int
+    stamp: int
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -73,7 +75,8 @@ class Vocabulary:
         text |= {int(i): bytes([b]) for b, i in enumerate(byte)}
         data = [text.get(i, b"") for i in range(n)]
         return cls(*_trie({names[i].encode(): i for i in plain}), score, score[plain].min() - 10, byte,
-                   np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), max(len(names[i].encode()) for i in plain))
+                   np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), max(len(names[i].encode()) for i in plain),
+                   hash((path, os.path.getsize(path))))
 
 
 def _trie(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +145,8 @@ def _best_cuts(v: Vocabulary, data: np.ndarray, first: np.ndarray) -> tuple[np.n
     lone = np.flatnonzero(lead & ~single)
     edges.append((lone, width[lone], np.full(len(lone), -1)))
     begin, length, piece = (np.concatenate(x) for x in zip(*edges))
-    order = np.lexsort((length, place[begin]))
+    step = place[begin] * (v.longest + 5) + length
+    order = np.argsort(step.astype(np.uint16) if len(step) and step.max() < 1 << 16 else step, kind="stable")
     begin, length, piece = begin[order], length[order], piece[order]
     gain = np.where(piece >= 0, v.score[piece], v.unknown)
     best, source = np.full(n + len(first), -np.inf), np.full(n + len(first), -1)
@@ -176,10 +180,44 @@ def _best_cuts(v: Vocabulary, data: np.ndarray, first: np.ndarray) -> tuple[np.n
     return out, np.bincount(np.repeat(word, times), minlength=len(size))
 
 
+def _encode_words(v: Vocabulary, data: np.ndarray, a: np.ndarray, b: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of the words data[a[i]:b[i]], with a marker in front of those that open a text."""
+    raw = data[_take(a, b - a)]
+    space = raw == 0x20
+    times = np.where(space, 3, 1)
+    first = np.concatenate([[0], np.cumsum(times)])[np.concatenate([[0], np.cumsum(b - a)])]
+    marked = np.repeat(raw, times)
+    marked[np.repeat(space, times)] = np.tile(_MARK, int(space.sum()))
+    marked = np.insert(marked, np.repeat(first[:-1][opening], 3), np.tile(_MARK, int(opening.sum())))
+    return _best_cuts(v, marked, first + 3 * np.concatenate([[0], np.cumsum(opening)]))
+
+
+class _Known:
+    """Pieces of words met so far: those of the word with key keys[i] are ids[start[i]:start[i] + count[i]]."""
+
+    def __init__(self) -> None:
+        self.keys, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.start = self.count = np.empty(0, np.int64)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.append(self.keys, np.uint64(0))[at] != keys if len(self.keys) else np.ones(len(keys), bool)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
+        start = np.cumsum(count) - count + len(self.ids)
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.start, self.count = np.insert(self.start, at, start), np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+
+
+_known: dict[int, _Known] = {}
+
+
 def encode_texts(v: Vocabulary, column: pa.Array) -> pa.Array:
     """A list of piece ids per text; null for a null, empty for an empty text."""
     lists, counts = [], []
-    for part in texts(column, BLOCK_BYTES):
+    for part in texts(column, BLOCK):
         data, offsets = part.data, part.offsets
         n = len(data)
         space, line = data == 0x20, data == 0x0A
@@ -193,21 +231,18 @@ def encode_texts(v: Vocabulary, column: pa.Array) -> pa.Array:
         opening = np.zeros(n + 1, bool)
         opening[offsets[:-1][full]] = True
         key = mix((total[end] - total[start]) * _power(_INVERSE, n + 1)[start] + opening[start].astype(np.uint64))
-        _, one, which = np.unique(key, return_index=True, return_inverse=True)
-        a, b, fresh = start[one], end[one], opening[start[one]]
-        raw = data[_take(a, b - a)]
-        times = np.where(raw == 0x20, 3, 1)
-        begin = np.concatenate([[0], np.cumsum(b - a)])
-        wide = np.concatenate([[0], np.cumsum(times)])
-        new = np.repeat(raw, times)
-        new[np.repeat(raw == 0x20, times)] = np.tile(_MARK, int((raw == 0x20).sum()))
-        first = wide[begin]
-        new = np.insert(new, np.repeat(first[:-1][fresh], 3), np.tile(_MARK, int(fresh.sum())))
-        first = first + 3 * np.concatenate([[0], np.cumsum(fresh)])
-        ids, count = _best_cuts(v, new, first)
-        at = np.cumsum(count) - count
-        lists.append(ids[_take(at[which], count[which])].astype(np.int32))
-        sums = np.concatenate([[0], np.cumsum(count[which])])
+        if v.stamp not in _known or len(_known[v.stamp].keys) > MOST_WORDS:
+            _known[v.stamp] = _Known()
+        known = _known[v.stamp]
+        new = np.flatnonzero(known.missing(key))
+        distinct, one = np.unique(key[new], return_index=True)
+        if len(one):
+            one = new[one]
+            known.add(distinct, *_encode_words(v, data, start[one], end[one], opening[start[one]]))
+        which = np.searchsorted(known.keys, key)
+        count = known.count[which]
+        lists.append(known.ids[_take(known.start[which], count)])
+        sums = np.concatenate([[0], np.cumsum(count)])
         counts.append(np.diff(sums[np.searchsorted(start, offsets)]))
     ends = np.cumsum([0, *(np.concatenate(counts) if counts else [])]).astype(np.int32)
     flat = np.concatenate(lists) if lists else np.empty(0, np.int32)
@@ -216,16 +251,17 @@ def encode_texts(v: Vocabulary, column: pa.Array) -> pa.Array:
 
 def decode_lists(v: Vocabulary, column: pa.Array) -> pa.Array:
     """The text of each list of piece ids; bytes that form no character become U+FFFD."""
-    ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     count = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-    size = v.start[ids + 1] - v.start[ids]
-    data = v.data[_take(v.start[ids], size)].tobytes()
-    ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count)])].tolist()
-    known = column.is_valid().to_pylist()
-    return pa.array(
-        [data[a + (data[a : a + 1] == b" ") : b].decode(errors="replace") if k else None for a, b, k in zip(ends[:-1], ends[1:], known)],
-        pa.string(),
-    )
+    ends, out, first = np.cumsum(count), [], 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] - count[first] + BLOCK, "right")))
+        ids = column.slice(first, last - first).flatten().to_numpy(zero_copy_only=False)
+        size = v.start[ids + 1] - v.start[ids]
+        data = v.data[_take(v.start[ids], size)].tobytes()
+        at = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count[first:last])])].tolist()
+        out.append(pa.array([data[a + (data[a : a + 1] == b" ") : b].decode(errors="replace") for a, b in zip(at[:-1], at[1:])], pa.string()))
+        first = last
+    return pc.if_else(column.is_valid(), pa.concat_arrays(out), None) if out else pa.array([], pa.string())
 
 
 @cache
