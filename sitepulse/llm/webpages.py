@@ -2,9 +2,9 @@
 
 A page is cut into blocks of text. Every element outside the article is hashed with all it
 holds, and Spark counts on how many pages of a host each such subtree occurs. Subtrees that
-recur on many pages are the site's template and go, with the blocks in them. What is left
-outside the article is then dropped where its element says that it is no content
-(navigation, forms, adverts, comments), which also covers hosts with few pages.
+recur on many pages are the site's template and go, with the blocks in them. Blocks whose
+element says that it is no content (navigation, forms, adverts, comments) go in any case, which
+covers hosts with few pages; only pages with other blocks outside the article are looked up.
 """
 
 from __future__ import annotations
@@ -127,12 +127,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), "^[a-zA-Z]+://([^/?#]*)", 1))
     parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), blocks(F.col(html_col)).alias("blocks"))
     parsed = saved(parsed.withColumn("row", F.monotonically_increasing_id()))
-    trees = parsed.select("row", F.explode(F.array_distinct(F.flatten("blocks.trees"))).alias("tree"), F.xxhash64("host").alias("host"))
-    trees = trees.select("row", "tree", F.xxhash64("host", "tree").alias("key"))
+    undecided = F.exists("blocks", lambda b: ~b["aside"] & (F.size(b["trees"]) > 0))
+    trees = parsed.select("row", "host", undecided.alias("undecided"), F.explode(F.array_distinct(F.flatten("blocks.trees"))).alias("tree"))
+    trees = trees.select("row", "tree", "undecided", F.xxhash64("host", "tree").alias("key"))
     common = trees.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= many)
-    gone = trees.join(common, "key").groupBy("row").agg(F.collect_set("tree").alias("gone"))
+    gone = trees.where("undecided").join(common, "key").groupBy("row").agg(F.collect_set("tree").alias("gone"))
     left = F.filter("blocks", lambda b: ~(b["aside"] | F.coalesce(F.arrays_overlap(b["trees"], F.col("gone")), F.lit(False))))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
-    return parsed.join(gone, "row", "left").select(
+    decided = parsed.where(~undecided).withColumn("gone", F.lit(None).cast("array<bigint>"))
+    return decided.unionByName(parsed.where(undecided).join(gone, "row", "left")).select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"), F.length(text).cast("bigint").alias("n_chars")
     )
