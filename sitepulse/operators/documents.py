@@ -17,7 +17,6 @@ from sitepulse.sources.documents import (
     ORDERED_SECTIONS,
     PACKAGE_SERIES_SECTIONS,
     PAIR_SECTIONS,
-    SERIES_FIELDS,
     SHAP_GROUPS,
 )
 
@@ -37,7 +36,7 @@ def documents_in_force(valid: DataFrame) -> DataFrame:
     keyed = valid.select(
         F.col("doc.hub_id").alias("hub_id"),
         F.col("doc.site_number").alias("site_number"),
-        "year", "month", "path", "arrived", "doc",
+        "year", "month", "path", "arrived", "doc", "body",
     )
     w = Window.partitionBy(*DOC_KEY).orderBy(F.col("arrived").desc(), F.col("path").desc())
     return keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
@@ -47,12 +46,15 @@ def _month_keyed(entries: Column) -> Column:
     return F.filter(entries, lambda e: parse_month_key(e["key"]).isNotNull())
 
 
-def document_series(docs: DataFrame, fields: tuple[str, ...] = SERIES_FIELDS) -> DataFrame:
-    """One row per month-keyed numeric series, per key; listed unpublished-zero metrics become NULL."""
-    per_field = F.array(
-        *[F.struct(F.lit(f).alias("metric"), F.col(f"doc.{f}").alias("m")) for f in fields]
+def document_series(docs: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per month-keyed numeric series (all, or the given fields), per key; listed unpublished-zero metrics become NULL."""
+    every = docs.select(*DOC_KEY, F.explode(F.from_json("body", "map<string,string>")).alias("metric", "raw"))
+    if fields is not None:
+        every = every.where(F.col("metric").isin(list(fields)))
+    numeric = F.col("raw").startswith("{") & ~F.col("raw").rlike(r':\s*["{\[]')
+    fields_rows = every.where(numeric).select(
+        *DOC_KEY, F.struct("metric", F.from_json("raw", "map<string,double>").alias("m")).alias("_f")
     )
-    fields_rows = docs.select(*DOC_KEY, F.explode(per_field).alias("_f")).where(F.col("_f.m").isNotNull())
     entries = fields_rows.select(
         *DOC_KEY, F.col("_f.metric").alias("metric"), F.explode(_month_keyed(F.map_entries("_f.m"))).alias("_e")
     )

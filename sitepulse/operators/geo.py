@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.columns import hub_display_name, report_key
-from sitepulse.operators.joins import broadcast_if_small
 
 
 def site_directory(sites: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each site's address with its hub's display name and a 'City, ST ZIP' caption."""
-    hb = broadcast_if_small(hubs.select("hub_id", "hub_name"))
+    hb = hubs.select("hub_id", "hub_name")
     zip_part = F.when(F.col("zip").isNotNull(), F.concat(F.lit(" "), F.col("zip"))).otherwise(F.lit(""))
     return sites.join(hb, "hub_id", "left").select(
         "site_id", "hub_id", "hub_site",
@@ -23,7 +22,7 @@ def site_directory(sites: DataFrame, hubs: DataFrame) -> DataFrame:
 
 def site_geography(sites: DataFrame, geography: DataFrame) -> DataFrame:
     """Each site's state name, census division and region (NULL without a match)."""
-    geo = broadcast_if_small(geography.select("state", "state_name", "division", "region"))
+    geo = geography.select("state", "state_name", "division", "region")
     return sites.join(geo, "state", "left").select(
         "site_id", "hub_id", "hub_site", "state", "state_name", "division", "region"
     )
@@ -31,7 +30,7 @@ def site_geography(sites: DataFrame, geography: DataFrame) -> DataFrame:
 
 def report_keys(site_months: DataFrame, hubs: DataFrame) -> DataFrame:
     """Object key of every monthly report: year before month, month not padded."""
-    hb = broadcast_if_small(hubs.select("hub_id", "hub_name"))
+    hb = hubs.select("hub_id", "hub_name")
     return site_months.join(hb, "hub_id").select(
         "hub_id", "hub_site", "year", "month",
         report_key(F.col("hub_id"), F.col("year"), F.col("month"), F.col("hub_name"), F.col("hub_site")).alias("key"),

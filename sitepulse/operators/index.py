@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.columns import date_month_index, seasonal_term
-from sitepulse.operators.joins import broadcast_if_small
 
 WEATHER_FEATURES = (
     "prcp_total_average", "snow_total_average", "snwd_total_average", "tmax_average", "tmin_average",
@@ -81,8 +80,8 @@ def index_features(
     lags: DataFrame,
 ) -> DataFrame:
     """One row per KPI site-month with weather, economic, historic and seasonal features."""
-    geo = broadcast_if_small(geography.select("state", "division"))
-    st = broadcast_if_small(
+    geo = geography.select("state", "division")
+    st = (
         sites.select("hub_id", "hub_site", "state").join(geo, "state", "left")
     )
     base = kpis.select(*SITE, "site_id", "date", "year", "month", "total_wash_counts").join(st, list(SITE), "left")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import STATE_ZERO_UNPUBLISHED
 from sitepulse.functions.columns import date_month_index, pct_change
-from sitepulse.operators.joins import broadcast_if_small
 from sitepulse.operators.trends import shifted
 
 SERIES = ("indicator", "level", "area")
@@ -188,7 +187,7 @@ def _pivot_measures(summary: DataFrame, measures: Sequence[str], area_name: str)
 
 def site_economic_context(summary: DataFrame, sites: DataFrame, geography: DataFrame, start: date, end: date) -> DataFrame:
     """Per site and report month: its division's and state's latest measures beside the national ones."""
-    geo = broadcast_if_small(geography.select("state", "division"))
+    geo = geography.select("state", "division")
     st = sites.select("site_id", "state").join(geo, "state", "left")
     grid = st.select("site_id", "state", "division", month_sequence(start, end).alias("report_date"))
     div = _pivot_measures(summary, ["cpi_yoy", "gas_per_gallon"], "division")

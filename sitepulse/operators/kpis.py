@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import KPI_CATEGORIES
 from sitepulse.functions.columns import first_of_month, month_index, quarter_of
-from sitepulse.operators.joins import broadcast_if_small
 from sitepulse.operators.membership import ROLLUP_COLUMNS
 
 # Column stems of the six KPI categories in the category pivot.
@@ -148,8 +147,8 @@ def hub_monthly_kpis(base: DataFrame) -> DataFrame:
 
 def division_monthly_kpis(base: DataFrame, sites: DataFrame, geography: DataFrame) -> DataFrame:
     """KPIs pooled over all sites of a census division, across hubs."""
-    geo = broadcast_if_small(geography.select("state", "division"))
-    st = broadcast_if_small(
+    geo = geography.select("state", "division")
+    st = (
         sites.select("hub_id", "hub_site", "state").join(geo, "state", "left").drop("state")
     )
     with_div = base.join(st, ["hub_id", "hub_site"], "left")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.config import AMOUNT_STATUSES, PASS_STATUSES
-from sitepulse.operators.joins import broadcast_if_small
 from sitepulse.operators.sales import dated_sales
 
 LEDGER_KEYS = ("hub_id", "hub_site", "site_id", "year", "month", "plantype", "plan_name")
@@ -27,8 +26,8 @@ def pass_events(
     Joins on (hub_id, site, sale id); repeated rows on either side multiply, as in
     the source system.
     """
-    st = broadcast_if_small(sites.select("hub_id", F.col("hub_site").alias("site"), "site_id"))
-    pl = broadcast_if_small(
+    st = sites.select("hub_id", F.col("hub_site").alias("site"), "site_id")
+    pl = (
         plantype.select(
             "hub_id",
             F.col("objid").alias("plantype"),

@@ -28,7 +28,6 @@ from sitepulse.functions.columns import (
     share_pct,
     tier_priority,
 )
-from sitepulse.operators.joins import broadcast_if_small
 from sitepulse.operators.trends import month_between, shifted
 
 SITE_CHANNEL = ("hub_id", "hub_site", "channel")
@@ -79,7 +78,7 @@ def threshold_for(channel: Column, thresholds: Mapping[str, float] = SHARE_THRES
 
 def package_tiers(item: DataFrame, plantype: DataFrame, hubs: DataFrame, words: Sequence[str] = TIER_WORDS) -> DataFrame:
     """Tier priority of every retail package name and membership plan name per hub."""
-    hb = broadcast_if_small(hubs.select("hub_id", "package_categories"))
+    hb = hubs.select("hub_id", "package_categories")
     retail = (
         item.join(hb, "hub_id")
         .where(F.array_contains("package_categories", F.col("reportcategory")))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import REPORT_CATEGORIES
 from sitepulse.functions.columns import normalize_name
-from sitepulse.operators.joins import broadcast_if_small
 
 
 def dated_sales(sale: DataFrame, since: date | None) -> DataFrame:
@@ -53,7 +52,7 @@ def sale_lines(
     li = saleitems.select(
         "hub_id", "site", F.col("saleid").alias("sale_id"), "item", "amt"
     )
-    it = broadcast_if_small(
+    it = (
         item.select(
             "hub_id",
             F.col("objid").alias("item"),
@@ -61,7 +60,7 @@ def sale_lines(
             F.col("reportcategory"),
         )
     )
-    cat = broadcast_if_small(
+    cat = (
         itemrptcategory.select(
             "hub_id",
             F.col("objid").alias("report_id"),
@@ -137,13 +136,13 @@ def joined_wash_lines(
         "hub_id", "site", F.col("objid").alias("sale_id"), "logdate"
     )
     li = saleitems.select("hub_id", "site", F.col("saleid").alias("sale_id"), "item")
-    it = broadcast_if_small(
+    it = (
         item.select("hub_id", F.col("objid").alias("item"), "name", "reportcategory")
     )
-    st = broadcast_if_small(
+    st = (
         sites.select("hub_id", F.col("hub_site").alias("site"), "site_id")
     )
-    hb = broadcast_if_small(
+    hb = (
         hubs.select(
             "hub_id", "wash_category", "package_categories", "redemption_category", "excluded_items"
         )

@@ -20,7 +20,6 @@ from sitepulse.config import (
     TMIN_THRESHOLD,
 )
 from sitepulse.functions.columns import days_in_month, quarter_of
-from sitepulse.operators.joins import broadcast_if_small
 
 TOTAL_ELEMENTS = ("prcp", "snow", "snwd")
 MEAN_ELEMENTS = ("tmax", "tmin")
@@ -79,7 +78,7 @@ def weather_monthly(daily: DataFrame) -> DataFrame:
 
 def optimal_weather_days(monthly: DataFrame, sites: DataFrame) -> DataFrame:
     """Days in the month minus days with rain or snow above threshold; days without readings count as optimal."""
-    st = broadcast_if_small(sites.select("site_id", "hub_id", "hub_site"))
+    st = sites.select("site_id", "hub_id", "hub_site")
     dim = days_in_month()
     return monthly.join(st, "site_id").select(
         "hub_id", "hub_site", "site_id", "year", "month",

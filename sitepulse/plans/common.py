@@ -13,7 +13,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators.joins import broadcast_if_small
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -80,10 +79,24 @@ def write_partitioned(
     )
 
 
-def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Read a written table with the column order and types of the frame that produced it."""
-    df = spark.read.format(fmt).schema(like.schema).load(path)
-    return df.select(*like.columns)
+def store(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | tuple[str, ...],
+    fmt: str = "parquet",
+    sort_by: list[str] | tuple[str, ...] = (),
+    cluster: bool = False,
+) -> DataFrame:
+    """Write df like `write_partitioned` and read back the partitions that it holds, and no others.
+
+    Partitions that earlier runs left in the folder stay there but are not returned.
+    df is checkpointed first, so that it is computed once.
+    """
+    df = df.checkpoint(eager=True)
+    write_partitioned(df, path, partition_by, fmt, sort_by, cluster)
+    stored = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
+    written = df.select(*partition_by).distinct()
+    return stored.join(written, list(partition_by), "left_semi").select(*df.columns)
 
 
 def write_balanced(
@@ -96,12 +109,12 @@ def write_balanced(
     hashed to a bucket, and the data is shuffled by (partition, bucket). So no
     task writes more than about rows_per_file rows of one partition, and no task
     writes a file for every partition. The per-partition counts are a small
-    aggregate; they are broadcast only after a size check, and the write uses
+    aggregate; Spark broadcasts them if they are small, and the write uses
     at least one task per bucket.
     """
     keys = list(partition_by)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    buckets = broadcast_if_small(
+    buckets = (
         counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).cast("bigint").alias("_buckets"))
     )
     total = buckets.agg(F.sum("_buckets")).first()[0] or 1

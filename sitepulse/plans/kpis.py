@@ -17,7 +17,7 @@ from sitepulse.functions.columns import normalize_name
 from sitepulse.operators import kpis as kpi_ops
 from sitepulse.operators import membership as mem_ops
 from sitepulse.operators import sales as sales_ops
-from sitepulse.plans.common import read_back, work_dir, write_partitioned
+from sitepulse.plans.common import store, work_dir
 from sitepulse.sources.sql import query_views
 from sitepulse.sources.tables import Tables
 
@@ -94,8 +94,7 @@ def site_monthly_kpis(
     """
     kpis = site_kpi_frame(spark, root, period)
     path = f"{work_dir(spark, root, out)}/site_monthly_kpis"
-    write_partitioned(kpis, path, ["hub_id"], sort_by=["hub_site", "year", "month"], cluster=True)
-    return read_back(spark, path, kpis)
+    return store(kpis, path, ["hub_id"], sort_by=["hub_site", "year", "month"], cluster=True)
 
 
 # The KPI statement in Spark SQL over two registered views; the month range is bound.

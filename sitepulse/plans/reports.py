@@ -16,7 +16,7 @@ from sitepulse.operators import traffic as traffic_ops
 from sitepulse.operators import trends as trend_ops
 from sitepulse.operators import weather as weather_ops
 from sitepulse.plans import context, index, packages
-from sitepulse.plans.common import read_back, work_dir, write_partitioned
+from sitepulse.plans.common import store, work_dir
 from sitepulse.plans.kpis import materialized_kpis
 from sitepulse.sources.tables import Tables
 
@@ -52,8 +52,7 @@ def quarterly_report(
         period.quarter,
     ).withColumn("period", F.format_string("%d_Q%d", F.col("year"), F.col("quarter")))
     path = f"{work_dir(spark, root, out)}/quarterly_reports"
-    write_partitioned(report, path, ["hub_id", "period"], sort_by=["hub_site"], cluster=True)
-    return read_back(spark, path, report).drop("period")
+    return store(report, path, ["hub_id", "period"], sort_by=["hub_site"], cluster=True).drop("period")
 
 
 def monthly_report(
@@ -139,8 +138,7 @@ def monthly_report(
         period.window_end,
     )
     path = f"{work_dir(spark, root, out)}/monthly_reports"
-    write_partitioned(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"], cluster=True)
-    return read_back(spark, path, docs, fmt="json")
+    return store(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"], cluster=True)
 
 
 def report_insights(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

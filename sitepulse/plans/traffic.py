@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitepulse.config import DEFAULT_PERIOD, ReportPeriod
 from sitepulse.operators import traffic as ops
 from sitepulse.operators import weather as wops
-from sitepulse.plans.common import read_back, work_dir, write_partitioned
+from sitepulse.plans.common import store, work_dir
 from sitepulse.sources.tables import Tables
 
 
@@ -67,8 +67,7 @@ def weather_wash_mart(
     """Site-month wash counts beside bad-weather day counts, stored partitioned by hub_id."""
     mart = weather_wash_mart_frame(spark, root, period)
     path = f"{work_dir(spark, root, out)}/weather_wash_mart"
-    write_partitioned(mart, path, ["hub_id"])
-    return read_back(spark, path, mart)
+    return store(mart, path, ["hub_id"])
 
 
 def washes_per_optimal_day(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

@@ -254,12 +254,21 @@ def test_month_labels(spark):
     assert got == [("Jan 2023", "January 2023", "12AM"), ("Mar", "March 2023", "12PM"), ("Oct", "October 2023", "1PM")]
 
 
-def test_broadcast_only_after_the_size_probe(spark, capsys):
-    from sitepulse.operators.joins import broadcast_if_small
-
-    small = spark.range(3).withColumnRenamed("id", "k")
-    big = spark.range(50).withColumnRenamed("id", "k").withColumn("tag", F.lit("big"))
-    broadcast_if_small(small, max_rows=10).explain(mode="extended")
-    assert "broadcast" in capsys.readouterr().out.lower()
-    broadcast_if_small(big, max_rows=10).explain(mode="extended")
-    assert "broadcast" not in capsys.readouterr().out.lower()
+def test_a_grown_dimension_is_not_broadcast(spark, scratch, capsys):
+    from sitepulse.operators.geo import site_directory
+    from sitepulse.sources.tables import SCHEMAS
+
+    def plan(n: int) -> str:
+        hubs = spark.range(n).selectExpr("id AS hub_id", "repeat(uuid(), 20) AS hub_name")
+        hubs.write.mode("overwrite").parquet(f"{scratch}/hubs")
+        sites = spark.createDataFrame([], SCHEMAS["sites"])
+        site_directory(sites, spark.read.parquet(f"{scratch}/hubs")).explain()
+        return capsys.readouterr().out
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        assert "hint" not in plan(5).lower()
+        assert "BuildRight" not in plan(5000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

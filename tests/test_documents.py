@@ -97,3 +97,22 @@ def test_site_vs_peers_matches_python_reading(spark, sf001):
         for r in documents.site_vs_peers(spark, sf001).collect()
     }
     assert got == expect and got
+
+
+def test_valid_bodies_of_other_types_and_unknown_series(spark):
+    """The bodies are made up for the test; some are corrupted on purpose."""
+    from datetime import datetime
+
+    from sitepulse.operators import documents as ops
+    from sitepulse.sources import documents as src
+
+    body = '{"hub_id": 7, "site_number": %s, "total_wash_count": {"1_2023": 5}, "new_series": {"1_2023": 1.5}, "region": {"1_2023": "West"}}'
+    bodies = [body % '"2"', body % "3.0", body % "4" + " more", (body % "5")[:-9], body % "6" + "," + body % "6", "[1]", "null", None]
+    rows = [(f"reports/incoming/7/site_{i}/1_2023.json", datetime(2023, 2, 1), b) for i, b in enumerate(bodies)]
+    parsed = src.parse_deliveries(spark.createDataFrame(rows, "path string, arrived timestamp, body string"))
+    assert {r.doc.site_number for r in src.valid_documents(parsed).collect()} == {2, 3}
+    assert src.quarantined(parsed).count() == 6
+    series = ops.document_series(ops.documents_in_force(src.valid_documents(parsed)))
+    assert {(r.site_number, r.metric, r.value) for r in series.collect()} == {
+        (n, m, v) for n in (2, 3) for m, v in (("total_wash_count", 5.0), ("new_series", 1.5))
+    }

@@ -57,3 +57,27 @@ def test_balanced_write_splits_a_large_partition(spark, sf001, scratch):
     back = spark.read.schema(SCHEMAS["saleitems"]).parquet(f"{scratch}/items").select(*items.columns)
     assert back.count() == items.count()
     assert back.exceptAll(items).count() == 0 and items.exceptAll(back).count() == 0
+
+
+def test_store_returns_only_what_the_run_wrote(spark, scratch):
+    from sitepulse.plans.common import store
+
+    rows = lambda *r: spark.createDataFrame(r, "hub_id bigint, period string, n int")
+    store(rows((1, "a", 1), (2, "a", 2)), scratch, ["hub_id", "period"])
+    again = store(rows((1, "b", 3)), scratch, ["hub_id", "period"])
+    assert [tuple(r) for r in again.collect()] == [(1, "b", 3)]
+    rerun = store(rows((1, "a", 4)), scratch, ["hub_id", "period"])
+    assert [tuple(r) for r in rerun.collect()] == [(1, "a", 4)]
+    assert spark.read.parquet(scratch).count() == 3
+
+
+def test_second_quarter_in_one_folder(spark, sf0001, scratch):
+    from dataclasses import replace
+    from datetime import date
+
+    from sitepulse.config import DEFAULT_PERIOD
+    from sitepulse.plans.reports import quarterly_report
+
+    first = quarterly_report(spark, sf0001, replace(DEFAULT_PERIOD, quarter_start=date(2023, 1, 1), quarter_end=date(2023, 3, 31)), scratch).count()
+    second = quarterly_report(spark, sf0001, DEFAULT_PERIOD, scratch).collect()
+    assert first and len(second) == len({(r.hub_id, r.hub_site) for r in second})
