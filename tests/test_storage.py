@@ -73,11 +73,10 @@ def test_store_returns_only_what_the_run_wrote(spark, scratch):
 
 def test_second_quarter_in_one_folder(spark, sf0001, scratch):
     from dataclasses import replace
-    from datetime import date
 
     from sitepulse.config import DEFAULT_PERIOD
     from sitepulse.plans.reports import quarterly_report
 
-    first = quarterly_report(spark, sf0001, replace(DEFAULT_PERIOD, quarter_start=date(2023, 1, 1), quarter_end=date(2023, 3, 31)), scratch).count()
+    first = quarterly_report(spark, sf0001, replace(DEFAULT_PERIOD, quarter=(2023, 1)), scratch).count()
     second = quarterly_report(spark, sf0001, DEFAULT_PERIOD, scratch).collect()
     assert first and len(second) == len({(r.hub_id, r.hub_site) for r in second})
