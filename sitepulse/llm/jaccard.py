@@ -15,7 +15,10 @@ pigeonhole principle, many segments must agree:
    out its `need - 1` most crowded shared segments: any partner is still met in
    another one. What is left costs least, and a set that shares fewer segments
    has no partner at all.
-4. Sets that meet are compared exactly.
+4. Sets that meet are compared by a parity sketch: for each of 512 places, whether an odd number
+   of elements falls there. Two sketches never differ in more places than the sets
+   in elements, so a pair whose sketches are too far apart has no link.
+5. The remaining pairs are compared exactly.
 
 Equal sets are one class from the start. In a crowded segment the members are
 first compared with one of them only, drawn anew for each segment, so that a group of
@@ -43,6 +46,8 @@ from sitepulse.llm.words import NOT_SPACE, find_words, mix, shingles, texts
 #: Sets up to this size also use keys with one element left out.
 DELETION_SIZE = 64
 _SEGMENT_BITS, _BAND_BITS = 20, 6
+#: Columns of 64 places each of a set's parity sketch.
+PARITY = [f"parity{i}" for i in range(8)]
 
 
 def _bands() -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +184,29 @@ def _too_singular(sets: DataFrame) -> DataFrame:
     return alone.join(sets, "node").where(5 * F.col("alone") > F.size("grams")).select("node")
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """Per set (node, grams), its parity sketch."""
+    places = 64 * len(PARITY)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            row = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+            place = lists.flatten().to_numpy(zero_copy_only=False) & (places - 1)
+            odd = np.bincount(row * places + place, minlength=len(lists) * places).astype(np.uint8) & 1
+            words = np.packbits(odd).view(np.int64).reshape(-1, len(PARITY))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(w) for w in words.T.copy())], ["node", *PARITY])
+
+    return sets.select("node", "grams").mapInArrow(sketch, "node bigint, " + ", ".join(f"{p} bigint" for p in PARITY))
+
+
+def _may_link() -> Column:
+    """Whether a set and an `other` one can have a similarity of at least 0.8, by their sizes and sketches."""
+    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in PARITY), F.lit(0))
+    near = 5 * F.least("size", "other_size") >= 4 * F.greatest("size", "other_size")
+    return near & (9 * apart <= F.col("size") + F.col("other_size"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of at least 0.8."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -224,17 +252,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     rows = saved(rows.join(main.where("parts > 1"), "key"))
     rows = saved(rows.join(_too_singular(sets.join(rows, "node", "left_semi")), "node", "left_anti"))
-    other = rows.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                        F.col("component").alias("other_component"))
-    stray = "component <> main"
+    rows = saved(rows.join(_parities(sets.join(rows, "node", "left_semi")), "node"))
+    other = rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "main", *PARITY)))
     pairs = (
-        rows.where("kept").where(stray).join(other, "key")
-        .unionByName(rows.where("kept and component = main").join(
-            rows.where(stray).select("key", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                                     F.col("component").alias("other_component")), "key"))
-        .where("component <> other_component")
-        .where("5 * least(size, other_size) >= 4 * greatest(size, other_size)")
-        .select(*_pair("node", "other")).distinct()
+        rows.where("kept and component <> main").join(other, "key")
+        .unionByName(rows.where("kept and component = main").join(other.where("other_component <> other_main"), "key"))
+        .where("component <> other_component").where(_may_link())
+        .select(*_pair("node", "other_node")).distinct()
     )
     part = components(first.union(_links(pairs, sets)))
     named = part.join(found.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("component_id"))
