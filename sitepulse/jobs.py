@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hub_monthly_kpis": kpis.hub_monthly_kpis,
     "division_monthly_kpis": kpis.division_monthly_kpis,
     "active_members_approx": kpis.active_members_approx,
+    "membership_cohort_retention": kpis.membership_cohort_retention,
     "yoy_monthly": trends.yoy_monthly,
     "site_qoq": trends.site_qoq,
     "hub_qoq": trends.hub_qoq,
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "retail_package_lines": packages.retail_package_lines,
     "retail_package_counts": packages.retail_package_counts,
     "membership_package_counts": packages.membership_package_counts,
+    "package_upgrade_flow": packages.package_upgrade_flow,
     "package_tiers": packages.package_tiers,
     "package_catalog": packages.package_catalog,
     "package_share": packages.package_share,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -136,3 +137,34 @@ def active_members_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
         .groupBy("hub_id", "hub_site", "year", "month")
         .agg(F.approx_count_distinct("customercode", rsd).alias("active_members"))
     )
+
+
+def cohort_retention(events: DataFrame, months_later: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
+    """Share of the members joining at a site in a month who redeem a given number of months later.
+
+    Events without a customer are left out. Each member's joins and redeeming months are
+    gathered in one grouped pass; both are sets of months, so they stay small however
+    many events a member has. Months after the last one with any event are not reported.
+    """
+    month = F.col("year") * 12 + F.col("month") - 1
+    last = events.agg(F.max(month)).scalar()
+    members = events.where(F.col("customercode").isNotNull()).groupBy("hub_id", "customercode").agg(
+        F.collect_set(F.when(F.col("status") == 1, F.struct("hub_site", month.alias("joined")))).alias("joins"),
+        F.collect_set(F.when(F.col("status") == 0, month)).alias("redeemed"),
+    )
+    cohorts = members.select("hub_id", "redeemed", F.inline("joins")).withColumn(
+        "months_later", F.explode(F.array(*map(F.lit, months_later)))
+    )
+    later = F.col("joined") + F.col("months_later")
+    counts = cohorts.where(later <= last).groupBy("hub_id", "hub_site", "joined", "months_later").agg(
+        F.count("*").alias("members"), F.count_if(F.array_contains("redeemed", later)).alias("retained")
+    )
+    return counts.select(
+        "hub_id",
+        "hub_site",
+        F.make_date(F.floor(F.col("joined") / 12).cast("int"), F.col("joined") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        "months_later",
+        "members",
+        "retained",
+        (F.lit(100.0) * F.col("retained") / F.col("members")).alias("retention_rate"),
+    )

@@ -236,3 +236,29 @@ def movers(changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         )
     ).alias("_r")
     return agg.select(*keys, rows).select(*keys, "_r.direction", "_r.name", f"_r.{value}")
+
+
+def package_upgrade_flow(lines: DataFrame, salevehicles: DataFrame) -> DataFrame:
+    """Moves of retail customers between package tiers from one visit to the next.
+
+    `lines` are retail package lines with the sale's time `created`. A visit is a sale with a
+    tier-named package and a recognised vehicle; it takes the highest tier among its
+    lines. Visits follow each other over all sites of the hub, and count at the later one's site and month.
+    """
+    visits = lines.where(has_tier_word("name")).groupBy("hub_id", "hub_site", "sale_id").agg(
+        F.max(tier_priority("name")).alias("tier"),
+        F.min("created").alias("created"),
+        F.min("year").alias("year"),
+        F.min("month").alias("month"),
+    )
+    vehicles = salevehicles.where(F.col("vehicle").isNotNull()).select(
+        "hub_id", F.col("site").alias("hub_site"), F.col("saleid").alias("sale_id"), "vehicle"
+    ).distinct()
+    in_order = Window.partitionBy("hub_id", "vehicle").orderBy("created", "hub_site", "sale_id")
+    moves = visits.join(vehicles, ["hub_id", "hub_site", "sale_id"]).withColumn("before", F.lag("tier").over(in_order))
+    word = lambda tier: F.element_at(F.array(*[F.lit(w.lower()) for w in TIER_WORDS]), F.col(tier) + 1)
+    return (
+        moves.where(F.col("before").isNotNull())
+        .groupBy("hub_id", "hub_site", "year", "month", word("before").alias("from_tier"), word("tier").alias("to_tier"))
+        .agg(F.count("*").alias("moves"), F.countDistinct("vehicle").alias("customers"))
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.config import REPORT_CATEGORIES
@@ -133,7 +133,7 @@ def joined_wash_lines(
 ) -> DataFrame:
     """Inner join of sale, line, item, site and hub configuration, before any category filter."""
     s = dated_sales(sale, since).select(
-        "hub_id", "site", F.col("objid").alias("sale_id"), "logdate"
+        "hub_id", "site", F.col("objid").alias("sale_id"), "logdate", "created"
     )
     li = saleitems.select("hub_id", "site", F.col("saleid").alias("sale_id"), "item")
     it = (
@@ -168,22 +168,20 @@ def wash_lines(joined: DataFrame) -> DataFrame:
     )
 
 
-def retail_package_lines(joined: DataFrame) -> DataFrame:
+def retail_package_lines(joined: DataFrame, columns: Sequence[str] = WASH_LINE_COLUMNS) -> DataFrame:
     """Wash and package lines of retail sales only.
 
-    A sale that carries any membership redemption line is removed as a whole
-    (anti join on hub, site and sale id together), and items the hub excludes
-    by name never count.
+    A sale that carries any membership redemption line is removed as a whole, and
+    items the hub excludes by name never count. The redemption lines are found by a
+    window over each sale (hub, site and sale id together), which reuses the
+    partitioning of the join, so the facts are read once.
     """
-    member_sales = (
-        joined.where(F.col("reportcategory") == F.col("redemption_category"))
-        .select("hub_id", "hub_site", "sale_id")
-        .distinct()
-    )
-    packages = joined.where(
-        F.array_contains("package_categories", F.col("reportcategory"))
-        & ~F.coalesce(F.array_contains("excluded_items", F.col("name")), F.lit(False))
-    )
-    return packages.join(member_sales, ["hub_id", "hub_site", "sale_id"], "left_anti").select(
-        *WASH_LINE_COLUMNS
+    redeems = F.coalesce(F.col("reportcategory") == F.col("redemption_category"), F.lit(False))
+    sale = Window.partitionBy("hub_id", "hub_site", "sale_id")
+    return (
+        joined.withColumn("member_sale", F.max(redeems).over(sale))
+        .where(~F.col("member_sale"))
+        .where(F.array_contains("package_categories", F.col("reportcategory")))
+        .where(~F.coalesce(F.array_contains("excluded_items", F.col("name")), F.lit(False)))
+        .select(*columns)
     )

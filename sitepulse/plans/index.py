@@ -85,11 +85,10 @@ def index_score(
     spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None
 ) -> DataFrame:
     """Actual washes as a percentage of predicted washes per site-month."""
-    kpis = kpis if kpis is not None else site_kpi_frame(spark, root, period)
     features = feature_table(spark, root, period, kpis)
     model = fit_and_save(spark, root, features, period)
     predicted = ops.predict_volume(model, features, period.predict_start, period.predict_end)
-    return ops.index_score(predicted, kpis)
+    return ops.index_score(predicted, features)
 
 
 def feature_contributions(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

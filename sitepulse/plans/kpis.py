@@ -59,6 +59,11 @@ def active_members_approx(spark: SparkSession, root: str, period: ReportPeriod =
     return mem_ops.active_members_approx(pass_events(spark, root, period))
 
 
+def membership_cohort_retention(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Share of the members joining in a month who still redeem 1, 3, 6 and 12 months later, per site."""
+    return mem_ops.cohort_retention(pass_events(spark, root, period))
+
+
 def kpi_base(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Category pivot joined to the membership roll-up over the KPI months."""
     return kpi_ops.kpi_base(
@@ -332,6 +337,18 @@ MEMBERSHIP_LEDGER_SQL = f"WITH {MEMBERSHIP_LEDGER_CTE}\nSELECT * FROM membership
 MEMBERSHIP_ROLLUP_SQL = f"WITH {MEMBERSHIP_ROLLUP_CTE}\nSELECT * FROM membership_rollup"
 SITE_MONTHLY_KPIS_SQL = f"WITH {SITE_MONTHLY_KPIS_CTE}\nSELECT * FROM site_monthly_kpis"
 
+MEMBERSHIP_COHORT_RETENTION_SQL = f"""WITH {PASS_EVENTS_CTE},
+e AS (SELECT *, make_date(year, month, 1) AS m FROM pass_events),
+cohort AS (SELECT DISTINCT hub_id, hub_site, m, customercode FROM e WHERE status = 1 AND customercode IS NOT NULL),
+redeemed AS (SELECT DISTINCT hub_id, m, customercode FROM e WHERE status = 0 AND customercode IS NOT NULL)
+SELECT c.hub_id, c.hub_site, c.m AS cohort_month, n.months_later, COUNT(*) AS members, COUNT(r.m) AS retained,
+       100.0 * COUNT(r.m) / COUNT(*) AS retention_rate
+FROM cohort c CROSS JOIN (VALUES (1), (3), (6), (12)) n(months_later)
+LEFT JOIN redeemed r ON r.hub_id = c.hub_id AND r.customercode = c.customercode
+                    AND r.m = c.m + to_months(n.months_later)
+WHERE c.m + to_months(n.months_later) <= (SELECT MAX(m) FROM e)
+GROUP BY ALL"""
+
 _POOLED_SUMS = ",\n         ".join(
     f"SUM({c}) AS {c}" for c in kpi_ops.KPI_INPUTS
 )

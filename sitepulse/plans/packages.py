@@ -27,6 +27,12 @@ def retail_package_lines(spark: SparkSession, root: str, period: ReportPeriod =
     return sales_ops.retail_package_lines(_joined(spark, root, period))
 
 
+def package_upgrade_flow(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Retail customers moving between package tiers from one visit to the next, per site and month."""
+    lines = sales_ops.retail_package_lines(_joined(spark, root, period), (*sales_ops.WASH_LINE_COLUMNS, "created"))
+    return ops.package_upgrade_flow(lines, Tables(spark, root).salevehicles)
+
+
 def retail_package_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Retail car counts per site, month, package name and category."""
     return ops.retail_package_counts(retail_package_lines(spark, root, period))
@@ -158,6 +164,23 @@ RETAIL_PACKAGE_LINES_SQL = f"WITH {JOINED_LINES_CTE}\nSELECT * FROM retail_packa
 RETAIL_PACKAGE_COUNTS_SQL = f"WITH {JOINED_LINES_CTE}\nSELECT * FROM retail_package_counts"
 MEMBERSHIP_PACKAGE_COUNTS_SQL = f"WITH {CHANNEL_COUNTS_CTE}\nSELECT * FROM membership_package_counts"
 
+_TIER_LIST = ", ".join(f"'{w.lower()}'" for w in TIER_WORDS)
+PACKAGE_UPGRADE_FLOW_SQL = f"""WITH {JOINED_LINES_CTE},
+visits AS (
+  SELECT l.hub_id, l.hub_site, l.sale_id, l.year, l.month, s.created, v.vehicle, MAX({_priority_sql('l.name')}) AS tier
+  FROM retail_package_lines l
+  JOIN sale s ON s.hub_id = l.hub_id AND s.site = l.hub_site AND s.objid = l.sale_id
+  JOIN salevehicles v ON v.hub_id = l.hub_id AND v.site = l.hub_site AND v.saleid = l.sale_id
+  WHERE v.vehicle IS NOT NULL AND {_priority_sql('l.name')} < {len(TIER_WORDS)}
+  GROUP BY ALL
+),
+moves AS (
+  SELECT *, lag(tier) OVER (PARTITION BY hub_id, vehicle ORDER BY created, hub_site, sale_id) AS before FROM visits
+)
+SELECT hub_id, hub_site, year, month, [{_TIER_LIST}][before + 1] AS from_tier, [{_TIER_LIST}][tier + 1] AS to_tier,
+       COUNT(*) AS moves, COUNT(DISTINCT vehicle) AS customers
+FROM moves WHERE before IS NOT NULL GROUP BY ALL"""
+
 PACKAGE_TIERS_SQL = f"""WITH names AS (
   SELECT DISTINCT it.hub_id, 'retail' AS channel, it.name
   FROM item it JOIN hubs h ON h.hub_id = it.hub_id

@@ -96,6 +96,14 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("amount", MONEY),
         ]
     ),
+    "salevehicles": T.StructType(
+        [
+            T.StructField("hub_id", T.LongType()),
+            T.StructField("site", T.IntegerType()),
+            T.StructField("saleid", T.LongType()),
+            T.StructField("vehicle", T.LongType()),
+        ]
+    ),
     "weather_daily": T.StructType(
         [
             T.StructField("site_id", T.LongType()),

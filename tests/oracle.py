@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = (
-    "hubs sites geography itemrptcategory item plantype sale saleitems salepasses "
+    "hubs sites geography itemrptcategory item plantype sale saleitems salepasses salevehicles "
     "weather_daily indicators report_documents"
 ).split()
 

@@ -13,6 +13,7 @@ CASES = [
     ("category_pivot", kpis.category_pivot, kpis.CATEGORY_PIVOT_SQL),
     ("pass_events", kpis.pass_events, kpis.PASS_EVENTS_SQL),
     ("membership_ledger", kpis.membership_ledger, kpis.MEMBERSHIP_LEDGER_SQL),
+    ("membership_cohort_retention", kpis.membership_cohort_retention, kpis.MEMBERSHIP_COHORT_RETENTION_SQL),
     ("membership_rollup", kpis.membership_rollup, kpis.MEMBERSHIP_ROLLUP_SQL),
     ("site_monthly_kpis", kpis.site_monthly_kpis, kpis.SITE_MONTHLY_KPIS_SQL),
     ("hub_monthly_kpis", kpis.hub_monthly_kpis, kpis.HUB_MONTHLY_KPIS_SQL),

@@ -13,6 +13,7 @@ NAMES = [
     "retail_package_lines",
     "retail_package_counts",
     "membership_package_counts",
+    "package_upgrade_flow",
     "package_tiers",
     "package_catalog",
     "package_share",
