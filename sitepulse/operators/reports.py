@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.columns import comparison_word, date_month_index, month_key, report_key, title_month
+from sitepulse.functions.columns import date_month_index, month_key, report_key, title_month
 
 SITE = ("hub_id", "hub_site")
 
@@ -262,6 +262,20 @@ def _money(c: Column) -> Column:
     return F.format_string("$%s", F.format_number(c, 2))
 
 
+def _beside(diff: Column, amount: Column, places: int, more: str = "greater", less: str = "less") -> Column:
+    """'<amount> greater than', '<amount> less than', or 'the same as' where the difference rounds to nothing."""
+    word = F.when(diff > 0, F.lit(more)).otherwise(F.lit(less))
+    return F.when(F.round(diff, places) == 0, F.lit("the same as")).otherwise(F.concat_ws(" ", amount, word, F.lit("than")))
+
+
+def _moved(change: Column) -> Column:
+    """'rose 1.2%', 'fell 1.2%' or 'did not change'."""
+    amount = F.concat(F.format_number(F.abs(change), 1), F.lit("%"))
+    return F.when(F.round(change, 1) == 0, F.lit("did not change")).otherwise(
+        F.concat_ws(" ", F.when(change > 0, F.lit("rose")).otherwise(F.lit("fell")), amount)
+    )
+
+
 def report_insights(panel: DataFrame, context: DataFrame, identity: DataFrame) -> DataFrame:
     """The report's sentences per site and month as (section, ordinal, text) rows; a sentence
     whose numbers are missing is left out."""
@@ -269,38 +283,49 @@ def report_insights(panel: DataFrame, context: DataFrame, identity: DataFrame) -
     label = title_month("date")
     rpc_gap = F.col("revenue_per_car") - F.col("hub_avg_revenue_per_car")
     churn_gap = F.col("churn_rate") - F.col("hub_avg_churn_rate")
+    percent = lambda c: F.concat(F.format_number(F.abs(F.col(c)), 1), F.lit("%"))
     sentences = [
         ("volume", 1, F.format_string("In %s the site washed %s cars.", label, F.format_number(F.col("total_wash_counts"), 0)),
          F.col("total_wash_counts")),
-        ("volume", 2, F.format_string("Washes were %s%% %s than the previous month.",
-                                       F.format_number(F.abs(F.col("mom_washes")), 1), F.when(F.col("mom_washes") > 0, "higher").otherwise("lower")),
+        ("volume", 2, F.format_string("Washes were %s the previous month.",
+                                       _beside(F.col("mom_washes"), percent("mom_washes"), 1, "higher", "lower")),
          F.col("mom_washes")),
         ("volume", 3, F.format_string("The twelve-month average is %s washes.", F.format_number(F.col("avg12_total_wash_counts"), 0)),
          F.col("avg12_total_wash_counts")),
-        ("peers", 1, F.format_string("Revenue per car was %s, %s %s than the hub average of %s.",
-                                      _money(F.col("revenue_per_car")), _money(F.abs(rpc_gap)), comparison_word(rpc_gap),
+        ("volume", 4, F.format_string("Revenue per car averaged %s over twelve months.", _money(F.col("avg12_revenue_per_car"))),
+         F.col("avg12_revenue_per_car")),
+        ("peers", 1, F.format_string("Revenue per car was %s, %s the hub average of %s.",
+                                      _money(F.col("revenue_per_car")), _beside(rpc_gap, _money(F.abs(rpc_gap)), 2),
                                       _money(F.col("hub_avg_revenue_per_car"))),
          rpc_gap),
-        ("peers", 2, F.format_string("Churn was %s%%, %s points %s than the hub average.",
-                                      F.format_number(F.col("churn_rate"), 2), F.format_number(F.abs(churn_gap), 2), comparison_word(churn_gap)),
+        ("peers", 2, F.format_string("Churn was %s%%, %s the hub average.", F.format_number(F.col("churn_rate"), 2),
+                                      _beside(churn_gap, F.concat(F.format_number(F.abs(churn_gap), 2), F.lit(" points")), 2)),
          churn_gap),
         ("membership", 1, F.format_string("Capture rate was %s%% and churn rate %s%%.",
                                            F.format_number(F.col("capture_rate"), 2), F.format_number(F.col("churn_rate"), 2)),
          F.col("capture_rate") + F.col("churn_rate")),
+        ("membership", 2, F.format_string("Over twelve months capture averaged %s%% and churn %s%%.",
+                                           F.format_number(F.col("avg12_capture_rate"), 2), F.format_number(F.col("avg12_churn_rate"), 2)),
+         F.col("avg12_capture_rate") + F.col("avg12_churn_rate")),
+        ("membership", 3, F.format_string("Over twelve months the average ticket was %s for members and %s for retail customers.",
+                                           _money(F.col("avg12_arm_average_ticket")), _money(F.col("avg12_retail_ticket_average"))),
+         F.col("avg12_arm_average_ticket") + F.col("avg12_retail_ticket_average")),
         ("weather", 1, F.format_string("The month had %d optimal weather days, %s washes per optimal day.",
                                         F.col("optimal_days").cast("int"), F.format_number(F.col("washes_per_optimal_day"), 1)),
          F.col("washes_per_optimal_day")),
-        ("economy", 1, F.format_string("Unemployment in %s was %s%%, %s%% %s than the national rate.",
+        ("economy", 1, F.format_string("Unemployment in %s was %s%%, %s the national rate.",
                                         F.col("state"), F.format_number(F.col("region_unemployment"), 1),
-                                        F.format_number(F.abs(F.col("unemploy_pct_ch_reg_nat")), 1), comparison_word(F.col("unemploy_pct_ch_reg_nat"))),
+                                        _beside(F.col("unemploy_pct_ch_reg_nat"), percent("unemploy_pct_ch_reg_nat"), 1)),
          F.col("unemploy_pct_ch_reg_nat")),
-        ("economy", 2, F.format_string("Fuel cost %s per gallon, %s%% %s than the national price.",
-                                        _money(F.col("gas_regional")), F.format_number(F.abs(F.col("gas_pct_ch_reg_nat")), 1),
-                                        comparison_word(F.col("gas_pct_ch_reg_nat"))),
+        ("economy", 2, F.format_string("Fuel cost %s per gallon, %s the national price.", _money(F.col("gas_regional")),
+                                        _beside(F.col("gas_pct_ch_reg_nat"), percent("gas_pct_ch_reg_nat"), 1)),
          F.col("gas_pct_ch_reg_nat")),
-        ("economy", 3, F.format_string("Consumer prices rose %s%% on the year in the division, against %s%% nationally.",
-                                        F.format_number(F.col("cpi_yoy_region"), 1), F.format_number(F.col("cpi_yoy_national"), 1)),
+        ("economy", 3, F.format_string("Consumer prices %s on the year in the division and %s nationally.",
+                                        _moved(F.col("cpi_yoy_region")), _moved(F.col("cpi_yoy_national"))),
          F.col("cpi_yoy_region") + F.col("cpi_yoy_national")),
+        ("economy", 4, F.format_string("Miles travelled %s on the year in the state and %s nationally.",
+                                        _moved(F.col("traffic_yoy_regional")), _moved(F.col("traffic_yoy_national"))),
+         F.col("traffic_yoy_regional") + F.col("traffic_yoy_national")),
     ]
     rows = F.array(
         *[

@@ -78,12 +78,13 @@ def monthly_report(
         .join(trend_ops.peer_average(kpis), keys, "left")
         .join(per_day, keys, "left")
         .join(ctx, ["site_id", "date"], "left")
+        .join(t.sites.select("hub_id", "hub_site", "latitude", "longitude"), ["hub_id", "hub_site"], "left")
     )
     econ_series = {
         c: c
         for c in (
             "cpi_yoy_region", "cpi_yoy_national", "region_unemployment", "national_unemployment",
-            "traffic_yoy_regional", "traffic_yoy_national", "gas_regional", "gas_national",
+            "traffic_yoy_regional", "traffic_yoy_national", "gas_regional", "gas_national", "latitude", "longitude",
         )
     }
     series = ops.monthly_series(panel, {**ops.MONTHLY_SERIES, **econ_series}).join(kpis.select(*keys), keys, "left_semi")
@@ -95,13 +96,14 @@ def monthly_report(
         F.col("avg12_capture_rate").alias("ytd_avg_capture"),
         F.col("avg12_arm_average_ticket").alias("ytd_avg_mem_rpc"),
         F.col("avg12_retail_ticket_average").alias("ytd_avg_retail_rpc"),
+        F.col("avg12_total_wash_revenue").alias("ytd_avg_revenue"),
     )
     econ_now = panel.select(
         *keys,
         "cpi_mom_region", "unemploy_mom_region", "traffic_mom_regional", "gas_mom_regional",
         "cpi_pct_ch_reg_nat", "unemploy_pct_ch_reg_nat", "traffic_pct_ch_reg_nat", "gas_pct_ch_reg_nat",
     )
-    current = trailing.join(trend_ops.mom_change(kpis).drop("mom_revenue"), keys, "left").join(econ_now, keys, "left")
+    current = trailing.join(trend_ops.mom_change(kpis), keys, "left").join(econ_now, keys, "left")
     days = ops.ordered_map(weekday, keys, F.col("weekday_ordinal"), F.col("weekday"), F.col("counts"), "popular_days")
     hrs = ops.ordered_map(hours, keys, F.col("hour"), F.col("hour_label"), F.col("counts"), "popular_hours")
     days_x = ops.extrema_map(weekday.withColumn("_o", F.col("weekday_ordinal")), keys, "weekday", "counts", "popular_days_extrema")
@@ -153,7 +155,7 @@ def report_insights(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
     panel = (
         kpis.where(F.col("date").between(F.lit(period.window_start), F.lit(period.window_end)))
         .join(trend_ops.mom_change(kpis), keys, "left")
-        .join(trend_ops.trailing_average(kpis).select(*keys, "avg12_total_wash_counts"), keys, "left")
+        .join(trend_ops.trailing_average(kpis).drop("n_months"), keys, "left")
         .join(trend_ops.peer_average(kpis), keys, "left")
         .join(per_day, keys, "left")
     )

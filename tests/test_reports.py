@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from sitepulse.operators import documents as doc_ops
+from sitepulse.operators import reports as report_ops
 from sitepulse.plans import packages, reports, traffic, trends
 from sitepulse.sources import documents as src
 
@@ -46,7 +49,7 @@ def test_monthly_document_round_trip(spark, sf001, scratch):
     sections = {r.section for r in doc_ops.document_categories(in_force).select("section").distinct().collect()}
     assert {"feature_importances", "weather_shap", "popular_days", "popular_days_extrema"} <= sections
     metrics = {r.metric for r in series.select("metric").distinct().collect()}
-    assert {"cpi_yoy_region", "region_unemployment", "hub_avg_total_wash_count"} <= metrics
+    assert {"cpi_yoy_region", "region_unemployment", "hub_avg_total_wash_count", "latitude", "longitude"} <= metrics
 
 
 def test_insights_have_text_for_every_section(spark, sf001):
@@ -84,3 +87,41 @@ def test_quarterly_report_columns_equal_their_parts(spark, sf001, scratch):
         assert r.membership_down == movers.get((*key, "membership", "down"))
         w = weather.get(key)
         assert r.optimal_days == (w.optimal_days if w else None)
+
+
+def test_sentences_for_a_rise_a_fall_no_change_and_a_missing_value(spark):
+    panel_cols = (
+        "total_wash_counts mom_washes revenue_per_car hub_avg_revenue_per_car churn_rate hub_avg_churn_rate capture_rate "
+        "optimal_days washes_per_optimal_day avg12_total_wash_counts avg12_revenue_per_car avg12_capture_rate "
+        "avg12_churn_rate avg12_arm_average_ticket avg12_retail_ticket_average"
+    ).split()
+    context_cols = (
+        "region_unemployment unemploy_pct_ch_reg_nat gas_regional gas_pct_ch_reg_nat cpi_yoy_region cpi_yoy_national "
+        "traffic_yoy_regional traffic_yoy_national"
+    ).split()
+
+    def frame(keys, cols, rows):
+        data = [(*k, *(v.get(c) for c in cols)) for k, v in rows]
+        return spark.createDataFrame(data, keys + ", " + ", ".join(f"{c} double" for c in cols))
+
+    day, changes = date(2023, 5, 1), {1: 4.0, 2: -4.0, 3: 0.0, 4: None}
+    panel = frame("hub_id bigint, hub_site int, site_id bigint, date date", panel_cols, [
+        ((1, i, i, day), {"mom_washes": x, "revenue_per_car": None if x is None else 10 + x, "hub_avg_revenue_per_car": 10.0})
+        for i, x in changes.items()
+    ])
+    context = frame("site_id bigint, date date", context_cols, [
+        ((i, day), {"cpi_yoy_region": x, "cpi_yoy_national": 1.3}) for i, x in changes.items()
+    ])
+    identity = spark.createDataFrame([(1, i, "OH") for i in changes], "hub_id bigint, hub_site int, state string")
+    got = {}
+    for r in report_ops.report_insights(panel, context, identity).orderBy("hub_site", "section", "ordinal").collect():
+        got.setdefault(r.hub_site, []).append(r.text)
+    prices = "Consumer prices {} on the year in the division and rose 1.3% nationally."
+    assert got == {
+        1: [prices.format("rose 4.0%"), "Revenue per car was $14.00, $4.00 greater than the hub average of $10.00.",
+            "Washes were 4.0% higher than the previous month."],
+        2: [prices.format("fell 4.0%"), "Revenue per car was $6.00, $4.00 less than the hub average of $10.00.",
+            "Washes were 4.0% lower than the previous month."],
+        3: [prices.format("did not change"), "Revenue per car was $10.00, the same as the hub average of $10.00.",
+            "Washes were the same as the previous month."],
+    }
