@@ -142,6 +142,13 @@ def fit_volume_model(features: DataFrame, train_end: date, reg_param: float = 0.
     return pipeline.fit(train)
 
 
+def training_digest(features: DataFrame, train_end: date) -> str:
+    """Short name of the rows and inputs a model is fitted on; other rows give another name."""
+    rows = features.where(F.col("date") <= F.lit(train_end)).select(*SITE, "date", "total_wash_counts", *MODEL_INPUTS)
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def predict_volume(model: PipelineModel, features: DataFrame, start: date, end: date) -> DataFrame:
     """Expected washes per site-month in [start, end], clipped at zero."""
     rows = _as_double(features, MODEL_INPUTS).where(F.col("date").between(F.lit(start), F.lit(end)))

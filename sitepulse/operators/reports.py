@@ -139,19 +139,36 @@ MONTHLY_SERIES: Mapping[str, str] = {
 }
 
 
+STATION_SERIES = ("prcp_stations", "snow_stations", "snwd_stations", "tmax_stations", "tmin_stations")
+PRICE_SERIES = ("cpi_energy", "cpi_food", "cpi_housing", "cpi_gas")
+
+
+def area_values(latest: DataFrame, level: str, indicators: Sequence[str]) -> DataFrame:
+    """One column per indicator, keyed by the area (named after its level) and date."""
+    rows = latest.where((F.col("level") == level) & F.col("indicator").isin(*indicators))
+    return rows.groupBy(F.col("area").alias(level), F.col("report_date").alias("date")).agg(
+        *[F.max(F.when(F.col("indicator") == i, F.col("value"))).alias(i) for i in indicators]
+    )
+
+
+def _month_of(index: str) -> Column:
+    return F.make_date((F.col(index) / 12).cast("int"), (F.col(index) % 12 + 1).cast("int"), F.lit(1))
+
+
 def monthly_series(panel: DataFrame, series: Mapping[str, str] = MONTHLY_SERIES, months: int = 13) -> DataFrame:
     """Per site and report month, each series as a map 'M_YYYY' -> value over the trailing months.
 
     Each panel row is fanned out to the `months` report months whose window holds
     it; entries are sorted by month inside each map.
     """
-    m = date_month_index("date")
+    m, text = date_month_index("date"), {c for c, kind in panel.dtypes if kind == "string"}
     fanned = panel.withColumn("_m", m).withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
     fanned = fanned.withColumn("_rm", F.col("_m") + F.col("_k"))
     aggs = []
     for name, col in series.items():
+        value = F.col(col).cast("string" if col in text else "double")
         entries = F.collect_list(
-            F.when(F.col(col).isNotNull(), F.struct(F.col("_m").alias("m"), month_key("date").alias("k"), F.col(col).cast("double").alias("v")))
+            F.when(F.col(col).isNotNull(), F.struct(F.col("_m").alias("m"), month_key("date").alias("k"), value.alias("v")))
         )
         mapped = F.map_from_entries(F.transform(F.array_sort(entries), lambda e: F.struct(e["k"], e["v"])))
         # an empty series is left out of the document rather than written as {}
@@ -159,11 +176,23 @@ def monthly_series(panel: DataFrame, series: Mapping[str, str] = MONTHLY_SERIES,
     grouped = fanned.groupBy(*SITE, "_rm").agg(*aggs)
     return grouped.select(
         *SITE,
-        F.make_date((F.col("_rm") / 12).cast("int"), (F.col("_rm") % 12 + 1).cast("int"), F.lit(1)).alias("date"),
+        _month_of("_rm").alias("date"),
         *series.keys(),
     )
 
 
+def package_series(shares: DataFrame, channel: str, months: int = 13) -> DataFrame:
+    """Per site and report month, each package's monthly shares as name -> 'M_YYYY' -> percent over the trailing months."""
+    m = date_month_index("date")
+    fanned = shares.where(F.col("channel") == channel).withColumn("_rm", F.explode(F.sequence(m, m + (months - 1))))
+    entry = F.struct(m.alias("m"), month_key("date").alias("k"), F.bround("share", 1).alias("v"))
+    by_name = fanned.groupBy(*SITE, "_rm", "priority", "name").agg(F.array_sort(F.collect_list(entry)).alias("e"))
+    by_month = by_name.groupBy(*SITE, "_rm").agg(F.array_sort(F.collect_list(F.struct("priority", "name", "e"))).alias("p"))
+    series = lambda e: F.map_from_entries(F.transform(e, lambda x: F.struct(x["k"], x["v"])))
+    named = F.map_from_entries(F.transform("p", lambda p: F.struct(p["name"], series(p["e"]))))
+    return by_month.select(*SITE, _month_of("_rm").alias("date"), named.alias(f"monthly_{channel}_package_distribution"))
+
+
 def ordered_map(df: DataFrame, keys: Sequence[str], order: Column, label: Column, value: Column, name: str) -> DataFrame:
     """One map per group, entries ordered by `order` (document order carries meaning)."""
     entries = F.array_sort(F.collect_list(F.struct(order.alias("o"), label.alias("k"), value.cast("double").alias("v"))))
@@ -244,7 +273,7 @@ def attribution_sections(shares: DataFrame, top: DataFrame, keys: Sequence[str])
     feats = top.groupBy(*keys, "factor").agg(
         *[
             F.max(
-                F.when(F.col("rank") == r, F.array(F.col("feature"), F.bround("pct", 1).cast("string")))
+                F.when(F.col("rank") == r, F.struct("feature", F.bround("pct", 1).alias("pct")))
             ).alias(f"feat{r}")
             for r in (1, 2)
         ]
@@ -252,12 +281,53 @@ def attribution_sections(shares: DataFrame, top: DataFrame, keys: Sequence[str])
     groups = shares.join(feats, [*keys, "factor"], "left").select(
         *keys, "factor", F.struct(F.bround("share", 1).alias("total_frac"), "feat1", "feat2").alias("_s")
     )
-    shap = groups.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("factor") == f, F.col("_s"))).alias(f"{f.lower()}_shap") for f in FACTOR_ORDER]
-    )
+    shap = groups.groupBy(*keys).agg(*[F.max(F.when(F.col("factor") == f, F.col("_s"))).alias(f) for f in FACTOR_ORDER])
+
+    def pair(feat: Column) -> Column:
+        """[name, number]: variants, as an array's elements otherwise share one type."""
+        return F.when(feat.isNotNull(), F.array(feat["feature"].cast("variant"), feat["pct"].cast("variant")))
+
+    def section(group: Column) -> Column:
+        parts = F.struct(group["total_frac"].alias("total_frac"), pair(group["feat1"]).alias("feat1"), pair(group["feat2"]).alias("feat2"))
+        return F.when(group.isNotNull(), parts)
+
+    shap = shap.select(*keys, *[section(F.col(f)).alias(f"{f.lower()}_shap") for f in FACTOR_ORDER])
     return importances.join(shap, list(keys), "left")
 
 
+def busy_times(weekday: DataFrame, hours: DataFrame) -> DataFrame:
+    """Busiest and quietest weekday and hour of each site and month; ties go to the earlier one."""
+
+    def ends(counts: DataFrame, label: str, order: str, name: str) -> DataFrame:
+        return counts.groupBy(*SITE, F.make_date("year", "month", F.lit(1)).alias("date")).agg(
+            F.max_by(label, F.struct("counts", -F.col(order))).alias(f"busiest_{name}"),
+            F.min_by(label, F.struct("counts", order)).alias(f"quietest_{name}"),
+        )
+
+    days = ends(weekday.where("weekday IS NOT NULL"), "weekday", "weekday_ordinal", "day")
+    return days.join(ends(hours.where("hour IS NOT NULL"), "hour_label", "hour", "hour"), [*SITE, "date"], "full")
+
+
+def package_moves(movers: DataFrame) -> DataFrame:
+    """Name and change of the most and least risen package of each site and month, one column group per channel."""
+    return movers.groupBy(*SITE, "date").agg(
+        *[
+            F.max(F.when((F.col("channel") == channel) & (F.col("direction") == direction), F.col(col))).alias(name)
+            for channel in ("retail", "membership")
+            for direction in ("up", "down")
+            for col, name in (("name", f"{channel}_{direction}"), ("mom", f"{channel}_{direction}_mom"))
+        ]
+    )
+
+
+def _package_shift(channel: str) -> Column:
+    """'the share of Gold rose 6.1% and that of Basic fell 4.4%', or the first half if there is one package only."""
+    up, down = F.col(f"{channel}_up"), F.col(f"{channel}_down")
+    first = F.concat(F.lit("the share of "), up, F.lit(" "), _moved(F.col(f"{channel}_up_mom")))
+    second = F.concat(F.lit(" and that of "), down, F.lit(" "), _moved(F.col(f"{channel}_down_mom")))
+    return F.concat(first, F.when(up == down, F.lit("")).otherwise(second))
+
+
 def _money(c: Column) -> Column:
     return F.format_string("$%s", F.format_number(c, 2))
 
@@ -310,6 +380,15 @@ def report_insights(panel: DataFrame, context: DataFrame, identity: DataFrame) -
         ("membership", 3, F.format_string("Over twelve months the average ticket was %s for members and %s for retail customers.",
                                            _money(F.col("avg12_arm_average_ticket")), _money(F.col("avg12_retail_ticket_average"))),
          F.col("avg12_arm_average_ticket") + F.col("avg12_retail_ticket_average")),
+        ("traffic", 1, F.format_string("The busiest day of the week was %s, the quietest %s.", F.col("busiest_day"), F.col("quietest_day")),
+         F.col("busiest_day")),
+        ("traffic", 2, F.format_string("The busiest hour began at %s, the quietest at %s.", F.col("busiest_hour"), F.col("quietest_hour")),
+         F.col("busiest_hour")),
+        ("packages", 1, F.format_string("Among retail packages, %s.", _package_shift("retail")), F.col("retail_up_mom")),
+        ("packages", 2, F.format_string("Among membership plans, %s.", _package_shift("membership")), F.col("membership_up_mom")),
+        ("index", 1, F.format_string("The site washed %s%% of the cars expected for its weather, economy, season and history.",
+                                      F.format_number("score", 1)),
+         F.col("score")),
         ("weather", 1, F.format_string("The month had %d optimal weather days, %s washes per optimal day.",
                                         F.col("optimal_days").cast("int"), F.format_number(F.col("washes_per_optimal_day"), 1)),
          F.col("washes_per_optimal_day")),

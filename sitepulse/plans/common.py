@@ -1,8 +1,9 @@
 """Shared plumbing for the jobs: the output folder and partitioned writes.
 
-Jobs that store tables write under the cluster's shared checkpoint folder
-(`spark.checkpoint.dir`), read from the running session, unless the caller
-passes an explicit output folder. Writes replace only the partitions they
+Jobs that store tables write to the folder the caller passes as `out`, else to the
+one that the session setting `spark.sitepulse.output.dir` names, where later runs find
+models and stream progress again. With neither, they write under the shared checkpoint
+folder, which lasts for one session. Writes replace only the partitions they
 cover (dynamic partition overwrite), so a rerun never appends duplicates.
 """
 
@@ -13,6 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+OUTPUT_SETTING = "spark.sitepulse.output.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
-            "No shared output folder: set spark.checkpoint.dir on the session or pass out= explicitly"
+            f"No shared output folder: set {OUTPUT_SETTING} or spark.checkpoint.dir on the session, or pass out="
         )
     return base.rstrip("/")
 
@@ -32,7 +34,8 @@ def work_dir(spark: SparkSession, root: str, out: str | None = None) -> str:
     if out:
         return out.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9]+", "_", root.strip("/")).strip("_") or "root"
-    return f"{shared_dir(spark)}/sitepulse/{tag}"
+    base = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_dir(spark)}/sitepulse"
+    return f"{base.rstrip('/')}/{tag}"
 
 
 def write_tasks(spark: SparkSession) -> int:
@@ -101,8 +104,8 @@ def store(
 
 def write_balanced(
     df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], rows_per_file: int = 5_000_000
-) -> None:
-    """Write a large table partitioned by the given columns with bounded file sizes.
+) -> DataFrame:
+    """Write a large table partitioned by the given columns with bounded file sizes; return the partitions written.
 
     Each partition value is split into ceil(rows / rows_per_file) salt buckets
     (a partition holding a third of all rows gets proportionally many), rows are
@@ -113,7 +116,7 @@ def write_balanced(
     at least one task per bucket.
     """
     keys = list(partition_by)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
     buckets = (
         counts.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file)).cast("bigint").alias("_buckets"))
     )
@@ -129,3 +132,4 @@ def write_balanced(
         .partitionBy(*keys)
         .parquet(path)
     )
+    return counts.select(*keys)

@@ -3,6 +3,7 @@ index scores and the factor attribution of each prediction."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,60 +57,74 @@ def read_feature_csv(
 
 
 def volume_model(
-    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
-) -> PipelineModel:
-    """Fit the volume model on months up to the training end and save it for reuse."""
-    return fit_and_save(spark, root, feature_table(spark, root, period), period, out)
-
-
-def fit_and_save(
     spark: SparkSession, root: str, features: DataFrame, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
 ) -> PipelineModel:
+    """The volume model of the months up to the training end.
+
+    A saved model is used again if it was fitted on the same months and rows; otherwise
+    a new one is fitted and saved beside it.
+    """
+    rows = ops.training_digest(features, period.train_end)
+    path = f"{work_dir(spark, root, out)}/models/volume/{period.train_end:%Y-%m}/{rows}"
+    try:
+        spark.read.schema("id bigint").parquet(f"{path}/complete")
+        return PipelineModel.load(f"{path}/model")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     model = ops.fit_volume_model(features, period.train_end)
-    model.write().overwrite().save(f"{work_dir(spark, root, out)}/models/volume")
+    model.write().overwrite().save(f"{path}/model")
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")  # only after the whole model is there
     return model
 
 
-def load_volume_model(spark: SparkSession, root: str, out: str | None = None) -> PipelineModel:
-    return PipelineModel.load(f"{work_dir(spark, root, out)}/models/volume")
-
-
-def predict_volume(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def predict_volume(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
     """Expected washes per site-month of the prediction months, from a model fitted on earlier months."""
     features = feature_table(spark, root, period)
-    model = fit_and_save(spark, root, features, period)
+    model = volume_model(spark, root, features, period, out)
     return ops.predict_volume(model, features, period.predict_start, period.predict_end)
 
 
 def index_score(
-    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Actual washes as a percentage of predicted washes per site-month."""
     features = feature_table(spark, root, period, kpis)
-    model = fit_and_save(spark, root, features, period)
+    model = volume_model(spark, root, features, period, out)
     predicted = ops.predict_volume(model, features, period.predict_start, period.predict_end)
     return ops.index_score(predicted, features)
 
 
-def feature_contributions(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def feature_contributions(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
     features = feature_table(spark, root, period)
-    model = fit_and_save(spark, root, features, period)
+    model = volume_model(spark, root, features, period, out)
     return ops.feature_contributions(model, features, period.predict_start, period.predict_end)
 
 
-def factor_attribution(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def factor_attribution(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
     """Share of each predicted site-month attributed to weather, historic, economic and seasonal factors."""
-    return ops.factor_attribution(feature_contributions(spark, root, period))
+    return ops.factor_attribution(feature_contributions(spark, root, period, out))
 
 
-def top_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def top_features(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
     """The two largest contributing features per factor group and predicted site-month."""
-    return ops.top_features(feature_contributions(spark, root, period))
+    return ops.top_features(feature_contributions(spark, root, period, out))
 
 
-def describe_features(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+def describe_features(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
     """Each predicted site-month's feature contributions with a readable description of every feature."""
-    return ops.describe_features(feature_contributions(spark, root, period), ops.feature_catalog(spark))
+    return ops.describe_features(feature_contributions(spark, root, period, out), ops.feature_catalog(spark))
 
 
 # ---------------------------------------------------------------------------

@@ -10,12 +10,13 @@ from sitepulse.config import DEFAULT_PERIOD, ReportPeriod
 from sitepulse.functions.columns import first_of_month, tier_priority
 from sitepulse.operators import geo as geo_ops
 from sitepulse.operators import index as index_ops
+from sitepulse.operators import indicators as ind_ops
 from sitepulse.operators import packages as pkg_ops
 from sitepulse.operators import reports as ops
 from sitepulse.operators import traffic as traffic_ops
 from sitepulse.operators import trends as trend_ops
 from sitepulse.operators import weather as weather_ops
-from sitepulse.plans import context, index, packages
+from sitepulse.plans import context, index, packages, traffic
 from sitepulse.plans.common import store, work_dir
 from sitepulse.plans.kpis import materialized_kpis
 from sitepulse.sources.tables import Tables
@@ -26,19 +27,19 @@ def quarterly_report(
 ) -> DataFrame:
     """The quarterly report of every site as one row, stored partitioned by hub and period.
 
-    The monthly KPI table is computed once, stored, and shared by the channel
-    mix, KPI means and quarterly changes.
+    Monthly KPIs, wash times and package counts are small tables, each computed once
+    from the facts and shared by the sections.
     """
     t = Tables(spark, root)
     kpis = materialized_kpis(spark, root, period)
-    lines = traffic_ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
-    weekday = traffic_ops.weekday_counts(lines)
-    hours = traffic_ops.hour_counts(lines)
+    times = traffic.wash_times(spark, root, period)
+    weekday = traffic_ops.weekday_counts(times)
+    hours = traffic_ops.hour_counts(times)
     qs, qe = period.quarter_start, period.quarter_end
     per_day = weather_ops.washes_per_optimal_day(
         weather_ops.weather_wash_mart(weekday, weather_ops.weather_monthly(t.weather_daily))
     )
-    counts = packages.channel_counts(spark, root, period)
+    counts = packages.channel_counts(spark, root, period).checkpoint(eager=True)
     report = ops.quarterly_report(
         trend_ops.site_qoq(kpis, quarter=period.quarter),
         geo_ops.site_directory(t.sites, t.hubs),
@@ -64,12 +65,19 @@ def monthly_report(
     keys = ["hub_id", "hub_site", "date"]
     kpis = materialized_kpis(spark, root, period)
     features = index.feature_table(spark, root, period, kpis)
-    lines = traffic_ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
-    weekday = traffic_ops.weekday_counts(lines).withColumn("date", first_of_month())
-    hours = traffic_ops.hour_counts(lines).withColumn("date", first_of_month())
+    times = traffic.wash_times(spark, root, period)
+    counts = packages.channel_counts(spark, root, period).checkpoint(eager=True)
+    weather = weather_ops.weather_monthly(t.weather_daily).checkpoint(eager=True)
+    weekday = traffic_ops.weekday_counts(times).withColumn("date", first_of_month())
+    hours = traffic_ops.hour_counts(times).withColumn("date", first_of_month())
     per_day = weather_ops.washes_per_optimal_day(
-        weather_ops.weather_wash_mart(traffic_ops.weekday_counts(lines), weather_ops.weather_monthly(t.weather_daily))
+        weather_ops.weather_wash_mart(traffic_ops.weekday_counts(times), weather)
     ).select("hub_id", "hub_site", first_of_month().alias("date"), "optimal_days", "washes_per_optimal_day")
+    stations = weather.select("site_id", first_of_month().alias("date"), *ops.STATION_SERIES)
+    latest = ind_ops.latest_indicator(ind_ops.usable_indicators(t.indicators), period.indicator_start, period.indicator_end)
+    places = t.sites.join(t.geography, "state", "left").select(
+        "hub_id", "hub_site", "state", "division", "region", "latitude", "longitude"
+    )
     ctx = context.site_economic_context(spark, root, period).withColumnRenamed("report_date", "date")
     panel = (
         features.drop("total_wash_counts")
@@ -78,16 +86,22 @@ def monthly_report(
         .join(trend_ops.peer_average(kpis), keys, "left")
         .join(per_day, keys, "left")
         .join(ctx, ["site_id", "date"], "left")
-        .join(t.sites.select("hub_id", "hub_site", "latitude", "longitude"), ["hub_id", "hub_site"], "left")
+        .join(stations, ["site_id", "date"], "left")
+        .join(places, ["hub_id", "hub_site"], "left")
+        .join(ops.area_values(latest, "division", ops.PRICE_SERIES), ["division", "date"], "left")
+        .join(ops.area_values(latest, "state", ["traffic_miles"]), ["state", "date"], "left")
+        .withColumnRenamed("traffic_miles", "state_traffic_miles")
+        .checkpoint(eager=True)
     )
-    econ_series = {
+    more_series = {
         c: c
         for c in (
+            *ops.STATION_SERIES, *ops.PRICE_SERIES, "state_traffic_miles", "division", "region",
             "cpi_yoy_region", "cpi_yoy_national", "region_unemployment", "national_unemployment",
             "traffic_yoy_regional", "traffic_yoy_national", "gas_regional", "gas_national", "latitude", "longitude",
         )
     }
-    series = ops.monthly_series(panel, {**ops.MONTHLY_SERIES, **econ_series}).join(kpis.select(*keys), keys, "left_semi")
+    series = ops.monthly_series(panel, {**ops.MONTHLY_SERIES, **more_series}).join(kpis.select(*keys), keys, "left_semi")
     trailing = trend_ops.trailing_average(kpis).select(
         *keys,
         F.col("avg12_total_wash_counts").alias("ytd_avg_washes"),
@@ -108,7 +122,8 @@ def monthly_report(
     hrs = ops.ordered_map(hours, keys, F.col("hour"), F.col("hour_label"), F.col("counts"), "popular_hours")
     days_x = ops.extrema_map(weekday.withColumn("_o", F.col("weekday_ordinal")), keys, "weekday", "counts", "popular_days_extrema")
     hrs_x = ops.extrema_map(hours.withColumn("_o", F.col("hour")), keys, "hour_label", "counts", "popular_hours_extrema")
-    mom = pkg_ops.package_mom(packages.channel_counts(spark, root, period), period.history_start, period.window_end)
+    monthly_shares = pkg_ops.package_share_monthly(counts, period.history_start, period.window_end)
+    mom = pkg_ops.package_mom(counts, period.history_start, period.window_end)
     mom = mom.withColumn("_prio", F.when(F.col("name") == pkg_ops.OTHER, F.lit(4)).otherwise(tier_priority("name")))
     movers = pkg_ops.movers(mom, [*pkg_ops.SITE_CHANNEL, "date"], "mom")
 
@@ -121,7 +136,7 @@ def monthly_report(
     def mover_map(channel: str) -> DataFrame:
         return ops.pair_map(movers.where(F.col("channel") == channel), keys, "mom", f"mom_{channel}_package")
 
-    model = index.fit_and_save(spark, root, features, period, out)
+    model = index.volume_model(spark, root, features, period, out)
     predicted = index_ops.predict_volume(model, features, period.predict_start, period.predict_end)
     score = index_ops.index_score(predicted, kpis).select(
         *keys, F.struct("actual_counts", "predicted_counts", "score").alias("wash_index_score")
@@ -135,6 +150,7 @@ def monthly_report(
         series,
         identity,
         [current, days, hrs, days_x, hrs_x, share_map("retail"), share_map("membership"),
+         ops.package_series(monthly_shares, "retail"), ops.package_series(monthly_shares, "membership"),
          mover_map("retail"), mover_map("membership"), score, attribution],
         period.window_start,
         period.window_end,
@@ -143,14 +159,18 @@ def monthly_report(
     return store(docs, path, ["hub_id", "period"], fmt="json", sort_by=["hub_site"], cluster=True)
 
 
-def report_insights(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """The report's sentences per site and month: volume, peers, membership, weather and economy."""
+def report_insights(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
+    """The report's sentences per site and month: volume, peers, membership, traffic, packages, weather and economy."""
     t = Tables(spark, root)
     keys = ["hub_id", "hub_site", "date"]
     kpis = materialized_kpis(spark, root, period)
-    lines = traffic_ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
+    times = traffic.wash_times(spark, root, period)
+    weekday = traffic_ops.weekday_counts(times)
+    changes = pkg_ops.package_mom(packages.channel_counts(spark, root, period), period.history_start, period.window_end)
     per_day = weather_ops.washes_per_optimal_day(
-        weather_ops.weather_wash_mart(traffic_ops.weekday_counts(lines), weather_ops.weather_monthly(t.weather_daily))
+        weather_ops.weather_wash_mart(weekday, weather_ops.weather_monthly(t.weather_daily))
     ).select("hub_id", "hub_site", first_of_month().alias("date"), "optimal_days", "washes_per_optimal_day")
     panel = (
         kpis.where(F.col("date").between(F.lit(period.window_start), F.lit(period.window_end)))
@@ -158,6 +178,9 @@ def report_insights(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
         .join(trend_ops.trailing_average(kpis).drop("n_months"), keys, "left")
         .join(trend_ops.peer_average(kpis), keys, "left")
         .join(per_day, keys, "left")
+        .join(ops.busy_times(weekday, traffic_ops.hour_counts(times)), keys, "left")
+        .join(ops.package_moves(pkg_ops.movers(changes, [*pkg_ops.SITE_CHANNEL, "date"], "mom")), keys, "left")
+        .join(index.index_score(spark, root, period, kpis, out).select(*keys, "score"), keys, "left")
     )
     ctx = context.site_economic_context(spark, root, period).withColumnRenamed("report_date", "date")
     identity = ops.identity_frame(geo_ops.site_directory(t.sites, t.hubs), t.hubs)

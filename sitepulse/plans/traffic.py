@@ -17,6 +17,11 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
 
 
+def wash_times(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Washes per site, month, weekday and hour, computed once for jobs that count them in several ways."""
+    return ops.wash_times(_lines(spark, root)).checkpoint(eager=True)
+
+
 def weekday_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Wash lines per site, month and weekday."""
     return ops.weekday_counts(_lines(spark, root))

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import math
 import statistics
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import functions as F
 
+from sitepulse.config import DEFAULT_PERIOD
 from sitepulse.operators import index as ops
 from sitepulse.plans import index
 
@@ -76,6 +78,18 @@ def test_prediction_quality_at_sf01(spark, data_root):
     assert ape and statistics.median(ape) <= 0.15
 
 
+def test_saved_model_serves_the_same_rows_only(spark, sf0001, scratch, monkeypatch):
+    fits = []
+    fit = ops.fit_volume_model
+    monkeypatch.setattr(ops, "fit_volume_model", lambda *a: fits.append(a) or fit(*a))
+    first = sorted(index.predict_volume(spark, sf0001, out=scratch).collect())
+    assert first and sorted(index.predict_volume(spark, sf0001, out=scratch).collect()) == first
+    index.factor_attribution(spark, sf0001, out=scratch)
+    assert len(fits) == 1
+    index.predict_volume(spark, sf0001, replace(DEFAULT_PERIOD, train_end=date(2022, 11, 1)), scratch)
+    assert len(fits) == 2
+
+
 def test_features_match_reference_sql(spark, sf001, scratch):
     from tests.oracle import assert_same
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -49,6 +50,19 @@ def test_monthly_document_round_trip(spark, sf001, scratch):
     sections = {r.section for r in doc_ops.document_categories(in_force).select("section").distinct().collect()}
     assert {"feature_importances", "weather_shap", "popular_days", "popular_days_extrema"} <= sections
     metrics = {r.metric for r in series.select("metric").distinct().collect()}
+    assert {"cpi_energy", "cpi_food", "cpi_housing", "cpi_gas", "state_traffic_miles", "prcp_stations", "tmin_stations"} <= metrics
+    shares = doc_ops.document_package_series(in_force).where("hub_id IS NOT NULL").select(
+        "hub_id", F.col("site_number").alias("hub_site"), "channel", "name", "date", "share"
+    ).distinct()
+    monthly = packages.package_share_monthly(spark, sf001).withColumn("share", F.bround("share", 1)).select(*shares.columns)
+    assert monthly.count() and monthly.exceptAll(shares).count() == 0
+    body = json.loads(docs.where("body LIKE '%weather_shap%'").first().body)
+    name, percent = body["weather_shap"]["feat1"]
+    assert isinstance(name, str) and isinstance(percent, float)
+    place = spark.read.parquet(f"{sf001}/sites.parquet").join(spark.read.parquet(f"{sf001}/geography.parquet"), "state").where(
+        (F.col("hub_id") == body["hub_id"]) & (F.col("hub_site") == body["site_number"])
+    ).first()
+    assert set(body["division"].values()) == {place.division} and set(body["region"].values()) == {place.region}
     assert {"cpi_yoy_region", "region_unemployment", "hub_avg_total_wash_count", "latitude", "longitude"} <= metrics
 
 
@@ -99,20 +113,29 @@ def test_sentences_for_a_rise_a_fall_no_change_and_a_missing_value(spark):
         "region_unemployment unemploy_pct_ch_reg_nat gas_regional gas_pct_ch_reg_nat cpi_yoy_region cpi_yoy_national "
         "traffic_yoy_regional traffic_yoy_national"
     ).split()
+    names = "busiest_day quietest_day busiest_hour quietest_hour retail_up retail_down membership_up membership_down".split()
+    panel_cols += ["score", "retail_up_mom", "retail_down_mom", "membership_up_mom", "membership_down_mom", *names]
 
     def frame(keys, cols, rows):
         data = [(*k, *(v.get(c) for c in cols)) for k, v in rows]
-        return spark.createDataFrame(data, keys + ", " + ", ".join(f"{c} double" for c in cols))
+        return spark.createDataFrame(data, keys + ", " + ", ".join(f"{c} {'string' if c in names else 'double'}" for c in cols))
 
     day, changes = date(2023, 5, 1), {1: 4.0, 2: -4.0, 3: 0.0, 4: None}
     panel = frame("hub_id bigint, hub_site int, site_id bigint, date date", panel_cols, [
         ((1, i, i, day), {"mom_washes": x, "revenue_per_car": None if x is None else 10 + x, "hub_avg_revenue_per_car": 10.0})
         for i, x in changes.items()
     ])
+    panel = panel.unionByName(frame("hub_id bigint, hub_site int, site_id bigint, date date", panel_cols, [
+        ((1, 5, 5, day), {
+            "busiest_day": "Saturday", "quietest_day": "Tuesday", "busiest_hour": "1 PM", "quietest_hour": "7 AM", "score": 92.14,
+            "retail_up": "Gold", "retail_up_mom": 6.1, "retail_down": "Basic", "retail_down_mom": -4.4,
+            "membership_up": "Gold", "membership_up_mom": 0.0, "membership_down": "Gold", "membership_down_mom": 0.0,
+        })
+    ]))
     context = frame("site_id bigint, date date", context_cols, [
         ((i, day), {"cpi_yoy_region": x, "cpi_yoy_national": 1.3}) for i, x in changes.items()
     ])
-    identity = spark.createDataFrame([(1, i, "OH") for i in changes], "hub_id bigint, hub_site int, state string")
+    identity = spark.createDataFrame([(1, i, "OH") for i in range(1, 6)], "hub_id bigint, hub_site int, state string")
     got = {}
     for r in report_ops.report_insights(panel, context, identity).orderBy("hub_site", "section", "ordinal").collect():
         got.setdefault(r.hub_site, []).append(r.text)
@@ -124,4 +147,9 @@ def test_sentences_for_a_rise_a_fall_no_change_and_a_missing_value(spark):
             "Washes were 4.0% lower than the previous month."],
         3: [prices.format("did not change"), "Revenue per car was $10.00, the same as the hub average of $10.00.",
             "Washes were the same as the previous month."],
+        5: ["The site washed 92.1% of the cars expected for its weather, economy, season and history.",
+            "Among retail packages, the share of Gold rose 6.1% and that of Basic fell 4.4%.",
+            "Among membership plans, the share of Gold did not change.",
+            "The busiest day of the week was Saturday, the quietest Tuesday.",
+            "The busiest hour began at 1 PM, the quietest at 7 AM."],
     }
