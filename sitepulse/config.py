@@ -104,12 +104,13 @@ def month_start(year: int, month: int) -> date:
 
 @dataclass(frozen=True)
 class ReportPeriod:
-    """The months a report run looks at.
+    """The months and hubs a report run looks at.
 
     history_start: first month of the KPI history (year-over-year bases).
     window_start / window_end: the charted window, both inclusive.
     quarter: the report quarter as (year, quarter).
     indicator_start / indicator_end: report months for the economic as-of tables.
+    hubs: the hubs to read, all if empty. A site's peers are in its hub, so its rows stay the same.
     """
 
     history_start: date = date(2021, 1, 1)
@@ -121,6 +122,7 @@ class ReportPeriod:
     train_end: date = date(2022, 12, 1)
     predict_start: date = date(2023, 1, 1)
     predict_end: date = date(2023, 6, 1)
+    hubs: tuple[int, ...] = ()
 
     @property
     def quarter_start(self) -> date:

@@ -40,7 +40,7 @@ def indicator_summary(spark: SparkSession, root: str, period: ReportPeriod = DEF
 
 def site_economic_context(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each site's division and state measures beside national ones, for every report month."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return ops.site_economic_context(
         indicator_summary(spark, root, period), t.sites, t.geography, period.indicator_start, period.indicator_end
     )
@@ -48,19 +48,19 @@ def site_economic_context(spark: SparkSession, root: str, period: ReportPeriod =
 
 def site_directory(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each site's address with its hub's display name and city caption."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return geo_ops.site_directory(t.sites, t.hubs)
 
 
 def site_geography(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each site's state name, census division and region."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return geo_ops.site_geography(t.sites, t.geography)
 
 
 def report_keys(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Object key of every monthly report a site will get."""
-    return geo_ops.report_keys(site_kpi_frame(spark, root, period), Tables(spark, root).hubs)
+    return geo_ops.report_keys(site_kpi_frame(spark, root, period), Tables(spark, root, period.hubs).hubs)
 
 
 # ---------------------------------------------------------------------------

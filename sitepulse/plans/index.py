@@ -24,7 +24,7 @@ def index_features(
     spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, kpis: DataFrame | None = None
 ) -> DataFrame:
     """One row per site-month of weather, economic, historic and seasonal features."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     kpis = kpis if kpis is not None else site_kpi_frame(spark, root, period)
     latest = ind_ops.latest_indicator(ind_ops.usable_indicators(t.indicators), period.indicator_start, period.indicator_end)
     return ops.index_features(

@@ -24,7 +24,7 @@ from sitepulse.sources.tables import Tables
 
 def sale_lines(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Every sale from the history start with its lines, item and report category."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return sales_ops.sale_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, since=period.history_start)
 
 
@@ -40,7 +40,7 @@ def category_pivot(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
 
 def pass_events(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Membership pass events with site, plan name and the sale's month."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return mem_ops.pass_events(t.salepasses, t.sites, t.plantype, t.sale, since=period.history_start)
 
 
@@ -157,7 +157,7 @@ def hub_monthly_kpis(spark: SparkSession, root: str, period: ReportPeriod = DEFA
 
 def division_monthly_kpis(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The monthly KPIs pooled over all sites of each census division."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return kpi_ops.division_monthly_kpis(kpi_base(spark, root, period), t.sites, t.geography)
 
 

@@ -13,7 +13,7 @@ from sitepulse.sources.tables import Tables
 
 
 def _joined(spark: SparkSession, root: str, period: ReportPeriod) -> DataFrame:
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return sales_ops.joined_wash_lines(t.sale, t.saleitems, t.item, t.sites, t.hubs, since=period.history_start)
 
 
@@ -30,7 +30,7 @@ def retail_package_lines(spark: SparkSession, root: str, period: ReportPeriod =
 def package_upgrade_flow(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Retail customers moving between package tiers from one visit to the next, per site and month."""
     lines = sales_ops.retail_package_lines(_joined(spark, root, period), (*sales_ops.WASH_LINE_COLUMNS, "created"))
-    return ops.package_upgrade_flow(lines, Tables(spark, root).salevehicles)
+    return ops.package_upgrade_flow(lines, Tables(spark, root, period.hubs).salevehicles)
 
 
 def retail_package_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -52,7 +52,7 @@ def channel_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
 
 def package_tiers(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Tier priority of every retail package and membership plan name per hub."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     return ops.package_tiers(t.item, t.plantype, t.hubs)
 
 

@@ -30,7 +30,7 @@ def quarterly_report(
     Monthly KPIs, wash times and package counts are small tables, each computed once
     from the facts and shared by the sections.
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     kpis = materialized_kpis(spark, root, period)
     times = traffic.wash_times(spark, root, period)
     weekday = traffic_ops.weekday_counts(times)
@@ -61,7 +61,7 @@ def monthly_report(
 ) -> DataFrame:
     """The nested monthly report document of every site and report month, written as JSON
     partitioned by hub and period; returns (site, month, key, body) rows."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     keys = ["hub_id", "hub_site", "date"]
     kpis = materialized_kpis(spark, root, period)
     features = index.feature_table(spark, root, period, kpis)
@@ -163,7 +163,7 @@ def report_insights(
     spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
 ) -> DataFrame:
     """The report's sentences per site and month: volume, peers, membership, traffic, packages, weather and economy."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, period.hubs)
     keys = ["hub_id", "hub_site", "date"]
     kpis = materialized_kpis(spark, root, period)
     times = traffic.wash_times(spark, root, period)

@@ -12,24 +12,24 @@ from sitepulse.plans.common import store, work_dir
 from sitepulse.sources.tables import Tables
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def _lines(spark: SparkSession, root: str, period: ReportPeriod) -> DataFrame:
+    t = Tables(spark, root, period.hubs)
     return ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs)
 
 
 def wash_times(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Washes per site, month, weekday and hour, computed once for jobs that count them in several ways."""
-    return ops.wash_times(_lines(spark, root)).checkpoint(eager=True)
+    return ops.wash_times(_lines(spark, root, period)).checkpoint(eager=True)
 
 
 def weekday_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Wash lines per site, month and weekday."""
-    return ops.weekday_counts(_lines(spark, root))
+    return ops.weekday_counts(_lines(spark, root, period))
 
 
 def hour_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Wash lines per site, month and hour of day."""
-    return ops.hour_counts(_lines(spark, root))
+    return ops.hour_counts(_lines(spark, root, period))
 
 
 def weekday_profile(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -54,12 +54,12 @@ def hour_extremes(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT
 
 def weather_monthly(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Daily station readings rolled up to site-month weather measures."""
-    return wops.weather_monthly(Tables(spark, root).weather_daily)
+    return wops.weather_monthly(Tables(spark, root, period.hubs).weather_daily)
 
 
 def optimal_weather_days(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Days in each site-month without rain or snow above threshold."""
-    return wops.optimal_weather_days(weather_monthly(spark, root, period), Tables(spark, root).sites)
+    return wops.optimal_weather_days(weather_monthly(spark, root, period), Tables(spark, root, period.hubs).sites)
 
 
 def weather_wash_mart_frame(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

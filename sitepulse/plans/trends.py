@@ -61,7 +61,7 @@ def metric_matrix(
     so the pivot needs no discovery pass over the facts.
     """
     numbers = sorted(
-        r[0] for r in Tables(spark, root).sites.select("hub_site").distinct().collect() if r[0] is not None
+        r[0] for r in Tables(spark, root, period.hubs).sites.select("hub_site").distinct().collect() if r[0] is not None
     )
     return ops.metric_matrix(site_kpi_frame(spark, root, period), metric, numbers)
 

@@ -8,7 +8,10 @@ partitioned by ``hub_id``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -148,13 +151,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the input tables of one data root."""
+    """Lazy accessor for the input tables of one data root, restricted to `hubs` if any are given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, hubs: Sequence[int] = ()):
         self.spark = spark
         self.root = root
+        self.hubs_read = list(hubs)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            table = read_table(self.spark, self.root, name)
+            return table.where(F.col("hub_id").isin(self.hubs_read)) if self.hubs_read and "hub_id" in table.columns else table
         raise AttributeError(name)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from sitepulse.config import DEFAULT_PERIOD
 from sitepulse.plans import context, documents, index, kpis, packages, reports, traffic, trends
 
 JOBS = {
@@ -60,3 +62,12 @@ def test_plan_has_no_forbidden_operator(spark, sf0001, name, capsys):
     for pattern in FORBIDDEN:
         assert not re.search(pattern, plan), f"{name}: {pattern}\n{plan}"
     assert not re.search(r"Window \[[^\]]*\], \[\]", plan), f"{name}: unpartitioned window\n{plan}"
+
+
+def test_a_run_for_one_hub_gives_that_hubs_rows_and_filters_at_the_scan(spark, sf0001):
+    every = trends.peer_average(spark, sf0001)
+    hub = min(r.hub_id for r in every.select("hub_id").distinct().collect())
+    one = trends.peer_average(spark, sf0001, replace(DEFAULT_PERIOD, hubs=(hub,)))
+    assert sorted(one.collect(), key=str) == sorted(every.where(every.hub_id == hub).collect(), key=str)
+    scans = [x for x in one._jdf.queryExecution().executedPlan().toString().splitlines() if "saleitems.parquet" in x]
+    assert scans and all(f"EqualTo(hub_id,{hub})" in x or f"In(hub_id, [{hub}])" in x for x in scans)
