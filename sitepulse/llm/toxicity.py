@@ -27,6 +27,8 @@ from sitepulse.llm.words import ALPHANUMERIC, LOWER, find_words, mix, texts
 STEPS = (4, 6, 8, 0)
 DISCOUNT = 0.75
 _BITS = 19
+#: Parts into which ids are hashed to choose the rows for the curve.
+_FINE = 1 << 40
 
 
 def _slots(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -94,18 +96,22 @@ def _ratios(place: np.ndarray, parent: np.ndarray, ordinary: np.ndarray, toxic:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text", curve_rows: int = 20_000
 ) -> Toxicity:
-    """Count all rows of `docs` with a label 0 or 1, but for a fifth (at most `curve_rows` rows) on which the curve is fitted."""
+    """Count all rows of `docs` with a label 0 or 1, but for a fifth of each label's rows, on which the curve is fitted.
+
+    Of each label about half of `curve_rows` rows are kept for the curve at most. They count there for all rows of
+    their label, so the scores follow how frequent toxic texts are.
+    """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("bigint").alias("label"))
-    n = known.count()
-    share = int(min(0.2, curve_rows / max(n, 1)) * 1000)
-    part = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1000)) < share
+    share = {r["label"]: min(0.2, curve_rows / 2 / r["count"]) for r in known.groupBy("label").count().collect()}
+    limit = F.when(F.col("label") == 1, int(share.get(1, 0) * _FINE)).otherwise(int(share.get(0, 0) * _FINE))
+    known = known.withColumn("curve", F.pmod(F.xxhash64("id"), F.lit(_FINE)) < limit)
     table = docs.sparkSession.sparkContext.broadcast(table_of(known.select(bit_of("id").alias("bit"))))
 
     @F.arrow_udf("boolean")
     def labelled(bit: pa.Array) -> pa.Array:
         return wanted(bit.to_numpy(zero_copy_only=False), table.value)
 
-    rows = docs.where(labelled(bit_of(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), part.alias("curve"))
+    rows = docs.where(labelled(bit_of(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.join(known.hint("merge"), "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +143,12 @@ def fit_toxicity(
     held = rows.where("curve").select(summary("text").alias("x"), "label").toPandas()
     if held["label"].nunique() == 2:
         x, y = np.stack(held["x"].to_numpy()), held["label"].to_numpy()
+        weight = np.where(y == 1, 1 / share[1], 1 / share[0])
+        weight /= weight.mean()
         for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30)))
-            bend = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(x.shape[1])
-            model.curve = model.curve + np.linalg.solve(bend, x.T @ (y - p) - 0.01 * model.curve)
+            bend = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(x.shape[1])
+            model.curve = model.curve + np.linalg.solve(bend, x.T @ (weight * (y - p)) - 0.01 * model.curve)
     else:
         model.curve = np.array([-2.0, 1, 0.5, 0.5, 0.5])
     return model
