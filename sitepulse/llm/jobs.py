@@ -17,7 +17,7 @@ from sitepulse.llm.language import fit_languages, language
 from sitepulse.llm.pieces import decode, encode
 from sitepulse.llm.quality import fit_quality, quality_score
 from sitepulse.llm.sharding import shard_documents
-from sitepulse.llm.toxicity import fit_toxicity, toxicity_score
+from sitepulse.llm.toxicity import fit_toxicity, toxicity_scores
 from sitepulse.llm.webpages import main_text
 
 
@@ -50,7 +50,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from labels of four fifths of them."""
     docs, held_out = _table(spark, root, "documents").select("doc_id", "text"), _fold(5, 0)
     model = fit_toxicity(docs, _table(spark, root, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    scored = toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
