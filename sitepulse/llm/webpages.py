@@ -1,8 +1,8 @@
 """Main text of web pages, by removing each site's template.
 
 A page is cut into blocks of text. Every element outside the article is hashed with all it
-holds, and Spark counts on how many pages of a host each such subtree occurs. Subtrees that
-recur on many pages are the site's template and go, with the blocks in them. Blocks whose
+holds, and Spark counts on how many different pages of a host each such subtree occurs. Subtrees that
+recur on a good part of them are the site's template and go, with the blocks in them. Blocks whose
 element says that it is no content (navigation, forms, adverts, comments) go in any case, which
 covers hosts with few pages; only pages with other blocks outside the article are looked up.
 """
@@ -22,7 +22,7 @@ from sitepulse.llm.storage import saved
 
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
 _SPACE = re.compile(r"\s+")
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_NAME = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -31,7 +31,9 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-#: Words in class, id or role that mark what is no content.
+#: Elements that hold the whole page, so neither their names nor their copies say anything of its parts.
+WHOLE = {"html", "body"}
+#: Whole names in class, id or role that mark what is no content.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies", "consent",
     "disclaimer", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
@@ -69,7 +71,7 @@ def page_blocks(page: str | None) -> list[dict]:
         value = element.hash.intdigest() - (1 << 63)
         if not element.article:
             open_[-1].hash.update(str(value))
-            for i in element.blocks:
+            for i in element.blocks if element.name not in WHOLE else ():
                 blocks[i]["trees"].append(value)
 
     page, at = page or "", 0
@@ -100,10 +102,10 @@ def page_blocks(page: str | None) -> list[dict]:
             continue
         if name in _CLOSES_P and open_[-1].name == "p" or name == "li" and open_[-1].name == "li":
             close()
-        words = {w for m in _NAME.findall(tag[3]) for w in re.split(r"[^a-z0-9]+", m.lower())}
+        words = {w for m in _NAME.findall(tag[3]) for w in m.strip("\"'").lower().split()}
         up = open_[-1]
         inside = up.article or name in ("article", "main") and not up.aside
-        aside = up.aside or name in ASIDE and not (name == "header" and inside) or bool(words & ASIDE_NAMES)
+        aside = up.aside or name in ASIDE and not (name == "header" and inside) or name not in WHOLE and bool(words & ASIDE_NAMES)
         open_.append(_Element(name, aside, inside and not aside, " ".join(sorted(words))))
     flush()
     while len(open_) > 1:
@@ -111,11 +113,11 @@ def page_blocks(page: str | None) -> list[dict]:
     return blocks
 
 
-def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", many: int = 3) -> DataFrame:
+def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", many: int = 3, share: float = 0.1) -> DataFrame:
     """Per page: id, url, text (blocks joined by an empty line; empty if there is none) and n_chars.
 
-    A subtree belongs to the template if at least `many` pages of the host hold it. Pages
-    without a url share one host. A null page counts as empty. Inside an article only elements that
+    A subtree belongs to the template if at least `many` pages of the host hold it, and at least `share` of
+    them. Pages with the same text count as one. Pages without a url share one host. A null page counts as empty. Inside an article only elements that
     are named as no content are dropped, however often a paragraph recurs.
     """
     fields = [("text", pa.string()), ("aside", pa.bool_()), ("trees", pa.list_(pa.int64()))]
@@ -128,10 +130,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), blocks(F.col(html_col)).alias("blocks"))
     parsed = saved(parsed.withColumn("row", F.monotonically_increasing_id()))
     undecided = F.exists("blocks", lambda b: ~b["aside"] & (F.size(b["trees"]) > 0))
-    trees = parsed.select("row", "host", undecided.alias("undecided"), F.explode(F.array_distinct(F.flatten("blocks.trees"))).alias("tree"))
-    trees = trees.select("row", "tree", "undecided", F.xxhash64("host", "tree").alias("key"))
-    common = trees.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= many)
-    gone = trees.where("undecided").join(common, "key").groupBy("row").agg(F.collect_set("tree").alias("gone"))
+    site, trees = F.xxhash64("host").alias("site"), F.array_distinct(F.flatten("blocks.trees")).alias("trees")
+    different = parsed.select(site, F.xxhash64("blocks.text").alias("content"), trees).dropDuplicates(["site", "content"])
+    sizes = different.groupBy("site").agg(F.count("*").alias("pages"))
+    key = F.xxhash64("site", "tree").alias("key")
+    common = different.select("site", F.explode("trees").alias("tree")).groupBy(key).agg(F.first("site").alias("site"), F.count("*").alias("n"))
+    common = common.where(F.col("n") >= many).join(sizes, "site").where(F.col("n") >= share * F.col("pages")).select("key")
+    trees = parsed.where(undecided).select("row", site, F.explode(trees).alias("tree")).select("row", "tree", key)
+    gone = trees.join(common, "key").groupBy("row").agg(F.collect_set("tree").alias("gone"))
     left = F.filter("blocks", lambda b: ~(b["aside"] | F.coalesce(F.arrays_overlap(b["trees"], F.col("gone")), F.lit(False))))
     text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
     decided = parsed.where(~undecided).withColumn("gone", F.lit(None).cast("array<bigint>"))
