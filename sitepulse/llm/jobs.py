@@ -6,17 +6,23 @@ remaining documents (`held_out`) show how well a model does on unseen text.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.llm.clusters import cluster_vectors
 from sitepulse.llm.credentials import find_credentials, fit_credentials
 from sitepulse.llm.decontaminate import passages
 from sitepulse.llm.embeddings import near_vectors
 from sitepulse.llm.jaccard import jaccard_components
 from sitepulse.llm.language import fit_languages, language
+from sitepulse.llm.manifest import build_manifest, digest, field, fold, proof_digest
 from sitepulse.llm.pieces import decode, encode
 from sitepulse.llm.quality import fit_quality, quality_score
+from sitepulse.llm.search import closest_vectors
 from sitepulse.llm.sharding import shard_documents
+from sitepulse.llm.storage import saved
 from sitepulse.llm.toxicity import fit_toxicity, toxicity_scores
 from sitepulse.llm.webpages import main_text
 
@@ -108,3 +114,39 @@ def document_credentials(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
     )
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen clusters of vectors, with their inertia and a checksum of each centroid."""
+    found, centroids = cluster_vectors(_table(spark, root, "embeddings"))
+    found = saved(found)
+    inertia = {r.cluster: r.total for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    of_cluster = lambda values: F.element_at(F.array(*map(F.lit, values or [None])), F.col("cluster") + 1)
+    return found.select(
+        "vec_id", "cluster", "distance",
+        of_cluster([inertia.get(c, 0) for c in range(len(centroids))]).cast("bigint").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("bigint").alias("inertia"),
+        of_cluster([sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]).cast("string").alias("centroid_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether its proof still holds.
+
+    Half of the documents are checked with the line breaks taken out of their text, as if they had been damaged.
+    """
+    docs = _table(spark, root, "documents")
+    damaged = F.when(_fold(2, 0), F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf = lambda text: digest(*map(field, [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]))
+    row = F.struct("doc_id", leaf(damaged).alias("found"))
+    manifest = build_manifest(docs.select(F.col("source").alias("group"), F.col("doc_id").alias("key"), leaf(F.col("text")).alias("digest"), row.alias("row")))
+    proofs = manifest.proofs.select(
+        "row.doc_id", F.col("digest").alias("leaf"), F.col("group_top").alias("subroot"), F.lit(manifest.root).cast("string").alias("root"),
+        proof_digest(F.col("path")).alias("proof_sha256"), fold(F.col("row.found"), F.col("path")).alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def closest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner product with each fiftieth vector."""
+    return closest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
