@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,9 +66,17 @@ def _ranked(nodes: DataFrame) -> DataFrame:
     return placed.join(parts, ["group", "part"]).select("group", (F.col("start") + F.col("at")).alias("rank"), "total", "digest", "row")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose lists in `column` hold few values together, so that results stay small."""
+    for batch in batches:
+        part = np.cumsum(batch.column(column).value_lengths().to_numpy(zero_copy_only=False)) // (4 * WIDTH)
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if a < b)
+
+
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each block (its digests in column 0, its group's number of nodes in column 1) its top and its records."""
-    for batch in batches:
+    for batch in _parts(batches, "digest"):
         tops, records = [], []
         for digests, total in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             made = {}
@@ -105,7 +114,7 @@ def _tops(layers: list[DataFrame]) -> DataFrame:
 
 def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every member of each block (top, digests, total, records, path from the top to the root), its path to the root."""
-    for batch in batches:
+    for batch in _parts(batches, "digest"):
         rows, places, paths = [], [], []
         for i, (top, digests, total, records, above) in enumerate(zip(*(c.to_pylist() for c in batch.columns[:5]))):
             children = {r["digest"]: r["children"] for r in records}
