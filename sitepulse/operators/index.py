@@ -234,3 +234,54 @@ def describe_features(contributions: DataFrame, catalog: DataFrame) -> DataFrame
         *SITE, "date", "factor", "feature", "description", "contribution",
         F.try_divide(F.lit(100.0) * F.col("contribution"), F.sum("contribution").over(w)).alias("pct_of_factor"),
     )
+
+
+def typical_weather(monthly: DataFrame) -> DataFrame:
+    """Mean of each weather feature per site and calendar month, over all years."""
+    return monthly.groupBy("site_id", "month").agg(*[F.avg(c).alias(f"typical_{c}") for c in WEATHER_FEATURES])
+
+
+def weather_adjusted_volume(model: PipelineModel, features: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Washes per site-month beside what they had been in typical weather.
+
+    The model scores every month twice, with its real weather and with the typical weather of that site and
+    calendar month. A reading that is missing counts as typical. Without any reading of the month the effect is NULL.
+    """
+    rows = _as_double(features, MODEL_INPUTS).withColumns({"year": F.year("date"), "month": F.month("date")})
+    read = monthly.select("site_id", "year", "month", F.lit(True).alias("has_readings"))
+    rows = rows.join(read, ["site_id", "year", "month"], "left").join(typical_weather(monthly), ["site_id", "month"], "left")
+    kept = [*SITE, "date", "total_wash_counts", "has_readings", *(c for c in MODEL_INPUTS if c not in WEATHER_FEATURES)]
+    typical = [F.col(f"typical_{c}") for c in WEATHER_FEATURES]
+    real = [F.coalesce(F.col(c), t) for c, t in zip(WEATHER_FEATURES, typical)]
+
+    def scored(rows: DataFrame, weather: list[Column], name: str) -> DataFrame:
+        rows = rows.select(*rows.columns, *[c.alias(f) for c, f in zip(weather, WEATHER_FEATURES)])
+        return model.transform(rows).withColumnRenamed("prediction", name)
+
+    both = rows.select(*kept, F.array(*real).alias("real"), F.array(*typical).alias("typical"))
+    both = scored(both, [F.col("real")[i] for i in range(len(real))], "with_real").select(*kept, "typical", "with_real")
+    both = scored(both, [F.col("typical")[i] for i in range(len(real))], "with_typical")
+    effect = F.when(F.col("has_readings"), F.col("with_real") - F.col("with_typical"))
+    return both.select(
+        *SITE, "date", F.col("total_wash_counts").alias("actual_counts"), effect.alias("weather_effect"),
+        (F.col("total_wash_counts") - effect).alias("adjusted_counts"),
+    )
+
+
+def volume_drivers(model: PipelineModel, features: DataFrame, start: date, end: date) -> DataFrame:
+    """How many washes each feature adds to, or takes from, each site-month's expected washes.
+
+    The contributions are exact Shapley values. For a linear model a feature's average effect over all
+    orders is its coefficient times its distance from the training mean, and a missing value is that mean.
+    """
+    terms = model_terms(model)
+    base = model.stages[-1].intercept + sum(weight * mean for weight, mean in terms.values())
+    rows = _as_double(features, MODEL_INPUTS).where(F.col("date").between(F.lit(start), F.lit(end)))
+    parts = [
+        F.struct(F.lit(name).alias("feature"), (F.lit(weight) * (F.coalesce(F.col(name), F.lit(mean)) - F.lit(mean))).alias("contribution"))
+        for name, (weight, mean) in terms.items()
+    ]
+    rows = rows.select(*SITE, "date", F.array(*parts).alias("parts"))
+    total = F.aggregate("parts", F.lit(float(base)), lambda sum_, part: sum_ + part["contribution"])
+    rows = rows.select(*SITE, "date", F.explode("parts").alias("part"), total.alias("model_counts"))
+    return rows.select(*SITE, "date", "part.feature", "part.contribution", F.lit(float(base)).alias("base_counts"), "model_counts")

@@ -3,7 +3,7 @@
 Jobs that store tables write to the folder the caller passes as `out`, else to the
 one that the session setting `spark.sitepulse.output.dir` names, where later runs find
 models and stream progress again. With neither, they write under the shared checkpoint
-folder, which lasts for one session. Writes replace only the partitions they
+folder, where tables last for one session and fitted models for later ones too. Writes replace only the partitions they
 cover (dynamic partition overwrite), so a rerun never appends duplicates.
 """
 
@@ -29,12 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def work_dir(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Output folder for the tables a job derives from the inputs under `root`."""
+def work_dir(spark: SparkSession, root: str, out: str | None = None, lasting: bool = False) -> str:
+    """Output folder for the tables a job derives from the inputs under `root`.
+
+    With `lasting`, later sessions get the same folder, also if only spark.checkpoint.dir is set. It suits
+    results whose names tell what they were made from, like fitted models.
+    """
     if out:
         return out.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9]+", "_", root.strip("/")).strip("_") or "root"
-    base = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_dir(spark)}/sitepulse"
+    shared = (lasting and spark.conf.get("spark.checkpoint.dir", None)) or shared_dir(spark)
+    base = spark.conf.get(OUTPUT_SETTING, None) or f"{shared.rstrip('/')}/sitepulse"
     return f"{base.rstrip('/')}/{tag}"
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sitepulse.config import DEFAULT_PERIOD, ReportPeriod
+from sitepulse.operators import forecast
 from sitepulse.operators import index as ops
 from sitepulse.operators import indicators as ind_ops
 from sitepulse.operators import trends as trend_ops
@@ -65,7 +66,7 @@ def volume_model(
     a new one is fitted and saved beside it.
     """
     rows = ops.training_digest(features, period.train_end)
-    path = f"{work_dir(spark, root, out)}/models/volume/{period.train_end:%Y-%m}/{rows}"
+    path = f"{work_dir(spark, root, out, lasting=True)}/models/volume/{period.train_end:%Y-%m}/{rows}"
     try:
         spark.read.schema("id bigint").parquet(f"{path}/complete")
         return PipelineModel.load(f"{path}/model")
@@ -127,6 +128,29 @@ def describe_features(
     return ops.describe_features(feature_contributions(spark, root, period, out), ops.feature_catalog(spark))
 
 
+def volume_drivers(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
+    """How many washes each feature adds to each predicted site-month's expected washes."""
+    features = feature_table(spark, root, period)
+    model = volume_model(spark, root, features, period, out)
+    return ops.volume_drivers(model, features, period.predict_start, period.predict_end)
+
+
+def weather_adjusted_volume(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
+    """Washes of every site-month adjusted to a month of typical weather."""
+    features = feature_table(spark, root, period)
+    model = volume_model(spark, root, features, period, out)
+    return ops.weather_adjusted_volume(model, features, weather_ops.weather_monthly(Tables(spark, root, period.hubs).weather_daily))
+
+
+def forecast_volume(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Expected washes of every site in each of the three months after the report window."""
+    return forecast.forecast_volume(site_kpi_frame(spark, root, period), period.history_start, period.window_end)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the feature table.
 # ---------------------------------------------------------------------------
