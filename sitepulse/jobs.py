@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.plans import context, documents, index, kpis, packages, reports, storage, traffic, trends
 from sitepulse.streaming import reports as stream
+from sitepulse.streaming import volume
 
 # Session settings the jobs are designed around; applied only where the
 # session does not set them already.
@@ -32,7 +33,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hub_monthly_kpis": kpis.hub_monthly_kpis,
     "division_monthly_kpis": kpis.division_monthly_kpis,
     "active_members_approx": kpis.active_members_approx,
+    "period_members_approx": kpis.period_members_approx,
     "membership_cohort_retention": kpis.membership_cohort_retention,
+    "failed_charge_recovery": kpis.failed_charge_recovery,
     "yoy_monthly": trends.yoy_monthly,
     "site_qoq": trends.site_qoq,
     "hub_qoq": trends.hub_qoq,
@@ -87,16 +90,21 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "document_categories": documents.document_categories,
     "site_vs_peers": documents.site_vs_peers,
     "stream_reports": stream.stream_reports,
+    "stream_daily_volume": volume.stream_daily_volume,
     "load_hub_tables": storage.load_hub_tables,
     "write_reports": storage.write_reports,
     "index_features": index.index_features,
     "read_feature_csv": index.read_feature_csv,
     "predict_volume": index.predict_volume,
+    "forecast_volume": index.forecast_volume,
     "index_score": index.index_score,
+    "weather_adjusted_volume": index.weather_adjusted_volume,
     "factor_attribution": index.factor_attribution,
+    "volume_drivers": index.volume_drivers,
     "top_features": index.top_features,
     "describe_features": index.describe_features,
     "quarterly_report": reports.quarterly_report,
+    "quarterly_insights": reports.quarterly_insights,
     "monthly_report": reports.monthly_report,
     "report_insights": reports.report_insights,
 }

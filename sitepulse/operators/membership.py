@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.config import AMOUNT_STATUSES, PASS_STATUSES
 from sitepulse.operators.sales import dated_sales
 
+PASS_COLUMNS = (
+    "hub_id", "hub_site", "site_id", "saleid", "plantype", "plan_name", "status", "amount", "customercode", "year", "month",
+)
 LEDGER_KEYS = ("hub_id", "hub_site", "site_id", "year", "month", "plantype", "plan_name")
 STATUS_NAMES = dict(PASS_STATUSES)
 
@@ -21,8 +24,9 @@ def pass_events(
     plantype: DataFrame,
     sale: DataFrame,
     since: date | None = date(2021, 1, 1),
+    columns: Sequence[str] = PASS_COLUMNS,
 ) -> DataFrame:
-    """Pass events with their site, plan name and the sale's month and customer.
+    """Pass events with their site, plan name and the sale's month and customer (`columns` may also ask for the sale's `created`).
 
     Joins on (hub_id, site, sale id); repeated rows on either side multiply, as in
     the source system.
@@ -36,23 +40,12 @@ def pass_events(
         )
     )
     s = dated_sales(sale, since).select(
-        "hub_id", "site", F.col("objid").alias("saleid"), "logdate", "customercode"
+        "hub_id", "site", F.col("objid").alias("saleid"), "logdate", "created", "customercode"
     )
     ev = salepasses.join(st, ["hub_id", "site"]).join(pl, ["hub_id", "plantype"], "left")
     ev = ev.join(s, ["hub_id", "site", "saleid"])
-    return ev.select(
-        "hub_id",
-        F.col("site").alias("hub_site"),
-        "site_id",
-        "saleid",
-        "plantype",
-        "plan_name",
-        "status",
-        "amount",
-        "customercode",
-        F.year("logdate").alias("year"),
-        F.month("logdate").alias("month"),
-    )
+    month = {"year": F.year("logdate"), "month": F.month("logdate")}
+    return ev.withColumnRenamed("site", "hub_site").withColumns(month).select(*columns)
 
 
 def membership_ledger(events: DataFrame) -> DataFrame:
@@ -139,6 +132,29 @@ def active_members_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
+def member_sketches(events: DataFrame, size_log2: int = 12) -> DataFrame:
+    """One sketch of the redeeming members per site and month, a few kilobytes whatever their number.
+
+    Sketches of several months or sites can be united. An estimate is off by about 2 % (one standard deviation).
+    """
+    members = events.where((F.col("status") == 0) & F.col("customercode").isNotNull())
+    return members.groupBy("hub_id", "hub_site", "year", "month").agg(F.hll_sketch_agg("customercode", size_log2).alias("members"))
+
+
+def period_members(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct members per month, quarter and year, for each site and for the whole hub, from their monthly sketches."""
+    month = F.make_date("year", "month", F.lit(1))
+    levels = F.array(
+        F.struct(F.lit("site").alias("level"), F.col("hub_site")), F.struct(F.lit("hub").alias("level"), F.lit(None).cast("int").alias("hub_site"))
+    )
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc(month, p).alias("period_start")) for p in ("month", "quarter", "year")])
+    rows = sketches.select("hub_id", "members", F.explode(levels).alias("at"), periods.alias("periods"))
+    rows = rows.select("hub_id", "members", "at.*", F.explode("periods").alias("during")).select("hub_id", "level", "hub_site", "during.*", "members")
+    return rows.groupBy("hub_id", "level", "hub_site", "period", "period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("members")).alias("active_members")
+    )
+
+
 def cohort_retention(events: DataFrame, months_later: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
     """Share of the members joining at a site in a month who redeem a given number of months later.
 
@@ -168,3 +184,29 @@ def cohort_retention(events: DataFrame, months_later: Sequence[int] = (1, 3, 6,
         "retained",
         (F.lit(100.0) * F.col("retained") / F.col("members")).alias("retention_rate"),
     )
+
+
+FAILED_CHARGES, RENEWED = (110, 120, 130), 3
+
+
+def failed_charge_recovery(events: DataFrame, latest: Column, days: int = 30) -> DataFrame:
+    """Failed charges per site and month, and how many of them the member made good within `days` days, at any site of the hub.
+
+    A charge is a sale with a failed event. Each member's events are read once, from the last to the
+    first, with the next renewal at hand, so failures and renewals are never paired. Charges too close
+    to `latest`, the time of the last sale, have an open outcome and are left out.
+    """
+    next_renewal = F.expr(f"""
+        min(CASE WHEN status = {RENEWED} THEN created END) OVER (
+            PARTITION BY hub_id, customercode ORDER BY created DESC
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)""")
+    events = events.where(F.col("customercode").isNotNull() & F.col("status").isin(RENEWED, *FAILED_CHARGES))
+    wait = F.make_dt_interval(F.lit(days))
+    failed = events.withColumn("renewal", next_renewal).where(F.col("status").isin(*FAILED_CHARGES) & (F.col("created") <= latest - wait))
+    sales = failed.groupBy("hub_id", "hub_site", "year", "month", "saleid").agg(
+        F.coalesce(F.bool_or(F.col("renewal") <= F.col("created") + wait), F.lit(False)).alias("recovered")
+    )
+    counts = sales.groupBy("hub_id", "hub_site", "year", "month").agg(
+        F.count("*").alias("failed"), F.count_if("recovered").alias("recovered")
+    )
+    return counts.withColumn("recovery_rate", F.lit(100.0) * F.col("recovered") / F.col("failed"))

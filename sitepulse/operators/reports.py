@@ -416,6 +416,33 @@ def report_insights(panel: DataFrame, context: DataFrame, identity: DataFrame) -
     return out.select(*SITE, "date", "_s.section", "_s.ordinal", "_s.text")
 
 
+def quarterly_insights(changes: DataFrame, weather: DataFrame) -> DataFrame:
+    """The quarterly report's sentences per site as (ordinal, text) rows; one whose number is missing is left out.
+
+    `changes` has each site's quarter with its changes on the quarter before, `weather` the quarter's optimal days.
+    """
+
+    def number(value: Column, places: int) -> Column:
+        exact = F.bround(value, places).cast(f"decimal(38,{places})")  # as a decimal, zero has no minus sign
+        return exact.cast("string")
+
+    changed = lambda name: number(F.col(f"qoq_{name}"), 1)
+    quarter = F.format_string("Quarter %d %d", "quarter", "year")
+    texts = [
+        F.concat(F.lit("Total wash volume changed by "), changed("total_wash_counts"), F.lit("% compared to last quarter")),
+        F.concat(F.lit("Total revenue changed by "), changed("total_wash_revenue"), F.lit("%")),
+        F.concat(F.lit("Average churn rate changed by "), changed("churn_rate"), F.lit("% compared to last quarter")),
+        F.concat(F.lit("Average capture rate changed by "), changed("capture_rate"), F.lit("%")),
+        F.concat(quarter, F.lit(" experienced approximately "), number(F.col("optimal_days"), 0), F.lit(" days of optimal car wash weather")),
+        F.concat(
+            F.format_string("Site %d washed approximately ", "hub_site"), number(F.col("avg_washes_per_optimal_day"), 0),
+            F.lit(" cars per optimal wash day in "), quarter, F.lit("."),
+        ),
+    ]
+    rows = changes.join(weather, [*SITE, "year", "quarter"], "left").select(*SITE, F.posexplode(F.array(*texts)).alias("place", "text"))
+    return rows.where("text IS NOT NULL").select(*SITE, (F.col("place") + 1).alias("ordinal"), "text")
+
+
 def identity_frame(directory: DataFrame, hubs: DataFrame) -> DataFrame:
     """Site identity fields of the documents, keyed by (hub_id, hub_site)."""
     return directory.join(hubs.select("hub_id", F.col("hub_name").alias("hub_name_raw")), "hub_id", "inner").select(

@@ -177,11 +177,12 @@ def retail_package_lines(joined: DataFrame, columns: Sequence[str] = WASH_LINE_C
     partitioning of the join, so the facts are read once.
     """
     redeems = F.coalesce(F.col("reportcategory") == F.col("redemption_category"), F.lit(False))
+    package = F.array_contains("package_categories", F.col("reportcategory"))
     sale = Window.partitionBy("hub_id", "hub_site", "sale_id")
     return (
-        joined.withColumn("member_sale", F.max(redeems).over(sale))
-        .where(~F.col("member_sale"))
-        .where(F.array_contains("package_categories", F.col("reportcategory")))
+        joined.where(redeems | package)  # other lines decide nothing, so they need no sorting
+        .withColumn("member_sale", F.max(redeems).over(sale))
+        .where(~F.col("member_sale") & package)
         .where(~F.coalesce(F.array_contains("excluded_items", F.col("name")), F.lit(False)))
         .select(*columns)
     )

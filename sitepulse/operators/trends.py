@@ -211,6 +211,12 @@ def metric_matrix(
     return wide.select(*keys, *label, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in column_values])
 
 
+def metric_by_site(kpis: DataFrame, metric: str) -> DataFrame:
+    """One row per hub and month, with a map from each of its site numbers to the metric."""
+    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("hub_site", metric))))
+    return kpis.groupBy("hub_id", "date").agg(entries.alias("sites")).select("hub_id", "date", chart_month_label("date").alias("label"), "sites")
+
+
 def site_month_spine(kpis: DataFrame) -> DataFrame:
     """Every calendar month of each site between its first and last KPI month."""
     bounds = kpis.groupBy(*SITE).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))

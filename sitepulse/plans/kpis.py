@@ -11,6 +11,7 @@ stores its result (partitioned by hub_id) for the report jobs to reuse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_PERIOD, PASS_STATUSES, REPORT_CATEGORIES, ReportPeriod
 from sitepulse.functions.columns import normalize_name
@@ -59,11 +60,27 @@ def active_members_approx(spark: SparkSession, root: str, period: ReportPeriod =
     return mem_ops.active_members_approx(pass_events(spark, root, period))
 
 
+def period_members_approx(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
+    """Approximate distinct members per month, quarter and year, per site and hub, from one stored sketch per site and month."""
+    sketches = mem_ops.member_sketches(pass_events(spark, root, period))
+    return mem_ops.period_members(store(sketches, f"{work_dir(spark, root, out)}/member_sketches", ["hub_id"], cluster=True))
+
+
 def membership_cohort_retention(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Share of the members joining in a month who still redeem 1, 3, 6 and 12 months later, per site."""
     return mem_ops.cohort_retention(pass_events(spark, root, period))
 
 
+def failed_charge_recovery(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Share of failed membership charges that the member makes good within 30 days, per site and month."""
+    t = Tables(spark, root, period.hubs)
+    columns = [*mem_ops.PASS_COLUMNS, "created"]
+    events = mem_ops.pass_events(t.salepasses, t.sites, t.plantype, t.sale, period.history_start, columns)
+    return mem_ops.failed_charge_recovery(events, Tables(spark, root).sale.agg(F.max("created")).scalar())
+
+
 def kpi_base(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Category pivot joined to the membership roll-up over the KPI months."""
     return kpi_ops.kpi_base(
@@ -377,3 +394,26 @@ pooled AS (
 SELECT division, year, month, make_date(year, month, 1) AS date, n_hubs, n_sites,
        {KPI_FORMULAS_SQL}
 FROM pooled"""
+
+
+FAILED_CHARGE_RECOVERY_SQL = """
+WITH events AS (
+  SELECT p.hub_id, p.site, p.saleid, p.status, s.created, s.customercode, year(s.logdate) AS year, month(s.logdate) AS month
+  FROM salepasses p
+  JOIN sites st ON st.hub_id = p.hub_id AND st.hub_site = p.site
+  JOIN sale s ON s.hub_id = p.hub_id AND s.site = p.site AND s.objid = p.saleid
+  WHERE s.logdate >= DATE '2021-01-01' AND s.customercode IS NOT NULL
+),
+failed AS (
+  SELECT hub_id, site, saleid, year, month, bool_or(EXISTS (
+    SELECT 1 FROM events r
+    WHERE r.status = 3 AND r.hub_id = f.hub_id AND r.customercode = f.customercode
+      AND r.created > f.created AND r.created <= f.created + INTERVAL 720 HOUR)) AS recovered
+  FROM events f
+  WHERE status IN (110, 120, 130) AND created <= (SELECT MAX(created) FROM sale) - INTERVAL 720 HOUR
+  GROUP BY ALL
+)
+SELECT hub_id, site AS hub_site, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       COUNT(*) AS failed, COUNT(*) FILTER (WHERE recovered) AS recovered,
+       100.0 * COUNT(*) FILTER (WHERE recovered) / COUNT(*) AS recovery_rate
+FROM failed GROUP BY ALL"""

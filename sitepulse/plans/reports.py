@@ -16,7 +16,7 @@ from sitepulse.operators import reports as ops
 from sitepulse.operators import traffic as traffic_ops
 from sitepulse.operators import trends as trend_ops
 from sitepulse.operators import weather as weather_ops
-from sitepulse.plans import context, index, packages, traffic
+from sitepulse.plans import context, index, packages, traffic, trends
 from sitepulse.plans.common import store, work_dir
 from sitepulse.plans.kpis import materialized_kpis
 from sitepulse.sources.tables import Tables
@@ -187,3 +187,30 @@ def report_insights(
     return ops.report_insights(panel, ctx, identity)
 
 
+
+
+def quarterly_insights(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The quarterly report's sentences on volume, revenue, churn, capture and weather, for every site."""
+    return ops.quarterly_insights(trends.site_qoq(spark, root, period), traffic.quarter_weather_summary(spark, root, period))
+
+
+def _insight(value: str, places: int, before: str, after: str) -> str:
+    """A sentence around a number that is rounded half-even; adding 0 removes the sign of a negative zero."""
+    return f"'{before}' || printf('%.{places}f', CAST(round_even({value}, {places}) + 0 AS DOUBLE)) || '{after}'"
+
+
+# Reference SQL (DuckDB).
+QUARTERLY_INSIGHTS_SQL = f"""
+WITH changes AS ({trends.SITE_QOQ_SQL}), weather AS ({traffic.QUARTER_WEATHER_SUMMARY_SQL}),
+texts AS (
+  SELECT c.hub_id, c.hub_site, unnest([1, 2, 3, 4, 5, 6]) AS ordinal, unnest([
+    {_insight("qoq_total_wash_counts", 1, "Total wash volume changed by ", "% compared to last quarter")},
+    {_insight("qoq_total_wash_revenue", 1, "Total revenue changed by ", "%")},
+    {_insight("qoq_churn_rate", 1, "Average churn rate changed by ", "% compared to last quarter")},
+    {_insight("qoq_capture_rate", 1, "Average capture rate changed by ", "%")},
+    {_insight("optimal_days", 0, "Quarter 2 2023 experienced approximately ", " days of optimal car wash weather")},
+    'Site ' || c.hub_site || {_insight("avg_washes_per_optimal_day", 0, " washed approximately ", " cars per optimal wash day in Quarter 2 2023.")}
+  ]) AS text
+  FROM changes c LEFT JOIN weather w ON w.hub_id = c.hub_id AND w.hub_site = c.hub_site AND w.year = c.year AND w.quarter = c.quarter
+)
+SELECT * FROM texts WHERE text IS NOT NULL"""

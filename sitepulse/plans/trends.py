@@ -3,6 +3,8 @@ trailing means, monthly changes, peers, snapshots, spines and channel mix."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +55,13 @@ def peer_average(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_
 
 
 def metric_matrix(
-    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, metric: str = "total_wash_counts"
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, metric: str = "total_wash_counts", hub: int | None = None
 ) -> DataFrame:
-    """Month-by-site table of one KPI per hub, one column per site number.
-
-    The site numbers come from the site directory (bounded by the largest hub),
-    so the pivot needs no discovery pass over the facts.
-    """
-    numbers = sorted(
-        r[0] for r in Tables(spark, root, period.hubs).sites.select("hub_site").distinct().collect() if r[0] is not None
-    )
+    """Month-by-site table of one KPI: a map from site number to value per hub and month, or for one `hub` a column per site."""
+    if hub is None:
+        return ops.metric_by_site(site_kpi_frame(spark, root, period), metric)
+    period = replace(period, hubs=(hub,))
+    numbers = sorted(r.hub_site for r in Tables(spark, root, period.hubs).sites.select("hub_site").collect())
     return ops.metric_matrix(site_kpi_frame(spark, root, period), metric, numbers)
 
 

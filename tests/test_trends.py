@@ -31,12 +31,12 @@ def test_matches_reference_sql(spark, sf001, name):
     assert assert_same(job(spark, sf001), sf001, sql) > 0
 
 
-def test_metric_matrix_has_one_column_per_site(spark, sf001):
-    m = trends.metric_matrix(spark, sf001)
-    site_cols = [c for c in m.columns if c.startswith("site_")]
-    assert site_cols
-    kp = trends.site_kpi_frame(spark, sf001)
-    # every non-null cell equals the KPI of that hub, month and site
-    longs = kp.select("hub_id", "date", "hub_site", "total_wash_counts").collect()
-    cells = {(r.hub_id, r.date, int(c[5:])): r[c] for r in m.collect() for c in site_cols if r[c] is not None}
-    assert cells == {(r.hub_id, r.date, r.hub_site): r.total_wash_counts for r in longs if r.total_wash_counts is not None}
+def test_metric_matrix_holds_every_value_by_hub_and_site(spark, sf001):
+    rows = trends.site_kpi_frame(spark, sf001).select("hub_id", "date", "hub_site", "total_wash_counts").collect()
+    want = {(r.hub_id, r.date, r.hub_site): r.total_wash_counts for r in rows}
+    got = {(r.hub_id, r.date, site): n for r in trends.metric_matrix(spark, sf001).collect() for site, n in r.sites.items()}
+    assert got == want
+    hub = rows[0].hub_id
+    one = trends.metric_matrix(spark, sf001, hub=hub)
+    cells = {(hub, r.date, int(c[5:])): r[c] for r in one.collect() for c in one.columns if c.startswith("site_") and r[c] is not None}
+    assert cells == {k: n for k, n in want.items() if k[0] == hub and n is not None}
