@@ -22,8 +22,10 @@ pigeonhole principle, many segments must agree:
 
 Equal sets are one class from the start. In a crowded segment the members are
 first compared with one of them only, drawn anew for each segment, so that a group of
-near copies grows together over its many segments; then just members of different
-components are compared with each other. So a group of thousands of near copies costs a
+near copies grows together over its many segments. Then just members of different
+components are compared with each other. For these, step 3 is done again with only the segments that
+a set shares with other components: as it leaves out as many as before, few or none are left, and
+a pair rarely meets twice. So a group of thousands of near copies costs a
 number of comparisons that follows its size, while no link that joins two
 components is missed.
 """
@@ -45,7 +47,7 @@ from sitepulse.llm.words import NOT_SPACE, find_words, mix, shingles, texts
 
 #: Sets up to this size also use keys with one element left out.
 DELETION_SIZE = 64
-_SEGMENT_BITS, _BAND_BITS = 20, 6
+_BAND_BITS = 6
 #: Columns of 64 places each of a set's parity sketch.
 PARITY = [f"parity{i}" for i in range(8)]
 
@@ -62,6 +64,8 @@ def _bands() -> tuple[np.ndarray, np.ndarray]:
 
 
 TOP, SEGMENTS = _bands()
+#: Bits that a key needs for its segment's number, above those for the band; the rest is a hash.
+_SEGMENT_BITS = np.array([int(m).bit_length() for m in SEGMENTS])
 
 
 def _keys(values: np.ndarray) -> np.ndarray:
@@ -79,9 +83,9 @@ def _keys(values: np.ndarray) -> np.ndarray:
         total, at = low + (high << np.uint64(32)), np.arange(m)
         if TOP[band] <= DELETION_SIZE:
             total, at = np.concatenate([total, total[segment] - values]), np.concatenate([at, segment])
-        place = (np.uint64(band) << np.uint64(_SEGMENT_BITS)) + (at % (1 << _SEGMENT_BITS)).astype(np.uint64)
+        place = (at.astype(np.uint64) << np.uint64(_BAND_BITS)) + np.uint64(band)
         key = mix(total + place * np.uint64(0xD6E8FEB86659FD93))
-        out.append((key << np.uint64(_SEGMENT_BITS + _BAND_BITS)) + place)
+        out.append((key << np.uint64(_SEGMENT_BITS[band] + _BAND_BITS)) + place)
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
@@ -156,11 +160,12 @@ def _band_value(values: np.ndarray, band: Column) -> Column:
 
 
 def _shared_segments(rows: DataFrame) -> DataFrame:
-    """Keys that at least two classes have, with `kept` where a class must look for partners."""
+    """Keys that at least two of the given sets have, with `kept` where a set must look for partners."""
     crowd = Window.partitionBy("key")
     rows = rows.withColumn("crowd", F.count("*").over(crowd)).where("crowd > 1")
-    band = F.shiftrightunsigned("key", _SEGMENT_BITS).bitwiseAND((1 << _BAND_BITS) - 1)
-    rows = saved(rows.withColumns({"band": band, "segment": F.col("key").bitwiseAND((1 << _SEGMENT_BITS) - 1)}))
+    band = F.col("key").bitwiseAND((1 << _BAND_BITS) - 1)
+    segment = F.shiftrightunsigned("key", _BAND_BITS).bitwiseAND(_band_value((1 << _SEGMENT_BITS) - 1, band))
+    rows = saved(rows.withColumns({"band": band, "segment": segment}))
     top = _band_value(TOP, F.col("band"))
     differ = F.floor((F.col("size") + F.least("size", top)) / 9)
     need = _band_value(SEGMENTS, F.col("band")) - F.when(top <= DELETION_SIZE, F.floor(differ / 2)).otherwise(differ)
@@ -171,10 +176,17 @@ def _shared_segments(rows: DataFrame) -> DataFrame:
         rows.repartition("node", "band")
         .withColumn("cost", cost)
         .withColumn("kept", rank >= need)
-        .select("key", "node", "size", "kept")
+        .drop("crowd", "band", "segment", "cost")
     )
 
 
+def _mixed(rows: DataFrame) -> DataFrame:
+    """Rows of the keys that sets of several components have, with the component `main` that most of them are in."""
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+    return rows.join(main.where("parts > 1").drop("parts"), "key")
+
+
 def _too_singular(sets: DataFrame) -> DataFrame:
     """Sets of which over a fifth of the elements are in no other of the given sets: they can link to none of them."""
     alone = sets.select("node", F.explode("grams").alias("gram")).groupBy("gram").agg(
@@ -236,10 +248,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = _arrays(docs, length, copied, False, _keys).union(
         _arrays(docs, length, copied, True, _keys).groupBy("node").agg(F.first("size"), F.first("values"))
     )
-    rows = saved(_shared_segments(classes.select(F.explode("values").alias("key"), "node", "size")))
-    kept_keys = rows.where("kept").select("key").distinct()
+    shared = saved(_shared_segments(classes.select(F.explode("values").alias("key"), "node", "size")))
+    kept_keys = shared.where("kept").select("key").distinct()
     hub = F.min(F.struct(F.xxhash64("node", "key").alias("draw"), "node")).over(Window.partitionBy("key"))
-    rows = saved(rows.join(kept_keys, "key", "left_semi").withColumn("hub", hub["node"]))
+    rows = saved(shared.join(kept_keys, "key", "left_semi").withColumn("hub", hub["node"]))
     members = saved(rows.select("node").distinct())
     involved = table_of(found.join(members, "node", "left_semi").groupBy("node").agg(F.min_by("bit", "id").alias("bit")))
     sets = _arrays(docs, length, involved, True).join(members, "node", "left_semi")
@@ -247,11 +259,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     first = saved(_links(rows.where("kept and node <> hub").select(*_pair("node", "hub")).distinct(), sets))
     part = components(first)
-    rows = rows.join(part, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    rows = saved(rows.join(main.where("parts > 1"), "key"))
-    rows = saved(rows.join(_too_singular(sets.join(rows, "node", "left_semi")), "node", "left_anti"))
+    rows = _mixed(rows.join(part, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    open_ = saved(rows.select("node", "component").distinct())
+    open_ = saved(open_.join(_too_singular(sets.join(open_, "node", "left_semi")), "node", "left_anti"))
+    rows = _shared_segments(_mixed(shared.drop("kept").join(open_, "node")))
     rows = saved(rows.join(_parities(sets.join(rows, "node", "left_semi")), "node"))
     other = rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "main", *PARITY)))
     pairs = (

@@ -6,6 +6,9 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
+from sitepulse.llm import jaccard
 from sitepulse.llm.jaccard import jaccard_components
 
 
@@ -48,3 +51,16 @@ def test_components_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_very_long_near_copies_share_enough_segments():
+    rng = np.random.default_rng(1)
+    one = np.unique(rng.integers(0, 1 << 63, 7_000_000, dtype=np.uint64) * np.uint64(2))
+    other = np.unique(np.concatenate([one[len(one) // 9 :], one[: len(one) // 99] + np.uint64(1)]))
+    assert 10 * len(np.intersect1d(one, other)) > 8 * len(np.union1d(one, other))
+    band = int(np.searchsorted(jaccard.TOP, len(one)))
+    segments = int(jaccard.SEGMENTS[band])
+    keys = [jaccard._keys(x) for x in (one, other)]
+    keys = [k[k & np.uint64(63) == band] for k in keys]
+    assert segments > 1 << 20 and len(np.unique(keys[0])) == segments
+    assert len(np.intersect1d(*keys)) >= segments - (len(one) + len(other)) // 9
