@@ -2,10 +2,11 @@
 
 The field labels each token as the beginning or inside of a secret, or outside of one.
 It sees the token's shape, the words and signs beside it and how many tokens with digits the text
-has, but not the patterns. It learns from what the patterns find in a
-bounded sample, and so recognises secrets in other spellings. Tokens that are outside
-whatever their neighbours are need no decoding; Viterbi runs over what is left. A
-learned secret holds a digit at least.
+has, but not the patterns. It learns from the values that the patterns find in a
+bounded sample, and from the same places with random values of other alphabets and lengths. In half of all places the words are hidden, so the field must tell a secret by its shape and the
+signs around it, and recognises secrets behind names that no pattern lists. Words that it never learned count as hidden ones.
+Tokens that are outside whatever their neighbours are need no decoding; Viterbi runs over what is left. A
+learned secret has 12 characters at least, a digit and a letter among them.
 """
 
 from __future__ import annotations
@@ -36,8 +37,24 @@ _KIND[[*range(0x41, 0x5B)]] = 2
 _KIND[[*range(0x61, 0x7B), *range(0x80, 0x100)]] = 4
 _KIND[[*b"+/_-"]] = 8
 
+#: Alphabets of the values that are made up for training, and what stands between a name and its value.
+_ALPHABETS = [
+    np.frombuffer(x, np.uint8)
+    for x in (
+        b"0123456789abcdef",
+        b"0123456789abcdefghijklmnopqrstuvwxyz",
+        b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+        b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+        b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-",
+    )
+]
+
+_SIGNS = (b": ", b"=", b" = ", b" => ", b"='", b': "', b" ")
+
 _WORD_ROWS = 1 << 14
 N_ROWS = 1024 + 3 * _WORD_ROWS
+#: The rows of hidden words, for the columns from the fifth on.
+_HIDDEN = 1024 + _WORD_ROWS * np.arange(3)
 _REACH = 8
 
 
@@ -93,11 +110,40 @@ def _features(part: Texts, words: Words) -> np.ndarray:
     ]) if n else np.empty((0, 7), np.int64)
 
 
-def _labels(part: Texts, words: Words) -> np.ndarray:
-    """0 outside, 1 begin, 2 inside, from the patterns."""
-    out = np.zeros(len(words.key), np.int64)
-    for i, _, a, b in sorted(pattern_spans(part)):
+def _values(part: Texts) -> list[tuple[int, int]]:
+    """Begin and end of every secret that the patterns find; of an assignment only the value."""
+    found = []
+    for i, kind, a, b in pattern_spans(part):
         a, b = a + int(part.offsets[i]), b + int(part.offsets[i])
+        found.append((b - len(ASSIGN.match(part.data[a:b].tobytes())[2]) if kind == 0 else a, b))
+    return sorted(found)
+
+
+def _with_other_values(part: Texts, values: list[tuple[int, int]]) -> Iterator[tuple[Texts, list[tuple[int, int]]]]:
+    """Each text that holds any of the values, with random ones of other alphabets and lengths in their place, and other signs before them."""
+    owner = np.searchsorted(part.offsets, [a for a, _ in values], "right") - 1
+    for i in np.unique(owner):
+        at, end = part.offsets[i : i + 2].tolist()
+        draw = np.random.default_rng(int(part.data[at:end].sum()))
+        pieces, new, size = [], [], 0
+        for a, b in (values[k] for k in np.flatnonzero(owner == i)):
+            if a < at:
+                continue
+            signs = next((a - k for k in range(a, at, -1) if part.data[k - 1] not in b" =:\"'"), 0)
+            sign = np.frombuffer(_SIGNS[draw.integers(len(_SIGNS))], np.uint8)
+            value = draw.choice(_ALPHABETS[draw.integers(len(_ALPHABETS))], draw.integers(12, 48))
+            pieces += [part.data[at : a - signs], sign, value]
+            size += a - signs - at + len(sign) + len(value)
+            new.append((size - len(value), size))
+            at = b
+        data = np.concatenate([*pieces, part.data[at:end]])
+        yield Texts(0, data, np.array([0, len(data)])), new
+
+
+def _labels(words: Words, values: list[tuple[int, int]]) -> np.ndarray:
+    """0 outside, 1 begin, 2 inside."""
+    out = np.zeros(len(words.key), np.int64)
+    for a, b in values:
         x, y = np.searchsorted(words.end, a, "right"), np.searchsorted(words.start, b)
         out[x:y] = np.where(out[x:y] == 0, 2, out[x:y])
         if x < y and (x == 0 or out[x - 1] == 0 or out[x] != 2):
@@ -105,33 +151,43 @@ def _labels(part: Texts, words: Words) -> np.ndarray:
     return out
 
 
-def fit_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000, windows: int = 20_000) -> Chain:
-    """Learn from about `sample` documents, chosen by the hash of their id, and at most `windows` places in them."""
+def fit_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 20_000, windows: int = 10_000) -> Chain:
+    """Learn from about `sample` documents, chosen by the hash of their id, and at most `windows` places in them.
+
+    The places are chosen by the hash of their words, so every run learns the same. They hold secrets, other tokens with
+    digits and ordinary text.
+    """
     part_of = min(1.0, sample / max(docs.count(), 1))
+    kinds = pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for part in texts(batch.column(0)):
+            found = ((part, _values(part)) for part in texts(batch.column(0)))
+            for part, values in (x for one in found for x in (one, *_with_other_values(*one))):
                 words = find_words(part, _TOKEN)
-                rows, labels = _features(part, words), _labels(part, words)
+                rows, labels = _features(part, words), _labels(words, values)
                 ends = np.searchsorted(words.first, np.arange(len(labels)), "right")
-                centre = np.union1d(np.flatnonzero(labels == 1), np.arange(0, len(labels), 997))
-                for c in centre.tolist():
+                digits = np.concatenate([[0], np.cumsum(_KIND[part.data] == 1)])
+                numbered = (digits[words.end] > digits[words.start]) & (labels == 0) & (words.key % np.uint64(8) == 0)
+                for c in np.flatnonzero((labels == 1) | numbered | (words.key % np.uint64(997) == 0)).tolist():
                     a, b = max(c - _REACH, words.first[ends[c] - 1]), min(c + _REACH, words.first[ends[c]])
-                    out.append((rows[a:b].ravel().tolist(), labels[a:b].tolist()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x for x, _ in out], pa.list_(pa.int32())), pa.array([y for _, y in out], pa.list_(pa.int32()))], ["rows", "labels"]
-            )
+                    draw = int(words.key[a:b].sum(dtype=np.uint64) >> np.uint64(1))
+                    if draw % 2:
+                        rows[a:b, 4:] = _HIDDEN
+                    out.append((draw, rows[a:b].ravel().tolist(), labels[a:b].tolist()))
+            columns = zip(*out) if out else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], ["draw", "rows", "labels"])
 
     chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < int(part_of * (1 << 20)) + 1)
-    found = chosen.select(text_col).mapInArrow(places, "rows array<int>, labels array<int>").limit(windows).toPandas()
+    found = chosen.select(text_col).mapInArrow(places, "draw bigint, rows array<int>, labels array<int>")
+    found = found.dropDuplicates(["draw"]).orderBy("draw").limit(windows).toPandas()
     if not len(found):
         return Chain(np.zeros((N_ROWS, 3), np.float32), np.zeros((3, 3)))
     length = found["labels"].map(len).to_numpy()
     rows, labels = np.concatenate(found["rows"].to_numpy()).astype(np.int64), np.concatenate(found["labels"].to_numpy())
     owner = np.repeat(np.arange(len(labels)), len(rows) // max(len(labels), 1))
-    return Chain.fit(rows, owner, labels.astype(np.int64), length, N_ROWS, 3)
+    return Chain.fit(rows, owner, labels.astype(np.int64), length, N_ROWS, 3, steps=200)
 
 
 def _learned_spans(part: Texts, model: Chain) -> Iterator[tuple[int, int, int, int]]:
@@ -139,6 +195,8 @@ def _learned_spans(part: Texts, model: Chain) -> Iterator[tuple[int, int, int, i
     rows = _features(part, words)
     if not len(rows):
         return
+    unknown = ~model.weights[rows[:, 4:]].any(2)
+    rows[:, 4:][unknown] = np.broadcast_to(_HIDDEN, unknown.shape)[unknown]
     score = model.weights[rows].sum(1)
     sway = 2 * (model.moves.max() - model.moves.min())
     open_ = score[:, 0] - score[:, 1:].max(1) <= sway
@@ -153,10 +211,10 @@ def _learned_spans(part: Texts, model: Chain) -> Iterator[tuple[int, int, int, i
     label = model.best(score[at].astype(float), np.diff(cut))
     marked = np.flatnonzero(label)
     new = (label[marked] == 1) | ~np.isin(marked - 1, marked) | np.isin(marked, cut)
-    digits = np.concatenate([[0], np.cumsum(_KIND[part.data] == 1)])
     for group in np.split(marked, np.flatnonzero(new)[1:]) if len(marked) else []:
-        if digits[words.end[at[group[-1]]]] == digits[words.start[at[group[0]]]]:
-            continue  # a name without a value
+        kinds = _KIND[part.data[words.start[at[group[0]]] : words.end[at[group[-1]]]]]
+        if len(kinds) < 12 or not (kinds == 1).any() or not (kinds & 6).any():
+            continue
         i, base = int(owner[group[0]]), int(part.offsets[owner[group[0]]])
         yield i, 3, int(words.start[at[group[0]]]) - base, int(words.end[at[group[-1]]]) - base
 

@@ -79,6 +79,8 @@ class Discriminant:
 
     @classmethod
     def of_moments(cls, count: np.ndarray, total: np.ndarray, square: np.ndarray, shrink: float) -> Discriminant:
+        if count.min() == 0:  # nothing to tell apart
+            return cls(np.empty((0, N_FEATURES)), np.empty(0), np.empty(0), 500.0 * float(np.sign(count[1] - count[0])))
         mean = total / count[:, None]
         spread = square / count[:, None, None] - mean[:, :, None] * mean[:, None, :]
         pooled = (spread * count[:, None, None]).sum(0) / count.sum()
@@ -92,6 +94,8 @@ class Discriminant:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of class 1. The statistics of a text of few words say little, so they count for less."""
+        if not len(self.mean):
+            return np.full(len(x), 1 / (1 + np.exp(np.clip(-self.odds, -500, 500))))
         log = [c - np.square((x - m) @ f.T).sum(1) / 2 for m, f, c in zip(self.mean, self.factor, self.constant)]
         n_words = np.expm1(x[:, 0])
         odds = self.odds + (log[1] - log[0]) * n_words / (n_words + FEW_WORDS)
@@ -101,7 +105,10 @@ class Discriminant:
 def fit_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", text_col: str = "text", shrink: float = 0.02
 ) -> Discriminant:
-    """Fit on all rows of `docs` with a label 0 or 1; only sums per class reach the driver."""
+    """Fit on all rows of `docs` with a label 0 or 1; only sums per class reach the driver.
+
+    If all labels are the same, every text gets that label with certainty; without labels, every score is 0.5.
+    """
 
     @F.arrow_udf("array<double>")
     def vector(text: pa.Array) -> pa.Array:
@@ -125,9 +132,7 @@ def fit_quality(
 
     sums = rows.select("x", "label").mapInArrow(moments, "at bigint, value double").groupBy("at").agg(F.sum("value").alias("value"))
     found = sums.orderBy("at").toPandas()["value"].to_numpy()
-    if not len(found) or found.reshape(2, -1)[:, 0].min() == 0:
-        raise ValueError(f"Both values of {label} are needed to fit")
-    found = found.reshape(2, -1)
+    found = (found if len(found) else np.zeros(2 * (1 + N_FEATURES + N_FEATURES**2))).reshape(2, -1)
     square = found[:, 1 + N_FEATURES :].reshape(2, N_FEATURES, N_FEATURES)
     return Discriminant.of_moments(found[:, 0], found[:, 1 : 1 + N_FEATURES], square, shrink)
 
