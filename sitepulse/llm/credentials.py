@@ -162,22 +162,23 @@ def fit_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
             found = ((part, _values(part)) for part in texts(batch.column(0)))
             for part, values in (x for one in found for x in (one, *_with_other_values(*one))):
                 words = find_words(part, _TOKEN)
-                rows, labels = _features(part, words), _labels(words, values)
+                rows, labels = _features(part, words).astype(np.int32), _labels(words, values).astype(np.int32)
                 ends = np.searchsorted(words.first, np.arange(len(labels)), "right")
                 digits = np.concatenate([[0], np.cumsum(_KIND[part.data] == 1)])
                 numbered = (digits[words.end] > digits[words.start]) & (labels == 0) & (words.key % np.uint64(8) == 0)
+                out = []
                 for c in np.flatnonzero((labels == 1) | numbered | (words.key % np.uint64(997) == 0)).tolist():
                     a, b = max(c - _REACH, words.first[ends[c] - 1]), min(c + _REACH, words.first[ends[c]])
                     draw = int(words.key[a:b].sum(dtype=np.uint64) >> np.uint64(1))
+                    place = rows[a:b].copy()
                     if draw % 2:
-                        rows[a:b, 4:] = _HIDDEN
-                    out.append((draw, rows[a:b].ravel().tolist(), labels[a:b].tolist()))
-            columns = zip(*out) if out else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], ["draw", "rows", "labels"])
+                        place[:, 4:] = _HIDDEN
+                    out.append((draw, place.ravel(), labels[a:b]))
+                if out:  # part by part, so that a task never holds many places
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], ["draw", "rows", "labels"])
 
     chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < int(part_of * (1 << 20)) + 1)
     found = chosen.select(text_col).mapInArrow(places, "draw bigint, rows array<int>, labels array<int>")
