@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.plans import context, documents, index, kpis, packages, reports, storage, traffic, trends
+from sitepulse.plans import accounts, context, documents, index, kpis, packages, reports, storage, traffic, trends
 from sitepulse.streaming import reports as stream
 from sitepulse.streaming import volume
 
@@ -36,6 +36,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "period_members_approx": kpis.period_members_approx,
     "membership_cohort_retention": kpis.membership_cohort_retention,
     "failed_charge_recovery": kpis.failed_charge_recovery,
+    "recurring_revenue_movement": accounts.recurring_revenue_movement,
+    "retail_member_conversion": accounts.retail_member_conversion,
+    "redemption_reconciliation": accounts.redemption_reconciliation,
     "yoy_monthly": trends.yoy_monthly,
     "site_qoq": trends.site_qoq,
     "hub_qoq": trends.hub_qoq,
@@ -66,6 +69,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "package_movers_monthly": packages.package_movers_monthly,
     "weekday_counts": traffic.weekday_counts,
     "hour_counts": traffic.hour_counts,
+    "busiest_hour": traffic.busiest_hour,
     "weekday_profile": traffic.weekday_profile,
     "hour_profile": traffic.hour_profile,
     "weekday_extremes": traffic.weekday_extremes,

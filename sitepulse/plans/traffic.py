@@ -32,6 +32,12 @@ def hour_counts(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_P
     return ops.hour_counts(_lines(spark, root, period))
 
 
+def busiest_hour(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The most cars that each site washed within any 60 minutes of a month."""
+    t = Tables(spark, root, period.hubs)
+    return ops.busiest_hour(ops.wash_category_lines(t.sale, t.saleitems, t.item, t.itemrptcategory, t.sites, t.hubs, (*ops.LINE_COLUMNS, "sale_id")))
+
+
 def weekday_profile(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Average monthly wash count per weekday over the report quarter."""
     return ops.weekday_profile(weekday_counts(spark, root, period), period.quarter_start, period.quarter_end)
@@ -111,6 +117,26 @@ hour_counts AS (
   FROM wash_category_lines GROUP BY ALL
 )"""
 
+BUSIEST_HOUR_SQL = """
+WITH cars AS (
+  SELECT DISTINCT s.hub_id, s.site AS hub_site, s.objid, s.created
+  FROM sale s
+  JOIN saleitems li ON li.hub_id = s.hub_id AND li.site = s.site AND li.saleid = s.objid
+  JOIN item it ON it.hub_id = s.hub_id AND it.objid = li.item
+  JOIN itemrptcategory c ON c.hub_id = s.hub_id AND c.objid = it.reportcategory
+  JOIN sites st ON st.hub_id = s.hub_id AND st.hub_site = s.site
+  JOIN hubs h ON h.hub_id = s.hub_id
+  WHERE s.logdate IS NOT NULL AND c.objid = h.wash_category
+),
+hours AS (
+  SELECT a.hub_id, a.hub_site, a.objid, a.created, COUNT(*) AS n
+  FROM cars a JOIN cars b ON b.hub_id = a.hub_id AND b.hub_site = a.hub_site
+    AND b.created >= a.created AND b.created < a.created + INTERVAL 60 MINUTE
+  GROUP BY ALL
+)
+SELECT hub_id, hub_site, CAST(year(created) AS INTEGER) AS year, CAST(month(created) AS INTEGER) AS month, n AS peak_cars, created AS peak_start
+FROM hours QUALIFY ROW_NUMBER() OVER (PARTITION BY hub_id, hub_site, year(created), month(created) ORDER BY n DESC, created) = 1"""
+
 _HOUR_LABEL = "CAST((hour + 11) % 12 + 1 AS VARCHAR) || CASE WHEN hour < 12 THEN 'AM' ELSE 'PM' END"
 _Q2 = "make_date(year, month, 1) BETWEEN DATE '2023-04-01' AND DATE '2023-06-01'"
 
