@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitepulse.config import DEFAULT_PERIOD, ReportPeriod
 from sitepulse.plans import accounts, context, documents, index, kpis, packages, reports, storage, traffic, trends
 from sitepulse.streaming import reports as stream
 from sitepulse.streaming import volume
@@ -36,6 +39,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "period_members_approx": kpis.period_members_approx,
     "membership_cohort_retention": kpis.membership_cohort_retention,
     "failed_charge_recovery": kpis.failed_charge_recovery,
+    "restate_closed_months": kpis.restate_closed_months,
     "recurring_revenue_movement": accounts.recurring_revenue_movement,
     "retail_member_conversion": accounts.retail_member_conversion,
     "redemption_reconciliation": accounts.redemption_reconciliation,
@@ -85,6 +89,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "indicator_summary": context.indicator_summary,
     "site_economic_context": context.site_economic_context,
     "site_directory": context.site_directory,
+    "site_captions": context.site_captions,
     "site_geography": context.site_geography,
     "report_keys": context.report_keys,
     "read_report_documents": documents.read_report_documents,
@@ -114,6 +119,17 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def rows_of_site(
+    job: Callable[..., DataFrame], spark: SparkSession, root: str, hub: int, site: int | None = None, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """A job's rows for one hub, or for one of its sites, by its number in the hub.
+
+    Other hubs are not read. The hub's other sites are, where a site is compared with its peers; elsewhere Spark pushes the filter down.
+    """
+    rows = job(spark, root, replace(period, hubs=(hub,)))
+    return rows if site is None else rows.where(F.col("hub_site") == site)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the recommended settings that the session leaves unset."""
     for key, value in RECOMMENDED_CONF.items():

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.columns import hub_display_name, report_key
+from sitepulse.functions.columns import hub_display_name, report_key, title_month
 
 
 def site_directory(sites: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -20,6 +22,12 @@ def site_directory(sites: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
+def site_captions(directory: DataFrame, month: date) -> DataFrame:
+    """The two lines that identify a site on its report: its city, and hub, address and month in capitals, without what is unknown."""
+    line = F.upper(F.concat_ws(" \u2022 ", "hub_name", "address", title_month(F.lit(month))))
+    return directory.select("site_id", "hub_id", "hub_site", "city_line", line.alias("caption"))
+
+
 def site_geography(sites: DataFrame, geography: DataFrame) -> DataFrame:
     """Each site's state name, census division and region (NULL without a match)."""
     geo = geography.select("state", "state_name", "division", "region")

@@ -133,16 +133,17 @@ def package_share(
     end: date,
     thresholds: Mapping[str, float] = SHARE_THRESHOLDS,
     words: Sequence[str] = TIER_WORDS,
+    keys: Sequence[str] = SITE_CHANNEL,
 ) -> DataFrame:
-    """Each package's percentage of the period per site and channel; small shares merge into 'Other'."""
+    """Each package's percentage of the period per site and channel, or per hub and channel if `keys` say so; small shares merge into 'Other'."""
     q = counts.where(month_between(first_of_month(), start, end))
-    per_name = q.groupBy(*SITE_CHANNEL, "name").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(*SITE_CHANNEL)
+    per_name = q.groupBy(*keys, "name").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(*keys)
     shares = per_name.withColumn("share", share_pct(F.col("n"), F.sum("n").over(w))).where(
         F.col("share").isNotNull()
     )
-    return _merge_small(shares, SITE_CHANNEL, thresholds, words).select(
-        *SITE_CHANNEL, "name", "priority", "share"
+    return _merge_small(shares, keys, thresholds, words).select(
+        *keys, "name", "priority", "share"
     )
 
 

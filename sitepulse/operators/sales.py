@@ -99,7 +99,7 @@ def category_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def category_pivot(totals: DataFrame, categories: Sequence[str] = REPORT_CATEGORIES) -> DataFrame:
+def category_pivot(totals: DataFrame, categories: Sequence[str] = REPORT_CATEGORIES, fill_missing: bool = False) -> DataFrame:
     """One row per site-month with <category>_amount and <category>_count columns.
 
     Works on the per-category totals, so the lines are grouped once by a cheap
@@ -107,7 +107,8 @@ def category_pivot(totals: DataFrame, categories: Sequence[str] = REPORT_CATEGOR
     than one wide conditional aggregation over every line). The category list
     is passed to the pivot, so no job is needed to discover the values and
     every column exists even when no hub has that category. Ids that share a
-    name are summed. A category without rows in a month is NULL, not 0.
+    name are summed. A category without rows in a month is NULL, and so are the KPIs
+    that need it, unless `fill_missing` makes it 0.
     """
     kept = totals.where(F.col("category_name").isin(list(categories)))
     wide = (
@@ -118,8 +119,9 @@ def category_pivot(totals: DataFrame, categories: Sequence[str] = REPORT_CATEGOR
     cols = [F.col("hub_id"), F.col("site"), F.col("year"), F.col("month")]
     for c in categories:
         n = normalize_name(c)
-        cols.append(F.col(f"`{c}_amount`").cast("decimal(28,2)").alias(f"{n}_amount"))
-        cols.append(F.col(f"`{c}_count`").cast("bigint").alias(f"{n}_count"))
+        for measure, kind in (("amount", "decimal(28,2)"), ("count", "bigint")):
+            value = F.col(f"`{c}_{measure}`").cast(kind)
+            cols.append((F.coalesce(value, F.lit(0).cast(kind)) if fill_missing else value).alias(f"{n}_{measure}"))
     return wide.select(*cols)
 
 

@@ -22,9 +22,13 @@ SITE = ("hub_id", "hub_site")
 MAIN_KPIS = ("total_wash_counts", "total_wash_revenue", "revenue_per_car", "capture_rate", "churn_rate")
 
 
-def shifted(value: Column | str, keys: Sequence[str], index: str, n: int) -> Column:
-    """Value of the row exactly n index steps earlier in the same partition, else NULL."""
+def shifted(value: Column | str, keys: Sequence[str], index: str, n: int, align: str = "calendar") -> Column:
+    """Value of the row exactly n index steps earlier in the same partition, else NULL; with align="rows", of the nth row before."""
     v = F.col(value) if isinstance(value, str) else value
+    if align == "rows":
+        return F.lag(v, n).over(Window.partitionBy(*keys).orderBy(F.col(index)))
+    if align != "calendar":
+        raise ValueError(f"align must be 'calendar' or 'rows', not {align!r}")
     w = Window.partitionBy(*keys).orderBy(F.col(index)).rangeBetween(-n, -n)
     return F.first(v).over(w)
 
@@ -44,8 +48,9 @@ def yoy_monthly(
     cols: Sequence[str] = MAIN_KPIS,
     start: date | None = None,
     end: date | None = None,
+    align: str = "calendar",
 ) -> DataFrame:
-    """yoy_<col> = percent change on the same site's value twelve calendar months earlier.
+    """yoy_<col> = percent change on the same site's value twelve calendar months earlier, or twelve rows with align="rows".
 
     The shift runs over the whole history, then the output is trimmed to
     [start, end], so bases may lie before the window.
@@ -54,7 +59,7 @@ def yoy_monthly(
     out = [F.col(c) for c in SITE] + [F.col("date")]
     for c in cols:
         out.append(F.col(c).cast("double").alias(c))
-        out.append(pct_change(F.col(c), shifted(c, SITE, "_m", 12)).alias(f"yoy_{c}"))
+        out.append(pct_change(F.col(c), shifted(c, SITE, "_m", 12, align)).alias(f"yoy_{c}"))
     return df.select(*out).where(month_between("date", start, end))
 
 
@@ -65,14 +70,15 @@ def _quarterly(kpis: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> Dat
 
 
 def quarterly_changes(
-    quarterly: DataFrame, keys: Sequence[str], cols: Sequence[str], quarter: tuple[int, int] | None
+    quarterly: DataFrame, keys: Sequence[str], cols: Sequence[str], quarter: tuple[int, int] | None, align: str = "calendar"
 ) -> DataFrame:
+    """Change of each value on the prior quarter and the same quarter a year earlier; align="rows" counts rows, so gaps close up."""
     df = quarterly.withColumn("_q", quarter_index())
     out = [F.col(k) for k in keys] + [F.col("year"), F.col("quarter")]
     for c in cols:
         out.append(F.col(c))
-        out.append(pct_change(F.col(c), shifted(c, keys, "_q", 1)).alias(f"qoq_{c}"))
-        out.append(pct_change(F.col(c), shifted(c, keys, "_q", 4)).alias(f"yoy_quarterly_{c}"))
+        out.append(pct_change(F.col(c), shifted(c, keys, "_q", 1, align)).alias(f"qoq_{c}"))
+        out.append(pct_change(F.col(c), shifted(c, keys, "_q", 4, align)).alias(f"yoy_quarterly_{c}"))
     res = df.select(*out)
     if quarter is not None:
         res = res.where((F.col("year") == quarter[0]) & (F.col("quarter") == quarter[1]))
@@ -80,17 +86,17 @@ def quarterly_changes(
 
 
 def site_qoq(
-    kpis: DataFrame, cols: Sequence[str] = MAIN_KPIS, quarter: tuple[int, int] | None = (2023, 2)
+    kpis: DataFrame, cols: Sequence[str] = MAIN_KPIS, quarter: tuple[int, int] | None = (2023, 2), align: str = "calendar"
 ) -> DataFrame:
     """Quarterly mean of each site's monthly values, with change on the prior and year-earlier quarter."""
-    return quarterly_changes(_quarterly(kpis, SITE, cols), SITE, cols, quarter)
+    return quarterly_changes(_quarterly(kpis, SITE, cols), SITE, cols, quarter, align)
 
 
 def hub_qoq(
-    kpis: DataFrame, cols: Sequence[str] = MAIN_KPIS, quarter: tuple[int, int] | None = (2023, 2)
+    kpis: DataFrame, cols: Sequence[str] = MAIN_KPIS, quarter: tuple[int, int] | None = (2023, 2), align: str = "calendar"
 ) -> DataFrame:
     """As site_qoq, with every site-month of the hub weighing the same."""
-    return quarterly_changes(_quarterly(kpis, ["hub_id"], cols), ["hub_id"], cols, quarter)
+    return quarterly_changes(_quarterly(kpis, ["hub_id"], cols), ["hub_id"], cols, quarter, align)
 
 
 TRAILING_KPIS = (

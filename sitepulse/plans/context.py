@@ -52,6 +52,11 @@ def site_directory(spark: SparkSession, root: str, period: ReportPeriod = DEFAUL
     return geo_ops.site_directory(t.sites, t.hubs)
 
 
+def site_captions(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The lines that identify each site on the report of the last charted month."""
+    return geo_ops.site_captions(site_directory(spark, root, period), period.window_end)
+
+
 def site_geography(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each site's state name, census division and region."""
     t = Tables(spark, root, period.hubs)
@@ -172,6 +177,9 @@ SITE_DIRECTORY_SQL = """SELECT s.site_id, s.hub_id, s.hub_site, replace(h.hub_na
        s.address, s.city, s.state, s.zip, s.city || ', ' || s.state || coalesce(' ' || s.zip, '') AS city_line
 FROM sites s LEFT JOIN hubs h ON h.hub_id = s.hub_id"""
 
+SITE_CAPTIONS_SQL = f"""SELECT site_id, hub_id, hub_site, city_line, upper(concat_ws(' \u2022 ', hub_name, address, 'June 2023')) AS caption
+FROM ({SITE_DIRECTORY_SQL})"""
+
 SITE_GEOGRAPHY_SQL = """SELECT s.site_id, s.hub_id, s.hub_site, s.state, g.state_name, g.division, g.region
 FROM sites s LEFT JOIN geography g ON g.state = s.state"""
 

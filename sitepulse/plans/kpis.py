@@ -23,6 +23,12 @@ from sitepulse.sources.sql import query_views
 from sitepulse.sources.tables import Tables
 
 
+#: KPIs that a restatement lists, and their short names.
+RESTATED = (
+    ("total_wash_counts", "wash_counts"), ("total_wash_revenue", "revenue"), ("churn_rate", "churn_rate"), ("capture_rate", "capture_rate"),
+)
+
+
 def sale_lines(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Every sale from the history start with its lines, item and report category."""
     t = Tables(spark, root, period.hubs)
@@ -34,9 +40,9 @@ def category_totals(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
     return sales_ops.category_totals(sale_lines(spark, root, period))
 
 
-def category_pivot(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """One row per site-month with amount and count columns for the nineteen report categories."""
-    return sales_ops.category_pivot(category_totals(spark, root, period))
+def category_pivot(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, fill_missing: bool = False) -> DataFrame:
+    """One row per site-month with amount and count columns for the nineteen report categories; `fill_missing` writes 0 for absent ones."""
+    return sales_ops.category_pivot(category_totals(spark, root, period), fill_missing=fill_missing)
 
 
 def pass_events(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -119,6 +125,44 @@ def site_monthly_kpis(
     return store(kpis, path, ["hub_id"], sort_by=["hub_site", "year", "month"], cluster=True)
 
 
+def restate_closed_months(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, out: str | None = None
+) -> DataFrame:
+    """Bring the stored KPIs of closed months up to date with sales entered late, and list what changed.
+
+    A month closes after the first day of the next one. Its KPIs are stored without later entries first, as `restated_kpis`. Then only
+    site-months with late sales are computed again, and their stored rows replaced. The table ends up equal to the
+    monthly KPIs, however often the job runs.
+    """
+    t, keys = Tables(spark, root, period.hubs), ["hub_id", "hub_site", "date"]
+    sale = sales_ops.dated_sales(t.sale, period.history_start)
+    late = F.col("created") >= F.date_add(F.last_day("logdate"), 2).cast("timestamp_ntz")
+    month = F.trunc("logdate", "month").alias("date")
+
+    def kpis_of(sales: DataFrame) -> DataFrame:
+        lines = sales_ops.sale_lines(sales, t.saleitems, t.item, t.itemrptcategory, period.history_start)
+        events = mem_ops.pass_events(t.salepasses, t.sites, t.plantype, sales, period.history_start)
+        pivot, rollup = sales_ops.category_pivot(sales_ops.category_totals(lines)), mem_ops.membership_rollup(mem_ops.membership_ledger(events))
+        return kpi_ops.site_monthly_kpis(kpi_ops.kpi_base(pivot, rollup, period.history_start, period.window_end))
+
+    path, by = f"{work_dir(spark, root, out)}/restated_kpis", ["hub_id", "date"]
+    stored = store(kpis_of(sale.where(~late)), path, by, sort_by=["hub_site"], cluster=True)
+    changed = sale.where(late).groupBy("hub_id", F.col("site").alias("hub_site"), month).agg(F.count_distinct("objid").alias("late_sales"))
+    changed = changed.checkpoint(eager=True)
+    again = sale.withColumn("date", month).join(changed.withColumnRenamed("hub_site", "site"), ["hub_id", "site", "date"], "left_semi")
+    final = kpis_of(again.drop("date")).checkpoint(eager=True)
+
+    def version(kpis: DataFrame, name: str) -> DataFrame:
+        return kpis.select(*keys, *[F.col(c).alias(f"{name}_{short}") for c, short in RESTATED])
+
+    report = final.select(*keys).join(changed, keys).join(version(stored, "closing"), keys, "left").join(version(final, "final"), keys)
+    pairs = [f"{name}_{short}" for _, short in RESTATED for name in ("closing", "final")]
+    report = report.select(*keys, "late_sales", *pairs).checkpoint(eager=True)  # read before the stored rows change
+    others = stored.join(final.select(*by).distinct(), by, "left_semi").join(final.select(*keys), keys, "left_anti")
+    store(others.unionByName(final), path, by, sort_by=["hub_site"], cluster=True)
+    return report
+
+
 # The KPI statement in Spark SQL over two registered views; the month range is bound.
 SITE_KPIS_SPARK_SQL = """
 SELECT p.hub_id, p.site AS hub_site, r.site_id, p.year, p.month,
@@ -417,3 +461,19 @@ SELECT hub_id, site AS hub_site, CAST(year AS INTEGER) AS year, CAST(month AS IN
        COUNT(*) AS failed, COUNT(*) FILTER (WHERE recovered) AS recovered,
        100.0 * COUNT(*) FILTER (WHERE recovered) / COUNT(*) AS recovery_rate
 FROM failed GROUP BY ALL"""
+
+
+_LATE = "created >= date_trunc('month', logdate) + INTERVAL 1 MONTH + INTERVAL 1 DAY"
+RESTATE_CLOSED_MONTHS_SQL = f"""
+WITH closing AS (
+  WITH sale AS (SELECT * FROM main.sale WHERE NOT {_LATE}), {SITE_MONTHLY_KPIS_CTE} SELECT * FROM site_monthly_kpis
+),
+final AS (WITH {SITE_MONTHLY_KPIS_CTE} SELECT * FROM site_monthly_kpis),
+late AS (
+  SELECT hub_id, site AS hub_site, CAST(date_trunc('month', logdate) AS DATE) AS date, COUNT(DISTINCT objid) AS late_sales
+  FROM sale WHERE {_LATE} GROUP BY ALL
+)
+SELECT f.hub_id, f.hub_site, f.date, l.late_sales, c.total_wash_counts AS closing_wash_counts, f.total_wash_counts AS final_wash_counts,
+       c.total_wash_revenue AS closing_revenue, f.total_wash_revenue AS final_revenue, c.churn_rate AS closing_churn_rate,
+       f.churn_rate AS final_churn_rate, c.capture_rate AS closing_capture_rate, f.capture_rate AS final_capture_rate
+FROM final f JOIN late l USING (hub_id, hub_site, date) LEFT JOIN closing c USING (hub_id, hub_site, date)"""

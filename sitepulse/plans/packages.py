@@ -61,9 +61,10 @@ def package_catalog(spark: SparkSession, root: str, period: ReportPeriod = DEFAU
     return ops.package_catalog(channel_counts(spark, root, period), period.window_start, period.window_end)
 
 
-def package_share(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Each package's percentage of the report quarter per site and channel."""
-    return ops.package_share(channel_counts(spark, root, period), period.quarter_start, period.quarter_end)
+def package_share(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD, whole_hub: bool = False) -> DataFrame:
+    """Each package's percentage of the report quarter per site and channel, or over all sites of a hub."""
+    keys = ("hub_id", "channel") if whole_hub else ops.SITE_CHANNEL
+    return ops.package_share(channel_counts(spark, root, period), period.quarter_start, period.quarter_end, keys=keys)
 
 
 def package_share_monthly(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
