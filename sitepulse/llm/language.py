@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.chain import Chain
@@ -27,6 +27,8 @@ _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 _BITS = 16
 N_ROWS = 5 << _BITS
 _PIECE, _PASSAGE = 64, 16
+#: Parts into which ids are hashed to choose documents.
+_FINE = 1 << 40
 
 
 def _features(part: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -79,11 +81,16 @@ class Languages:
 def fit_languages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = 20_000, passages: int = 6_000
 ) -> Languages:
-    """Learn from about `sample` labelled documents, chosen by the hash of their id, and at most `passages` passages from all over them."""
-    docs = docs.where(F.col(lang_col).isNotNull())
-    names = sorted(r[0] for r in docs.select(lang_col).distinct().collect())
-    share = min(1.0, sample / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    """Learn from about `sample` labelled documents, chosen by the hash of their id, and at most `passages` different passages from all over them.
+
+    Every language gives the same share of both, or all it has. Passages of rare languages are repeated, so that none is
+    taken for a frequent one, and copies of a text count once.
+    """
+    docs = docs.where(F.col(lang_col).isNotNull()).withColumn(lang_col, F.col(lang_col).cast("string"))
+    counts = dict(sorted(map(tuple, docs.groupBy(lang_col).count().collect())))
+    names, each = list(counts), passages // max(len(counts), 1) + 1
+    limits = [F.lit(x) for name, n in counts.items() for x in (name, int(min(1.0, sample / len(counts) / n) * _FINE) + 1)]
+    chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(_FINE)) < F.create_map(*limits)[F.col(lang_col)]) if counts else docs
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,10 +108,15 @@ def fit_languages(
             kinds = (pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)], ["rows", "sizes", "lang"])
 
-    found = chosen.select(text_col, F.col(lang_col).cast("string")).mapInArrow(cut, "rows array<int>, sizes array<int>, lang string")
-    found = found.orderBy(F.xxhash64("rows")).limit(passages).toPandas()
+    found = chosen.select(text_col, lang_col).mapInArrow(cut, "rows array<int>, sizes array<int>, lang string")
+    order = F.xxhash64("rows").alias("order")
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("order", "rows"))
+    found = found.select("*", order).dropDuplicates(["lang", "rows"]).withColumn("place", first).where(F.col("place") <= each)
+    found = found.orderBy("order", "lang", "rows").toPandas()
     if found.empty:
         return Languages(Chain(np.zeros((N_ROWS, max(len(names), 1)), np.float32), np.zeros((max(len(names), 1),) * 2)), names or ["und"])
+    number = found["lang"].map(found["lang"].value_counts()).to_numpy()
+    found = found.loc[np.random.default_rng(0).permutation(np.repeat(found.index, number.max() // number))]
     length = found["sizes"].map(len).to_numpy()
     labels = np.repeat([names.index(x) for x in found["lang"]], length)
     rows, sizes = np.concatenate(found["rows"].to_numpy()).astype(np.int64), np.concatenate(found["sizes"].to_numpy())
