@@ -51,29 +51,29 @@ def pass_events(
 def membership_ledger(events: DataFrame) -> DataFrame:
     """Counts, amounts and distinct counts per site, month and plan, in one pass over the events.
 
-    The three distinct counts share one aggregation: Spark expands each event
-    once per distinct column and partially aggregates on (group, value) before
-    the shuffle, so the events are read once and a site holding a third of
-    them is spread over many tasks by customer code and sale id.
+    Distinct members and sales are found by grouping in steps. The first keeps just a count and an
+    amount for each member who redeemed and each sale that ended a plan, and one for all other events of a
+    status, so a task needs little memory and a site holding a third of the events is spread over many tasks.
     """
     status = F.col("status")
-    aggs = [F.count_if(status == code).alias(name) for code, name in PASS_STATUSES]
-    aggs += [
-        F.coalesce(
-            F.sum(F.when(status == code, F.col("amount"))), F.lit(0).cast("decimal(28,2)")
-        ).alias(f"{STATUS_NAMES[code]}_amt")
-        for code in AMOUNT_STATUSES
-    ]
-    aggs += [
-        F.count_distinct(F.when(status == 0, F.col("customercode"))).alias("redeem_customer_count"),
-        F.count_distinct(F.when(status.isin(7, 29, 30), F.col("saleid"))).alias(
-            "distinct_terminated_discontinue_transfer_out"
-        ),
-        F.count_distinct(F.when(status.isin(7, 29), F.col("saleid"))).alias(
-            "distinct_terminated_discontinue"
-        ),
-    ]
-    return events.groupBy(*LEDGER_KEYS).agg(*aggs)
+    member = F.when(status == 0, F.col("customercode")).alias("member")
+    ended = F.when(status.isin(7, 29, 30), F.col("saleid")).alias("ended")
+    found = events.groupBy(*LEDGER_KEYS, "status", member, ended).agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    counts = [*STATUS_NAMES.values(), "redeem_customer_count"]
+    amounts = [f"{STATUS_NAMES[code]}_amt" for code in AMOUNT_STATUSES]
+    found = found.groupBy(*LEDGER_KEYS, "ended").agg(
+        *[F.sum(F.when(status == code, F.col("n")).otherwise(0)).alias(name) for code, name in PASS_STATUSES],
+        F.count("member").alias("redeem_customer_count"),
+        *[F.sum(F.when(status == code, F.col("total"))).alias(name) for code, name in zip(AMOUNT_STATUSES, amounts)],
+    )
+    ends = F.col("ended").isNotNull()
+    sums = found.groupBy(*LEDGER_KEYS).agg(
+        *[F.sum(c).alias(c) for c in counts],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in amounts],
+        F.count_if(ends).alias("distinct_terminated_discontinue_transfer_out"),
+        F.count_if(ends & (F.col("discontinuing") + F.col("terminated") > 0)).alias("distinct_terminated_discontinue"),
+    )
+    return sums.select(*LEDGER_KEYS, *counts[:-1], *amounts, counts[-1], *sums.columns[-2:])
 
 
 ROLLUP_COLUMNS = (

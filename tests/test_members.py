@@ -64,3 +64,18 @@ def test_members_of_longer_periods_come_from_monthly_sketches(spark):
     for level, site in (("site", 2), ("hub", None)):
         want |= {(level, site, "month", date(2022, 4, 1)): 50, (level, site, "quarter", date(2022, 4, 1)): 50}
     assert got.keys() == want.keys() and all(abs(got[k] - n) <= 0.08 * n for k, n in want.items())
+
+
+def test_ledger_counts_each_member_and_ended_sale_once(spark):
+    """Made-up events: a member redeems twice, an anonymous one once, and sale 7 ends a plan with two statuses."""
+    rows = [(0, 1, "m", 2), (0, 2, "m", 2), (0, 3, None, 2), (7, 7, "m", 0), (30, 7, "m", 5), (30, 8, "m", None), (29, 9, None, 1), (99, 10, "x", 1)]
+    events = spark.createDataFrame(rows, "status int, saleid bigint, customercode string, paid int").selectExpr(
+        "*", "CAST(paid AS decimal(18,2)) AS amount", "1L AS hub_id", "1 AS hub_site", "1L AS site_id", "2022 AS year", "5 AS month", "CAST(NULL AS bigint) AS plantype", "CAST(NULL AS string) AS plan_name"
+    )
+    ledger = ops.membership_ledger(events)
+    row = ledger.first()
+    assert (row.redeemed, row.redeem_customer_count, row.redeemed_amt, row.joined, row.joined_amt) == (3, 1, 6, 0, 0)
+    assert (row.discontinuing, row.terminated, row.transfer_out, row.transfer_out_amt) == (1, 1, 2, 5)
+    assert (row.distinct_terminated_discontinue_transfer_out, row.distinct_terminated_discontinue) == (3, 2)
+    # No event is copied for each of the distinct counts.
+    assert "Expand" not in ledger._jdf.queryExecution().toString()
