@@ -43,6 +43,16 @@ def test_write_reports_replaces_only_written_partitions(spark, sf001, scratch):
     assert first.where(F.col("rows") != 1).count() == 0
 
 
+def test_one_task_writes_all_reports_of_a_hub_and_period(spark, sf0001, scratch):
+    storage.write_reports(spark, sf0001, out=scratch)
+    tasks = {}
+    for file in _files(f"{scratch}/reports"):
+        hub, period, _, name = file.split(os.sep)
+        tasks.setdefault((hub, period), []).append(name.split("-")[1])
+    assert max(map(len, tasks.values())) > 1
+    assert all(len(set(numbers)) == 1 for numbers in tasks.values())
+
+
 def test_balanced_write_splits_a_large_partition(spark, sf001, scratch):
     from sitepulse.plans.common import write_balanced
 
