@@ -12,8 +12,8 @@ pigeonhole principle, many segments must agree:
    the subsets with one element left out are keys as well, so that segments
    that differ in one element meet too and half as many segments suffice.
 3. A set must share at least `need` segments with a partner. It therefore leaves
-   out its `need - 1` most crowded shared segments: any partner is still met in
-   another one. What is left costs least, and a set that shares fewer segments
+   out its `need - 1` most crowded shared segments: any partner that is not larger is
+   still met in another one. What is left costs least, and a set that shares fewer segments
    has no partner at all.
 4. Sets that meet are compared by a parity sketch: for each of 512 places, whether an odd number
    of elements falls there. Two sketches never differ in more places than the sets
@@ -24,8 +24,9 @@ Equal sets are one class from the start. In a crowded segment the members are
 first compared with one of them only, drawn anew for each segment, so that a group of
 near copies grows together over its many segments. Then just members of different
 components are compared with each other. For these, step 3 is done again with only the segments that
-a set shares with other components: as it leaves out as many as before, few or none are left, and
-a pair rarely meets twice. So a group of thousands of near copies costs a
+a set shares with other components: as it leaves out as many as before, few or none are left. Only the larger
+of two sets looks for the other, and they pass over a segment if they have just met in a less crowded one, so
+sets that are almost similar enough do not meet in each of their many common segments. So a group of thousands of near copies costs a
 number of comparisons that follows its size, while no link that joins two
 components is missed.
 """
@@ -48,6 +49,8 @@ from sitepulse.llm.words import NOT_SPACE, find_words, mix, shingles, texts
 #: Sets up to this size also use keys with one element left out.
 DELETION_SIZE = 64
 _BAND_BITS = 6
+#: A set remembers so many of its less crowded segments, in which it may have met a partner already.
+_REMEMBERED = 3
 #: Columns of 64 places each of a set's parity sketch.
 PARITY = [f"parity{i}" for i in range(8)]
 
@@ -159,8 +162,12 @@ def _band_value(values: np.ndarray, band: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), band.cast("int") + 1)
 
 
-def _shared_segments(rows: DataFrame) -> DataFrame:
-    """Keys that at least two of the given sets have, with `kept` where a set must look for partners."""
+def _shared_segments(rows: DataFrame, remember: bool = False) -> DataFrame:
+    """Keys that at least two of the given sets have, with `kept` where a set must look for partners.
+
+    With `remember`, `before` lists the set's keys that come just before this one from the least crowded on. Where a set
+    keeps a key, it keeps these too. It is null in small bands, where a segment has several keys.
+    """
     crowd = Window.partitionBy("key")
     rows = rows.withColumn("crowd", F.count("*").over(crowd)).where("crowd > 1")
     band = F.col("key").bitwiseAND((1 << _BAND_BITS) - 1)
@@ -172,12 +179,11 @@ def _shared_segments(rows: DataFrame) -> DataFrame:
     of_set = Window.partitionBy("node", "band")
     cost = F.sum("crowd").over(Window.partitionBy("node", "band", "segment"))
     rank = F.dense_rank().over(of_set.orderBy(F.desc("cost"), "segment"))
-    return (
-        rows.repartition("node", "band")
-        .withColumn("cost", cost)
-        .withColumn("kept", rank >= need)
-        .drop("crowd", "band", "segment", "cost")
-    )
+    rows = rows.repartition("node", "band").withColumn("cost", cost).withColumn("kept", rank >= need)
+    if remember:
+        last = of_set.orderBy("crowd", F.desc("segment")).rowsBetween(-_REMEMBERED, -1)
+        rows = rows.withColumn("before", F.when(top > DELETION_SIZE, F.collect_list("key").over(last)))
+    return rows.drop("crowd", "band", "segment", "cost")
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
@@ -219,6 +225,19 @@ def _may_link() -> Column:
     return near & (9 * apart <= F.col("size") + F.col("other_size"))
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets of different components that meet in a segment and may link; a pair can come several times."""
+    other = rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "main", "before", *PARITY)))
+    larger = F.struct("size", "node") > F.struct("other_size", "other_node")
+    met = F.coalesce(F.arrays_overlap("before", "other_before"), F.lit(False))
+    return (
+        rows.where("kept and component <> main").join(other, "key")
+        .unionByName(rows.where("kept and component = main").join(other.where("other_component <> other_main"), "key"))
+        .where("component <> other_component").where(larger & _may_link() & ~met)
+        .select(*_pair("node", "other_node"))
+    )
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of at least 0.8."""
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -262,16 +281,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = _mixed(rows.join(part, "node", "left").withColumn("component", F.coalesce("component", "node")))
     open_ = saved(rows.select("node", "component").distinct())
     open_ = saved(open_.join(_too_singular(sets.join(open_, "node", "left_semi")), "node", "left_anti"))
-    rows = _shared_segments(_mixed(shared.drop("kept").join(open_, "node")))
+    rows = _shared_segments(_mixed(shared.drop("kept").join(open_, "node")), remember=True)
     rows = saved(rows.join(_parities(sets.join(rows, "node", "left_semi")), "node"))
-    other = rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "main", *PARITY)))
-    pairs = (
-        rows.where("kept and component <> main").join(other, "key")
-        .unionByName(rows.where("kept and component = main").join(other.where("other_component <> other_main"), "key"))
-        .where("component <> other_component").where(_may_link())
-        .select(*_pair("node", "other_node")).distinct()
-    )
-    part = components(first.union(_links(pairs, sets)))
+    part = components(first.union(_links(_meetings(rows).distinct(), sets)))
     named = part.join(found.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("component_id"))
     part = part.join(named, "component").select("node", "component_id")
     labels = saved(same.join(part, "node", "full").select("node", F.coalesce("component_id", "own").alias("component_id")))

@@ -64,3 +64,25 @@ def test_very_long_near_copies_share_enough_segments():
     keys = [k[k & np.uint64(63) == band] for k in keys]
     assert segments > 1 << 20 and len(np.unique(keys[0])) == segments
     assert len(np.intersect1d(*keys)) >= segments - (len(one) + len(other)) // 9
+
+
+def test_sets_that_are_almost_similar_enough_do_not_meet_in_every_segment(spark, monkeypatch):
+    base, rows = [f"w{i}" for i in range(400)], []
+    for i in range(16):  # any two have 348 of 444 word runs in common
+        words = list(base)
+        for k in range(8 + 24 * i, 32 + 24 * i, 8):
+            words[k : k + 4] = [f"x{k}_{j}" for j in range(4)]
+        rows.append((i, " ".join(words)))
+    rows += [(100 + i, text + " end") for i, text in rows]
+    met, meetings = [], jaccard._meetings
+
+    def counted(segments):
+        found = meetings(segments)
+        met.append((found.count(), found.distinct().count()))
+        return found
+
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs).collect()} == expected(rows)
+    (times, pairs), = met
+    assert pairs > 50 and times < 8 * pairs
