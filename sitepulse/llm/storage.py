@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitepulse.functions.settings import setting
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; a temporary one in local mode where none is set."""
@@ -23,8 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write `df` as a new table in the shared folder and read it back, which cuts its lineage."""
+    """Write `df` as a new table in the shared folder and read it back, which cuts its lineage.
+
+    Nothing needs the shuffle files of the write once the table stands, so they go at once.
+    """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
