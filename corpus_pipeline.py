@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.credentials import fit_credentials, mask_credentials
 from sitepulse.llm.decontaminate import remove_passages
+from sitepulse.llm.idfilter import may_be_in
 from sitepulse.llm.jaccard import jaccard_components
 from sitepulse.llm.pieces import encode
 from sitepulse.llm.quality import fit_quality, quality_score
@@ -27,10 +28,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies, and repeated rows once."""
     groups = saved(jaccard_components(docs))
-    left = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id <> component_id").select("doc_id")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    # Only rows whose id occurs more than once are shuffled.
-    return left.join(repeated, "doc_id", "left_anti").unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    found = F.col("doc_id").isNotNull() & may_be_in(copies.union(repeated), "doc_id")
+    # Only documents that may have to go are shuffled; the texts of all others stay where they are read.
+    unsure = docs.where(found).join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.where(~found).unionByName(unsure)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

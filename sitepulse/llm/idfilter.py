@@ -34,3 +34,14 @@ def table_of(rows: DataFrame) -> np.ndarray:
 def wanted(bit: np.ndarray, table: np.ndarray) -> pa.Array:
     """Whether each place is set."""
     return pa.array((table[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
+
+
+def may_be_in(ids: DataFrame, id_col: str) -> Column:
+    """Whether a row's `id_col` is among `ids`; true for some others too."""
+    table = ids.sparkSession.sparkContext.broadcast(table_of(ids.select(bit_of(id_col).alias("bit"))))
+
+    @F.arrow_udf("boolean")
+    def found(bit: pa.Array) -> pa.Array:
+        return wanted(bit.to_numpy(zero_copy_only=False), table.value)
+
+    return found(bit_of(id_col))

@@ -106,7 +106,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _batches(rows: Iterator[tuple], most: int = 1 << 21) -> Iterator[list]:
+def _batches(rows: Iterator[tuple], most: int = 1 << 18) -> Iterator[list]:
     """Lists of rows (..., array) with a bounded number of array elements."""
     some, n = [], 0
     for row in rows:

@@ -117,7 +117,8 @@ def fit_quality(
         return pa.ListArray.from_arrays(ends, pa.array(x.ravel()))
 
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).alias("label"))
-    rows = docs.select(F.col(id_col).alias("id"), vector(F.col(text_col)).alias("x")).join(known, "id")
+    # The merge join splits the two Python steps into stages, so that a task needs one Python worker only.
+    rows = docs.select(F.col(id_col).alias("id"), vector(F.col(text_col)).alias("x")).join(known.hint("merge"), "id")
 
     def moments(batches):
         total = np.zeros((2, 1 + N_FEATURES + N_FEATURES**2))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sitepulse.functions.settings import setting
 from sitepulse.llm import jobs
 from sitepulse.llm.credentials import find_credentials, fit_credentials
 from sitepulse.llm.quality import fit_quality, quality_score
@@ -60,6 +61,15 @@ def test_pipeline_keeps_repeated_rows_once_and_takes_nulls(spark, tmp_path):
     assert sorted(got) == [*range(40), 90, 91]
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    rows = [(i, f"text number {i % 50} has no copy", "en", "s", 0) for i in reversed(range(60))]
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        left = [r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(left) == list(range(50))
+    assert [i for i in left if i >= 10] == [*reversed(range(10, 50))]  # a shuffle would have changed their order
+
+
 def test_field_finds_secrets_that_no_pattern_covers(spark):
     # All secrets here are made up for the test.
     rng = random.Random(8)
